@@ -1,0 +1,240 @@
+"""Reference SQL for the catalogued-table jobs, for checking them with DuckDB.
+
+Each constant is a standalone DuckDB query over views named after the
+tables (``log_files``, ``access_lines``, ``parsed_log``) and states what the
+job of the same name in ``loglens.plans.catalog`` returns, written
+independently of the Spark code. Streaming and incremental jobs, once all
+input has arrived, return what their batch counterparts return, so they
+share those statements. Sketch-based jobs have no exact answer and no
+statement here.
+"""
+
+from __future__ import annotations
+
+# Seven fields of every line, found independently (RE2 classes are ASCII, as in Spark).
+_PARSED_LINES = r"""
+parsed_lines AS (
+    SELECT
+        path, line_no, value,
+        regexp_extract(value, '^(\S+\.\S{2,})\s', 1) AS host,
+        regexp_extract(value, '\[(\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d -\d{4})\]', 1) AS time,
+        regexp_extract(value, '"(\S+)\s(\S+)\s*(\S*)"', 1) AS method,
+        regexp_extract(value, '"(\S+)\s(\S+)\s*(\S*)"', 2) AS endpoint,
+        regexp_extract(value, '"(\S+)\s(\S+)\s*(\S*)"', 3) AS protocol,
+        TRY_CAST(NULLIF(regexp_extract(value, '\s(\d{3})\s', 1), '') AS INTEGER) AS status,
+        TRY_CAST(NULLIF(regexp_extract(value, '\s(\d+)$', 1), '') AS INTEGER) AS content_size
+    FROM access_lines
+)"""
+
+_SELECTED_LINES = r"""
+selected_lines AS (
+    SELECT p.* FROM parsed_lines p
+    WHERE p.path IN (SELECT path FROM log_files WHERE folder = 'logs' AND suffix(file_name, '.gz'))
+)"""
+
+
+def _log_ts(t: str) -> str:
+    """Wall-clock timestamp read from fixed positions of a time text, NULL when unreadable."""
+    month = (
+        f"CASE substr({t}, 4, 3) WHEN 'Jan' THEN 1 WHEN 'Feb' THEN 2 WHEN 'Mar' THEN 3 WHEN 'Apr' THEN 4 "
+        f"WHEN 'May' THEN 5 WHEN 'Jun' THEN 6 WHEN 'Jul' THEN 7 WHEN 'Aug' THEN 8 WHEN 'Sep' THEN 9 "
+        f"WHEN 'Oct' THEN 10 WHEN 'Nov' THEN 11 WHEN 'Dec' THEN 12 END"
+    )
+    shape = (
+        f"regexp_matches({t}, '^[0-9]{{2}}(?s:.){{5}}[0-9]{{4}}(?s:.)[0-9]{{2}}(?s:.)[0-9]{{2}}(?s:.)[0-9]{{2}}')"
+    )
+    text = (
+        f"printf('%s-%02d-%s %s:%s:%s', substr({t}, 8, 4), {month}, substr({t}, 1, 2), "
+        f"substr({t}, 13, 2), substr({t}, 16, 2), substr({t}, 19, 2))"
+    )
+    return (
+        f"(CASE WHEN {shape} AND ({month}) IS NOT NULL AND CAST(substr({t}, 13, 2) AS INTEGER) < 24 "
+        f"AND CAST(substr({t}, 16, 2) AS INTEGER) < 60 AND CAST(substr({t}, 19, 2) AS INTEGER) < 60 "
+        f"THEN TRY_CAST({text} AS TIMESTAMP) END)"
+    )
+
+
+def _clean_from(source: str, name: str, extra: str = "") -> str:
+    return f"""
+{name} AS (
+    SELECT {extra} host, method, endpoint, protocol, status, COALESCE(content_size, 0) AS content_size,
+           CAST({_log_ts('time')} AS DATE) AS date, {_log_ts('time')} AS log_ts
+    FROM {source}
+    WHERE host IS NOT NULL AND host <> '' AND time IS NOT NULL AND time <> ''
+      AND method IS NOT NULL AND method <> '' AND endpoint IS NOT NULL AND endpoint <> ''
+      AND protocol IS NOT NULL AND protocol <> '' AND status IS NOT NULL
+)"""
+
+
+_CLEAN_PARSED_LOG = _clean_from("parsed_log", "clean")
+_CLEAN_LINES = _clean_from("selected_lines", "clean", "path, line_no,")
+_LINES_PREFIX = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + "," + _CLEAN_LINES
+_PARSED_LOG_PREFIX = "WITH " + _CLEAN_PARSED_LOG
+
+
+def _top_per_day(source: str, key: str, k: int, key_alias: str | None = None, where: str = "") -> str:
+    alias = key_alias or key
+    return f"""
+, hits AS (SELECT date, CAST({key} AS VARCHAR) AS {alias}, count(*) AS hits FROM {source} {where} GROUP BY ALL)
+, ranked AS (SELECT *, dense_rank() OVER (PARTITION BY date ORDER BY hits DESC) AS rnk FROM hits)
+SELECT date, {alias}, hits FROM ranked WHERE rnk <= {k}
+ORDER BY date NULLS FIRST, hits DESC, {alias}"""
+
+
+FILL_NULLS_SQL = """
+SELECT host, time, method, endpoint, protocol, status, COALESCE(content_size, 0) AS content_size FROM parsed_log
+"""
+
+BLANK_TO_NULL_SQL = """
+SELECT NULLIF(host, '') AS host, NULLIF(time, '') AS time, NULLIF(method, '') AS method,
+       NULLIF(endpoint, '') AS endpoint, NULLIF(protocol, '') AS protocol, status, content_size
+FROM parsed_log
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT * FROM parsed_log
+WHERE host IS NOT NULL AND time IS NOT NULL AND method IS NOT NULL AND endpoint IS NOT NULL
+  AND protocol IS NOT NULL AND status IS NOT NULL AND content_size IS NOT NULL
+"""
+
+LOG_TIMESTAMP_SQL = f"SELECT time, {_log_ts('time')} AS log_ts FROM parsed_log"
+
+LOG_DATE_SQL = f"""
+SELECT host, method, endpoint, protocol, status, content_size, CAST({_log_ts('time')} AS DATE) AS date
+FROM parsed_log
+"""
+
+CLEAN_ACCESS_LOG_SQL = _PARSED_LOG_PREFIX + """
+SELECT host, method, endpoint, protocol, status, CAST(content_size AS BIGINT) AS content_size, date FROM clean
+"""
+
+NULL_PROFILE_SQL = """
+SELECT count(*) FILTER (WHERE host IS NULL) AS host, count(*) FILTER (WHERE time IS NULL) AS time,
+       count(*) FILTER (WHERE method IS NULL) AS method, count(*) FILTER (WHERE endpoint IS NULL) AS endpoint,
+       count(*) FILTER (WHERE protocol IS NULL) AS protocol, count(*) FILTER (WHERE status IS NULL) AS status,
+       count(*) FILTER (WHERE content_size IS NULL) AS content_size
+FROM parsed_log
+"""
+
+ROW_AUDIT_SQL = _PARSED_LOG_PREFIX + """
+SELECT (SELECT count(*) FROM parsed_log) AS rows_in, (SELECT count(*) FROM clean) AS rows_kept,
+       (SELECT count(*) FROM parsed_log) - (SELECT count(*) FROM clean) AS rows_dropped
+"""
+
+DAILY_HITS_SQL = _PARSED_LOG_PREFIX + """
+SELECT date, CAST(host AS VARCHAR) AS key, count(*) AS hits FROM clean GROUP BY ALL
+"""
+
+DAILY_DENSE_RANK_SQL = _PARSED_LOG_PREFIX + """
+, hits AS (SELECT date, host, count(*) AS hits FROM clean GROUP BY ALL)
+SELECT date, host, hits, CAST(dense_rank() OVER (PARTITION BY date ORDER BY hits DESC) AS INTEGER) AS rank
+FROM hits
+"""
+
+TOP_K_PER_DAY_SQL = _PARSED_LOG_PREFIX + _top_per_day("clean", "host", 3, "key")
+TOP_HOSTS_PER_DAY_SQL = _PARSED_LOG_PREFIX + _top_per_day("clean", "host", 3)
+TOP_URLS_PER_DAY_SQL = _PARSED_LOG_PREFIX + _top_per_day("clean", "endpoint", 3)
+TOP_ERROR_URLS_PER_DAY_SQL = _PARSED_LOG_PREFIX + _top_per_day(
+    "clean", "endpoint", 3, where="WHERE status BETWEEN 400 AND 599")
+
+
+def _top_overall(key: str, k: int) -> str:
+    return _PARSED_LOG_PREFIX + f"""
+, hits AS (SELECT {key}, count(*) AS hits FROM clean GROUP BY ALL)
+, ranked AS (SELECT *, dense_rank() OVER (ORDER BY hits DESC) AS rnk FROM hits)
+SELECT {key}, hits FROM ranked WHERE rnk <= {k} ORDER BY hits DESC, {key}
+"""
+
+
+TOP_HOSTS_OVERALL_SQL = _top_overall("host", 3)
+TOP_URLS_OVERALL_SQL = _top_overall("endpoint", 3)
+
+DAILY_DISTINCT_VISITORS_SQL = _PARSED_LOG_PREFIX + """
+SELECT date, count(DISTINCT host) AS hosts, count(DISTINCT endpoint) AS endpoints FROM clean GROUP BY ALL
+"""
+
+PARSE_ACCESS_LOG_SQL = "WITH " + _PARSED_LINES + """
+SELECT path, line_no, host, time, method, endpoint, protocol, status, content_size FROM parsed_lines
+"""
+EXTRACT_HOST_SQL = "WITH " + _PARSED_LINES + " SELECT path, line_no, host FROM parsed_lines"
+EXTRACT_TIME_SQL = "WITH " + _PARSED_LINES + " SELECT path, line_no, time FROM parsed_lines"
+EXTRACT_REQUEST_SQL = "WITH " + _PARSED_LINES + " SELECT path, line_no, method, endpoint, protocol FROM parsed_lines"
+EXTRACT_STATUS_SQL = "WITH " + _PARSED_LINES + " SELECT path, line_no, status FROM parsed_lines"
+EXTRACT_CONTENT_SIZE_SQL = "WITH " + _PARSED_LINES + " SELECT path, line_no, content_size FROM parsed_lines"
+
+_KEPT = """(host <> '' AND time <> '' AND method <> '' AND endpoint <> '' AND protocol <> ''
+            AND status IS NOT NULL)"""
+
+ROW_AUDIT_PER_FILE_SQL = "WITH " + _PARSED_LINES + f"""
+SELECT path, count(*) AS rows_in, count(*) FILTER (WHERE {_KEPT}) AS rows_kept,
+       count(*) FILTER (WHERE NOT {_KEPT}) AS rows_dropped
+FROM parsed_lines GROUP BY path
+"""
+
+INPUT_FILE_SELECTION_SQL = """
+SELECT path, (folder = 'logs' AND suffix(file_name, '.gz')) AS selected,
+       CASE WHEN folder = 'logs' AND suffix(file_name, '.gz') THEN 'read'
+            WHEN folder <> 'logs' THEN 'subfolder' ELSE 'not gz' END AS reason
+FROM log_files
+"""
+
+SCAN_GZIP_LOGS_SQL = """
+SELECT a.path, a.line_no, a.value FROM access_lines a
+WHERE a.path IN (SELECT path FROM log_files WHERE folder = 'logs' AND suffix(file_name, '.gz'))
+"""
+
+TOP_HOSTS_REPORT_SQL = _LINES_PREFIX + _top_per_day("clean", "host", 3)
+TOP_URLS_REPORT_SQL = _LINES_PREFIX + _top_per_day("clean", "endpoint", 3)
+
+TOP_HOSTS_AND_URLS_REPORT_SQL = _LINES_PREFIX + """
+, hits AS (
+    SELECT 'hosts' AS report, date, host AS key, count(*) AS hits FROM clean GROUP BY ALL
+    UNION ALL
+    SELECT 'urls' AS report, date, endpoint AS key, count(*) AS hits FROM clean GROUP BY ALL)
+, ranked AS (SELECT *, dense_rank() OVER (PARTITION BY report, date ORDER BY hits DESC) AS rnk FROM hits)
+SELECT report, date, key, hits FROM ranked WHERE rnk <= 3
+"""
+
+BUILD_CLEAN_LOG_TABLE_SQL = _LINES_PREFIX + """
+SELECT host, method, endpoint, protocol, status, content_size, date FROM clean
+"""
+
+CLEAN_LINES_WITH_IDS_SQL = _LINES_PREFIX + """
+SELECT path, line_no, host, method, endpoint, protocol, status, content_size, date FROM clean
+"""
+
+LOG_QUALITY_REPORT_SQL = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + f"""
+SELECT count(*) AS rows_in, count(*) FILTER (WHERE {_KEPT}) AS rows_kept,
+       count(*) FILTER (WHERE NOT {_KEPT}) AS rows_dropped,
+       count(*) FILTER (WHERE host = '') AS null_host, count(*) FILTER (WHERE time = '') AS null_time,
+       count(*) FILTER (WHERE method = '') AS null_method, count(*) FILTER (WHERE endpoint = '') AS null_endpoint,
+       count(*) FILTER (WHERE protocol = '') AS null_protocol,
+       count(*) FILTER (WHERE status IS NULL) AS null_status, CAST(0 AS BIGINT) AS null_content_size
+FROM selected_lines
+"""
+
+_MISSING = """list_filter([CASE WHEN host = '' THEN 'host' END, CASE WHEN time = '' THEN 'time' END,
+                CASE WHEN method = '' THEN 'method' END, CASE WHEN endpoint = '' THEN 'endpoint' END,
+                CASE WHEN protocol = '' THEN 'protocol' END, CASE WHEN status IS NULL THEN 'status' END],
+               lambda x: x IS NOT NULL)"""
+
+REJECTED_LINES_SQL = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + f"""
+SELECT path, line_no, value, {_MISSING} AS missing FROM selected_lines WHERE NOT {_KEPT}
+"""
+
+REJECTION_SUMMARY_SQL = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + f"""
+SELECT array_to_string({_MISSING}, ',') AS reasons, count(*) AS lines
+FROM selected_lines WHERE NOT {_KEPT} GROUP BY 1
+"""
+
+DAILY_TRAFFIC_SQL = _LINES_PREFIX + """
+SELECT date, count(*) AS hits, CAST(sum(content_size) AS BIGINT) AS bytes FROM clean GROUP BY ALL
+"""
+
+HOURLY_HITS_SQL = _LINES_PREFIX + """
+SELECT date_trunc('hour', log_ts) AS hour_start, count(*) AS hits FROM clean WHERE log_ts IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_HOST_HITS_SQL = _LINES_PREFIX + """
+SELECT date, host, count(*) AS hits FROM clean GROUP BY ALL
+"""
