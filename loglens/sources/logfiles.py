@@ -65,7 +65,7 @@ def require_log_files(files: DataFrame, folder: str) -> None:
         raise NoLogFilesError(f"no {LOG_SUFFIX} log file directly inside folder {folder!r}")
 
 
-def _bounded_broadcast(small: DataFrame, limit: int) -> DataFrame:
+def bounded_broadcast(small: DataFrame, limit: int) -> DataFrame:
     """Broadcast ``small`` when it has at most ``limit`` rows, else leave it to a shuffle join."""
     if small.limit(limit + 1).count() <= limit:
         return F.broadcast(small)
@@ -85,7 +85,7 @@ def lines_in_folder(lines: DataFrame, files: DataFrame, folder: str,
     if require:
         require_log_files(files, folder)
     chosen = selected_files(files, folder).select("path")
-    chosen = _bounded_broadcast(chosen, broadcast_limit)
+    chosen = bounded_broadcast(chosen, broadcast_limit)
     return lines.join(chosen, "path", "left_semi").select(*LINE_COLUMNS)
 
 
@@ -114,7 +114,7 @@ def read_gzip_folder(spark: SparkSession, folder: str,
         "value",
     )
     starts = positioned.groupBy("path").agg(F.min("_pos").alias("_start"))
-    starts = _bounded_broadcast(starts, broadcast_limit)
+    starts = bounded_broadcast(starts, broadcast_limit)
     return positioned.join(starts, "path").select(
         "path", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "value"
     )
