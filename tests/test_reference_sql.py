@@ -1,0 +1,74 @@
+"""Every catalogued-table job against its DuckDB reference statement, on real-shaped tables."""
+
+import pytest
+
+from loglens.plans import catalog, reference_sql
+from loglens.plans import workspace
+from tests.helpers import bag, duck
+
+CASES = {
+    "fill_nulls": (catalog.fill_nulls, reference_sql.FILL_NULLS_SQL),
+    "blank_to_null": (catalog.blank_to_null, reference_sql.BLANK_TO_NULL_SQL),
+    "drop_incomplete_rows": (catalog.drop_incomplete_rows, reference_sql.DROP_INCOMPLETE_ROWS_SQL),
+    "log_timestamp": (catalog.log_timestamp, reference_sql.LOG_TIMESTAMP_SQL),
+    "log_date": (catalog.log_date, reference_sql.LOG_DATE_SQL),
+    "clean_access_log": (catalog.clean_access_log, reference_sql.CLEAN_ACCESS_LOG_SQL),
+    "null_profile": (catalog.null_profile, reference_sql.NULL_PROFILE_SQL),
+    "row_audit": (catalog.row_audit, reference_sql.ROW_AUDIT_SQL),
+    "daily_hits": (catalog.daily_hits, reference_sql.DAILY_HITS_SQL),
+    "daily_dense_rank": (catalog.daily_dense_rank, reference_sql.DAILY_DENSE_RANK_SQL),
+    "top_k_per_day": (catalog.top_k_per_day, reference_sql.TOP_K_PER_DAY_SQL),
+    "top_hosts_per_day": (catalog.top_hosts_per_day, reference_sql.TOP_HOSTS_PER_DAY_SQL),
+    "top_urls_per_day": (catalog.top_urls_per_day, reference_sql.TOP_URLS_PER_DAY_SQL),
+    "top_hosts_overall": (catalog.top_hosts_overall, reference_sql.TOP_HOSTS_OVERALL_SQL),
+    "top_urls_overall": (catalog.top_urls_overall, reference_sql.TOP_URLS_OVERALL_SQL),
+    "top_error_urls_per_day": (catalog.top_error_urls_per_day, reference_sql.TOP_ERROR_URLS_PER_DAY_SQL),
+    "daily_distinct_visitors": (catalog.daily_distinct_visitors, reference_sql.DAILY_DISTINCT_VISITORS_SQL),
+    "parse_access_log": (catalog.parse_access_log, reference_sql.PARSE_ACCESS_LOG_SQL),
+    "extract_host": (catalog.extract_host, reference_sql.EXTRACT_HOST_SQL),
+    "extract_time": (catalog.extract_time, reference_sql.EXTRACT_TIME_SQL),
+    "extract_request": (catalog.extract_request, reference_sql.EXTRACT_REQUEST_SQL),
+    "extract_status": (catalog.extract_status, reference_sql.EXTRACT_STATUS_SQL),
+    "extract_content_size": (catalog.extract_content_size, reference_sql.EXTRACT_CONTENT_SIZE_SQL),
+    "row_audit_per_file": (catalog.row_audit_per_file, reference_sql.ROW_AUDIT_PER_FILE_SQL),
+    "input_file_selection": (catalog.input_file_selection, reference_sql.INPUT_FILE_SELECTION_SQL),
+    "scan_gzip_logs": (catalog.scan_gzip_logs, reference_sql.SCAN_GZIP_LOGS_SQL),
+    "top_hosts_report": (catalog.top_hosts_report, reference_sql.TOP_HOSTS_REPORT_SQL),
+    "top_urls_report": (catalog.top_urls_report, reference_sql.TOP_URLS_REPORT_SQL),
+    "top_hosts_and_urls_report": (catalog.top_hosts_and_urls_report, reference_sql.TOP_HOSTS_AND_URLS_REPORT_SQL),
+    "build_clean_log_table": (catalog.build_clean_log_table, reference_sql.BUILD_CLEAN_LOG_TABLE_SQL),
+    "log_quality_report": (catalog.log_quality_report, reference_sql.LOG_QUALITY_REPORT_SQL),
+    "rejected_lines": (catalog.rejected_lines, reference_sql.REJECTED_LINES_SQL),
+    "rejection_summary": (catalog.rejection_summary, reference_sql.REJECTION_SUMMARY_SQL),
+    "daily_traffic": (catalog.daily_traffic, reference_sql.DAILY_TRAFFIC_SQL),
+    "hourly_hits": (catalog.hourly_hits, reference_sql.HOURLY_HITS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_job_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+    tables_dir = sf_dir if which == "sf" else odd_dir
+    job, sql = CASES[name]
+    assert bag(job(spark, tables_dir).collect()) == bag(duck(sql, tables_dir))
+
+
+def test_csv_report_round_trip_matches_reference_sql(spark, sf_dir):
+    target = workspace.fresh_dir(spark, "top3hostsperday.csv")
+    back = catalog.write_report_csv_roundtrip(spark, sf_dir, target)
+    assert bag(back.collect()) == bag(duck(reference_sql.TOP_HOSTS_PER_DAY_SQL, sf_dir))
+
+
+def test_ordered_reports_come_sorted(spark, sf_dir):
+    rows = catalog.top_hosts_per_day(spark, sf_dir).collect()
+    keys = [((r.date is not None, r.date), -r.hits, r.host) for r in rows]
+    assert keys == sorted(keys)
+    assert [tuple(r) for r in rows] == [tuple(r) for r in duck(reference_sql.TOP_HOSTS_PER_DAY_SQL, sf_dir)]
+
+
+def test_folder_without_logs_fails(spark, sf_dir):
+    from loglens.sources.logfiles import NoLogFilesError
+    with pytest.raises(NoLogFilesError):
+        catalog.top_hosts_report(spark, sf_dir, folder="no-such-folder")
+    with pytest.raises(ValueError):
+        catalog.top_urls_report(spark, sf_dir, k=0)
