@@ -43,6 +43,17 @@ def time(line: str | Column = "value") -> Column:
     return F.regexp_extract(_col(line), TIME_PATTERN, 1)
 
 
+def request(line: str | Column = "value") -> Column:
+    """The whole quoted request the request pattern finds, quotes included, else ''.
+
+    Applying the request pattern again to this short text yields the same
+    groups as applying it to the whole line: the first successful match
+    never looks past its own end. Parsing finds the request once per line
+    and splits it three ways from there.
+    """
+    return F.regexp_extract(_col(line), REQUEST_PATTERN, 0)
+
+
 def method(line: str | Column = "value") -> Column:
     """First token of the quoted request, else ''."""
     return F.regexp_extract(_col(line), REQUEST_PATTERN, 1)
@@ -68,14 +79,19 @@ def content_size(line: str | Column = "value") -> Column:
     return F.regexp_extract(_col(line), CONTENT_SIZE_PATTERN, 1).try_cast("int")
 
 
-def parsed_fields(line: str | Column = "value") -> dict[str, Column]:
-    """All seven fields of a line, keyed by name in table order."""
+def parsed_fields(line: str | Column = "value", request_text: str | Column | None = None) -> dict[str, Column]:
+    """All seven fields of a line, keyed by name in table order.
+
+    ``request_text``, when given, is the line's ``request`` match computed
+    once, from which method, endpoint and protocol are split.
+    """
+    req = line if request_text is None else request_text
     return {
         "host": host(line),
         "time": time(line),
-        "method": method(line),
-        "endpoint": endpoint(line),
-        "protocol": protocol(line),
+        "method": method(req),
+        "endpoint": endpoint(req),
+        "protocol": protocol(req),
         "status": status(line),
         "content_size": content_size(line),
     }

@@ -1,13 +1,20 @@
 """Split raw log lines into typed fields.
 
-Parsing is one projection over the line table: every field is a regex
+Parsing is one pass over the line table: every field is a regex
 extraction evaluated per row inside generated code. No line is dropped;
 a field that is not found is '' for text and NULL for numbers.
+
+The seven fields are emitted by a one-row generator (``inline`` of a
+one-element array of structs). A filter on parsed fields, such as the
+cleaning predicate, cannot be pushed below a generator, so each regex runs
+once per line; over a plain projection the optimizer would copy every
+regex into the pushed-down filter and evaluate it twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loglens.functions import fields
 
@@ -24,7 +31,25 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     protocol (strings, '' when absent), status and content_size (int, NULL
     when absent).
     """
-    return _replace_line(lines, fields.parsed_fields(line_col), line_col)
+    keep = [c for c in lines.columns if c != line_col]
+    return _with_request(lines, line_col).select(*keep, _field_row(line_col))
+
+
+def parse_keeping_line(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """Like ``parse_access_log`` but keeps the raw line as well."""
+    return _with_request(lines, line_col).select(*lines.columns, _field_row(line_col))
+
+
+_REQUEST = "_request"
+
+
+def _with_request(lines: DataFrame, line_col: str) -> DataFrame:
+    return lines.withColumn(_REQUEST, fields.request(line_col))
+
+
+def _field_row(line_col: str):
+    parsed = fields.parsed_fields(line_col, request_text=_REQUEST)
+    return F.inline(F.array(F.struct(*[col.alias(name) for name, col in parsed.items()])))
 
 
 def extract_host(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -39,14 +64,12 @@ def extract_time(lines: DataFrame, line_col: str = "value") -> DataFrame:
 
 def extract_request(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Replace the line by the method, endpoint and protocol of its quoted request."""
-    return _replace_line(
-        lines,
-        {
-            "method": fields.method(line_col),
-            "endpoint": fields.endpoint(line_col),
-            "protocol": fields.protocol(line_col),
-        },
-        line_col,
+    keep = [c for c in lines.columns if c != line_col]
+    return _with_request(lines, line_col).select(
+        *keep,
+        fields.method(_REQUEST).alias("method"),
+        fields.endpoint(_REQUEST).alias("endpoint"),
+        fields.protocol(_REQUEST).alias("protocol"),
     )
 
 

@@ -35,11 +35,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _parsed_log(spark, tables_dir):
-    return read_table(spark, tables_dir, "parsed_log")
+    return logfiles.spread_scan(read_table(spark, tables_dir, "parsed_log"))
 
 
 def _lines(spark, tables_dir):
-    return read_table(spark, tables_dir, "access_lines")
+    return logfiles.spread_scan(read_table(spark, tables_dir, "access_lines"), keys=["path", "line_no"])
 
 
 def _files(spark, tables_dir):

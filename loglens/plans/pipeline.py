@@ -28,7 +28,7 @@ CLEAN_TABLE_COLUMNS = ["path", "line_no", *fields.CLEAN_FIELDS]
 def parse_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Parse (path, line_no, value) lines; keep ``value`` too when asked."""
     if keep_line:
-        return lines.select(*lines.columns, *[c.alias(n) for n, c in fields.parsed_fields("value").items()])
+        return parsing.parse_keeping_line(lines)
     return parsing.parse_access_log(lines)
 
 

@@ -82,13 +82,37 @@ def lines_in_folder(lines: DataFrame, files: DataFrame, folder: str,
     ``broadcast_limit``; otherwise the lines are semi-joined by path through
     a shuffle. With ``require`` an empty selection raises ``NoLogFilesError``.
     """
-    if require:
-        require_log_files(files, folder)
     chosen = selected_files(files, folder).select("path")
-    chosen = bounded_broadcast(chosen, broadcast_limit)
+    # One small job over the catalog answers both questions: any file at all, and few enough to broadcast.
+    n_files = chosen.limit(broadcast_limit + 1).count()
+    if require and n_files == 0:
+        raise NoLogFilesError(f"no {LOG_SUFFIX} log file directly inside folder {folder!r}")
+    if n_files <= broadcast_limit:
+        chosen = F.broadcast(chosen)
     return lines.join(chosen, "path", "left_semi").select(*LINE_COLUMNS)
 
 
+def spread_scan(scan: DataFrame, min_partitions: int | None = None,
+                keys: list[str] | None = None) -> DataFrame:
+    """Spread a plain file scan over at least ``min_partitions`` tasks before heavy per-row work.
+
+    A gzip file, or a Parquet file written as one row group, is read by a
+    single task, so a handful of large inputs would leave most cores idle
+    while their lines are parsed. When the scan yields fewer splits than
+    ``min_partitions`` (default: the session's default parallelism) its rows
+    are hash-partitioned by ``keys``, or dealt round-robin without keys, which
+    lets the optimizer still prune every column the job does not use. A
+    large input already has far more splits than cores and is returned
+    untouched, with no shuffle.
+    Call it on a scan, not on a plan with exchanges.
+    """
+    spark = scan.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= target:
+        return scan
+    return scan.repartition(target, *keys) if keys else scan.repartition(target)
+
+
 def read_gzip_folder(spark: SparkSession, folder: str,
                      broadcast_limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
     """Read every ``*.gz`` file directly inside ``folder`` as (path, line_no, value).

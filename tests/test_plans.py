@@ -26,8 +26,12 @@ def test_both_reports_scan_lines_once(spark, sf_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
-    df = catalog.daily_traffic(spark, sf_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    from loglens.plans import pipeline
+    lines = catalog.read_table(spark, sf_dir, "access_lines")
+    files = catalog.read_table(spark, sf_dir, "log_files")
+    text = pipeline.daily_traffic(lines, files, "logs")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<path:string,value:string>" in text
+    parsed = catalog.top_hosts_per_day(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "content_size" not in parsed.split("ReadSchema:")[1].split("\n")[0]
     files_scan = catalog.input_file_selection(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "size_bytes" not in files_scan.split("ReadSchema:")[1].split("\n")[0]
