@@ -78,6 +78,27 @@ def top_report(lines: DataFrame, files: DataFrame, folder: str, report: str, k:
     return result
 
 
+def folder_report(spark, folder: str, report: str, k: int,
+                  csv_root: str | None = None, replace: bool = False) -> DataFrame:
+    """Top K hosts or URLs of each day from every ``*.gz`` file directly inside ``folder``.
+
+    The job of a plain log folder: no file catalog, the folder is listed by
+    Spark. Fails when the folder holds no ``.gz`` file or when K < 1; with
+    ``csv_root`` the report is written as ``{csv_root}/top{K}{report}perday.csv``.
+    """
+    ranking.check_k(k)
+    if report not in REPORT_KEYS:
+        raise ValueError(f"report must be one of {sorted(REPORT_KEYS)}, got {report!r}")
+    key = REPORT_KEYS[report]
+    parsed, obs = quality_observation(parse_lines(logfiles.read_gzip_folder(spark, folder)))
+    result = ranking.top_k_per_day(cleaning.clean_access_log(parsed), key, k)
+    if csv_root is not None:
+        write_report_csv(result, f"{csv_root.rstrip('/')}/top{k}{report}perday.csv",
+                         [F.col("date").asc_nulls_first(), F.col("hits").desc(), F.col(key)], replace)
+        log.info("log quality of %s: %s", folder, obs.get)
+    return result
+
+
 def top_hosts_and_urls_report(lines: DataFrame, files: DataFrame, folder: str, k: int,
                               csv_root: str | None = None, replace: bool = False) -> DataFrame:
     """Both daily top-K reports from one pass: report, date, key, hits.

@@ -139,6 +139,11 @@ def read_gzip_folder(spark: SparkSession, folder: str,
     )
     starts = positioned.groupBy("path").agg(F.min("_pos").alias("_start"))
     starts = bounded_broadcast(starts, broadcast_limit)
-    return positioned.join(starts, "path").select(
+    numbered = positioned.join(starts, "path").select(
         "path", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "value"
     )
+    # Few files mean few tasks; spread the numbered lines before they are parsed.
+    target = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < target:
+        numbered = numbered.repartition(target, "path", "line_no")
+    return numbered

@@ -115,3 +115,17 @@ def test_empty_report_writes_header(spark, tmp_path):
     assert len(data_files) == 1
     assert open(os.path.join(target, data_files[0])).read().strip() == "date,host,hits"
     assert read_report_csv(spark, target, REPORT_SCHEMA).count() == 0
+
+
+def test_folder_report_from_gzip_files(spark, tmp_path):
+    from loglens.plans import pipeline
+
+    root = tmp_path / "logs"
+    write_gz(str(root / "a.gz"), [LINE.format(1, 1), LINE.format(1, 2), LINE.format(2, 3), "garbage"])
+    write_gz(str(root / "b.gz"), [LINE.format(2, 4), LINE.format(2, 5), LINE.format(3, 6)])
+    out = [(r.host, r.hits) for r in pipeline.folder_report(spark, str(root), "hosts", 1).collect()]
+    assert out == [("h2.example.org", 3)]
+    pipeline.folder_report(spark, str(root), "urls", 2, csv_root=str(tmp_path / "out"))
+    assert os.path.isdir(tmp_path / "out" / "top2urlsperday.csv")
+    with pytest.raises(ValueError):
+        pipeline.folder_report(spark, str(root), "hosts", 0)
