@@ -10,7 +10,10 @@ the folder holds no log file.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -37,14 +40,16 @@ def clean_lines(lines: DataFrame, keep_log_ts: bool = False) -> DataFrame:
     return cleaning.clean_access_log(parse_lines(lines), keep_log_ts=keep_log_ts)
 
 
-def quality_observation(parsed: DataFrame, name: str = "log_quality") -> tuple[DataFrame, Observation]:
+def quality_observation(parsed: DataFrame, name: str = "log_quality",
+                        observation: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Attach the quality figures to a parsed table as an observation.
 
-    The figures (rows in, kept, dropped and missing per field) are gathered
-    while the job that consumes ``parsed`` runs, so they cost no extra scan.
-    Read them with ``observation.get`` after that job's action.
+    The figures (rows in, kept, dropped and missing per field, as
+    ``log_quality_report`` defines them) are gathered while the job that
+    consumes ``parsed`` runs, so they cost no extra scan. Read them with
+    ``observation.get`` after that job's action.
     """
-    obs = Observation(name)
+    obs = observation or Observation(name)
     kept = F.count_if(fields.is_complete())
     exprs = [
         F.count(F.lit(1)).alias("rows_in"),
@@ -57,18 +62,20 @@ def quality_observation(parsed: DataFrame, name: str = "log_quality") -> tuple[D
 
 
 def top_report(lines: DataFrame, files: DataFrame, folder: str, report: str, k: int,
-               csv_root: str | None = None, replace: bool = False) -> DataFrame:
+               csv_root: str | None = None, replace: bool = False,
+               observation: Observation | None = None) -> DataFrame:
     """Top K hosts ('hosts') or URLs ('urls') of each day from the logs in ``folder``.
 
     Fails when the folder holds no log file or when K < 1. With ``csv_root``
     the report is written as one CSV file into ``{csv_root}/top{K}{report}perday.csv``
-    and the quality figures of the same pass are logged.
+    and the quality figures of the same pass are logged. A caller's
+    ``observation`` receives those figures when the report is computed.
     """
     ranking.check_k(k)
     if report not in REPORT_KEYS:
         raise ValueError(f"report must be one of {sorted(REPORT_KEYS)}, got {report!r}")
     selected = logfiles.lines_in_folder(lines, files, folder)
-    parsed, obs = quality_observation(parse_lines(selected))
+    parsed, obs = quality_observation(parse_lines(selected), observation=observation)
     result = ranking.top_k_per_day(cleaning.clean_access_log(parsed), REPORT_KEYS[report], k)
     if csv_root is not None:
         key = REPORT_KEYS[report]
@@ -99,6 +106,20 @@ def folder_report(spark, folder: str, report: str, k: int,
     return result
 
 
+@contextmanager
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` (for example a clean table) stored while several outputs read it, then release it.
+
+    Use it only to share one input between separate actions; a single report
+    needs no cache, and both daily reports together are one pass anyway.
+    """
+    stored = df.persist(level)
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
+
+
 def top_hosts_and_urls_report(lines: DataFrame, files: DataFrame, folder: str, k: int,
                               csv_root: str | None = None, replace: bool = False) -> DataFrame:
     """Both daily top-K reports from one pass: report, date, key, hits.

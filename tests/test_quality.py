@@ -60,3 +60,30 @@ def test_row_audit_per_file(spark):
     lines = lines_df(spark, LINES, "logs/a.gz").unionByName(lines_df(spark, [GOOD, ""], "logs/b.txt"))
     out = {r.path: (r.rows_in, r.rows_kept, r.rows_dropped) for r in pipeline.row_audit_per_file(lines).collect()}
     assert out == {"logs/a.gz": (8, 2, 6), "logs/b.txt": (2, 1, 1)}
+
+
+def test_report_observation_equals_quality_report(spark, sf_dir):
+    from pyspark.sql import Observation
+
+    from loglens.plans import catalog
+
+    lines = catalog.read_table(spark, sf_dir, "access_lines")
+    files = catalog.read_table(spark, sf_dir, "log_files")
+    obs = Observation("figures")
+    report = pipeline.top_report(lines, files, "logs", "hosts", 3, observation=obs)
+    report.collect()
+    expected = pipeline.log_quality_report(lines, files, "logs").collect()[0].asDict()
+    assert {k: int(v) for k, v in obs.get.items()} == expected
+
+
+def test_cached_clean_table_serves_two_reports(spark, sf_dir):
+    from loglens.operators import ranking
+    from loglens.plans import catalog
+
+    lines = catalog.read_table(spark, sf_dir, "access_lines")
+    with pipeline.cached(pipeline.clean_lines(lines)) as clean:
+        hosts = ranking.top_hosts_per_day(clean, 3).count()
+        urls = ranking.top_urls_per_day(clean, 3).count()
+        assert clean.storageLevel.useMemory
+    assert hosts > 0 and urls > 0
+    assert not clean.is_cached
