@@ -248,6 +248,16 @@ def daily_traffic(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER
     return pipeline.daily_traffic(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
 
 
+def status_classes_per_day(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Responses per day and status class for the log folder."""
+    return pipeline.status_classes_per_day(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def hits_per_server_per_day(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Requests and bytes per day and server for the log folder."""
+    return pipeline.hits_per_server_per_day(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
 def hourly_hits(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
     """Requests per clock hour as written, for the log folder."""
     return pipeline.hourly_hits(_lines(spark, tables_dir), _files(spark, tables_dir), folder)

@@ -193,6 +193,17 @@ def daily_traffic(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     return traffic.daily_traffic(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
 
 
+def status_classes_per_day(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Responses per day and status class for the logs in ``folder``."""
+    return traffic.status_classes_per_day(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def hits_per_server_per_day(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Requests and bytes per day and server for the logs in ``folder``."""
+    clean = clean_lines(logfiles.lines_in_folder(lines, files, folder))
+    return traffic.hits_per_server_per_day(clean, files)
+
+
 def hourly_hits(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Requests per clock hour as written, for the logs in ``folder``."""
     clean = clean_lines(logfiles.lines_in_folder(lines, files, folder), keep_log_ts=True)

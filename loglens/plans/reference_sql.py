@@ -238,3 +238,14 @@ SELECT date_trunc('hour', log_ts) AS hour_start, count(*) AS hits FROM clean WHE
 DAILY_HOST_HITS_SQL = _LINES_PREFIX + """
 SELECT date, host, count(*) AS hits FROM clean GROUP BY ALL
 """
+
+STATUS_CLASSES_PER_DAY_SQL = _LINES_PREFIX + """
+SELECT date, CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'other' END
+           AS status_class, count(*) AS hits
+FROM clean GROUP BY ALL
+"""
+
+HITS_PER_SERVER_PER_DAY_SQL = _LINES_PREFIX + """
+SELECT c.date, f.server, count(*) AS hits, CAST(sum(c.content_size) AS BIGINT) AS bytes
+FROM clean c LEFT JOIN log_files f ON c.path = f.path GROUP BY ALL
+"""

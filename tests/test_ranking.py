@@ -121,3 +121,14 @@ def test_hourly_hits_truncates_wall_clock(spark):
             assert out == [(dt.datetime(2024, 3, 5, 23), 2), (dt.datetime(2024, 3, 6, 0), 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_status_classes_and_server_hits(spark):
+    rows = [("h.bc", "GET", "/", "HTTP/1.0", s, 10, D1) for s in (200, 204, 301, 404, 503, 123, 999, 600)]
+    df = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    got = {(r.status_class, r.hits) for r in traffic.status_classes_per_day(df).collect()}
+    assert got == {("2xx", 2), ("3xx", 1), ("4xx", 1), ("5xx", 1), ("1xx", 1), ("other", 2)}
+    with_path = df.withColumn("path", F.when(F.col("status") < 400, "logs/a.gz").otherwise("logs/b.gz"))
+    files = spark.createDataFrame([("logs/a.gz", "www01"), ("logs/b.gz", None)], "path string, server string")
+    servers = {(r.server, r.hits, r.bytes) for r in traffic.hits_per_server_per_day(with_path, files).collect()}
+    assert servers == {("www01", 4, 40), (None, 4, 40)}

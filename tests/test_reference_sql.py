@@ -42,6 +42,8 @@ CASES = {
     "rejection_summary": (catalog.rejection_summary, reference_sql.REJECTION_SUMMARY_SQL),
     "daily_traffic": (catalog.daily_traffic, reference_sql.DAILY_TRAFFIC_SQL),
     "hourly_hits": (catalog.hourly_hits, reference_sql.HOURLY_HITS_SQL),
+    "status_classes_per_day": (catalog.status_classes_per_day, reference_sql.STATUS_CLASSES_PER_DAY_SQL),
+    "hits_per_server_per_day": (catalog.hits_per_server_per_day, reference_sql.HITS_PER_SERVER_PER_DAY_SQL),
 }
 
 
