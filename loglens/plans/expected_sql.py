@@ -1,4 +1,4 @@
-"""Reference SQL for the catalogued-table jobs, for checking them with DuckDB.
+"""Expected results of the catalogued-table jobs, as DuckDB SQL, for checking them.
 
 Each constant is a standalone DuckDB query over views named after the
 tables (``log_files``, ``access_lines``, ``parsed_log``) and states what the
