@@ -119,31 +119,51 @@ def read_gzip_folder(spark: SparkSession, folder: str,
 
     Not recursive; a folder without a ``.gz`` file raises ``NoLogFilesError``.
     ``path`` is the file's full URI and ``line_no`` its 1-based line number.
-
-    A gzip file cannot be split, so each file is read whole, in order, by one
-    task. Line numbers come from the row position inside the task: one small
-    aggregate finds where each file starts, and that per-file table (one row
-    per listed file) is joined back, broadcast when within ``broadcast_limit``.
     """
-    pattern = folder.rstrip("/") + "/*" + LOG_SUFFIX
     try:
-        raw = spark.read.text(pattern)
+        raw = spark.read.text(gzip_glob(folder))
     except Exception as err:  # Spark raises an AnalysisException for an unmatched glob
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise NoLogFilesError(f"no {LOG_SUFFIX} log file directly inside folder {folder!r}") from err
         raise
-    positioned = raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.monotonically_increasing_id().alias("_pos"),
-        "value",
-    )
-    starts = positioned.groupBy("path").agg(F.min("_pos").alias("_start"))
-    starts = bounded_broadcast(starts, broadcast_limit)
-    numbered = positioned.join(starts, "path").select(
-        "path", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "value"
-    )
+    numbered = number_lines(raw.select(F.col("_metadata.file_path").alias("path"), "value"), broadcast_limit)
     # Few files mean few tasks; spread the numbered lines before they are parsed.
     target = spark.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < target:
         numbered = numbered.repartition(target, "path", "line_no")
     return numbered
+
+
+def gzip_glob(folder: str) -> str:
+    """The glob of the ``*.gz`` files directly inside ``folder``."""
+    return folder.rstrip("/") + "/*" + LOG_SUFFIX
+
+
+def number_lines(text: DataFrame, broadcast_limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
+    """Add each line's 1-based number within its file to (path, value) rows read from gzip files.
+
+    A gzip file cannot be split, so each file is read whole, in order, by one
+    task. Line numbers come from the row position inside the task: one small
+    aggregate finds where each file starts, and that per-file table (one row
+    per file read) is joined back, broadcast when within ``broadcast_limit``.
+    Works on a batch read and on each micro-batch of a file stream.
+    """
+    positioned = text.select("path", F.monotonically_increasing_id().alias("_pos"), "value")
+    starts = positioned.groupBy("path").agg(F.min("_pos").alias("_start"))
+    starts = bounded_broadcast(starts, broadcast_limit)
+    return positioned.join(starts, "path").select(
+        "path", (F.col("_pos") - F.col("_start") + 1).alias("line_no"), "value"
+    )
+
+
+def read_gzip_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the ``*.gz`` files landing directly inside ``folder`` as (path, value), oldest first.
+
+    Number the lines of each micro-batch with ``number_lines``.
+    """
+    return (
+        spark.readStream.format("text")
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(gzip_glob(folder))
+        .select(F.col("_metadata.file_path").alias("path"), "value")
+    )

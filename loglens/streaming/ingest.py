@@ -102,6 +102,24 @@ class CleanLogTable:
             return {"run_id": None, "files": 0, "rows_in": 0, "rows_kept": 0, "rows_dropped": 0}
         return self.commit(pending)
 
+    def append_lines(self, lines: DataFrame, run: Run) -> dict:
+        """Append the clean rows of ``lines`` (path, line_no, value) as run ``run``.
+
+        For a stream's micro-batch numbered by its batch id: a batch that a
+        completed run already holds is skipped, so a replay adds nothing.
+        """
+        if run.run_id in self.ledger.run_ids():
+            return {"run_id": run.run_id, "files": 0, "rows_in": 0, "rows_kept": 0, "rows_dropped": 0}
+        parsed, obs = pipeline.quality_observation(pipeline.parse_lines(lines), f"ingest-{run.name}")
+        clean = cleaning.clean_access_log(parsed).select(*pipeline.CLEAN_TABLE_COLUMNS)
+        clean.write.mode("errorifexists").parquet(self._rows_dir(run))
+        figures = obs.get
+        files = lines.select("path").distinct()
+        files.write.mode("errorifexists").parquet(self._files_dir(run))
+        pending = PendingRun(run, self.spark.read.parquet(self._files_dir(run)).count(),
+                             int(figures.get("rows_in", 0)), int(figures.get("rows_kept", 0)))
+        return self.commit(pending)
+
     def read(self) -> DataFrame:
         """The stored table: clean rows of every completed run."""
         runs = self.ledger.read(TAKEN_SCHEMA).select("run_id", "attempt").distinct().collect()

@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import quality, ranking
 from loglens.plans import pipeline
+from loglens.sources import logfiles
 from loglens.streaming.daily_hits import DailyKeyHits
+from loglens.streaming.ingest import CleanLogTable
 from loglens.streaming.ledger import Run, committed_folders, committed_run_ids
 
 LINE_SCHEMA = "path string, line_no bigint, value string"
@@ -60,6 +62,22 @@ def stream_clean_log(lines: DataFrame, out_dir: str, checkpoint: str,
     return _start(writer, checkpoint, available_now, "stream_clean_log")
 
 
+def stream_gzip_clean_log(gzip_lines: DataFrame, table: CleanLogTable, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Append the clean rows of gzip log files as they land, numbering each file's lines.
+
+    ``gzip_lines`` comes from ``logfiles.read_gzip_stream``. Each micro-batch
+    numbers its files' lines, then appends them to ``table`` as run number
+    ``batch_id``; the run ledger makes a replayed batch a no-op.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append_lines(logfiles.number_lines(batch), table.ledger.start_at(batch_id))
+
+    writer = gzip_lines.writeStream.foreachBatch(append)
+    return _start(writer, checkpoint, available_now, "stream_gzip_clean_log")
+
+
 def read_clean_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows the clean-log stream committed (the sink's log skips unfinished batches)."""
     return spark.read.parquet(out_dir)

@@ -109,3 +109,36 @@ def test_streams_resume_without_loss_or_repeats(spark):
     report = {(r.date, r.host, r.hits) for r in table.read_report().collect()}
     assert report == {(dt.date(2026, 3, 1), "a.example.org", 2), (dt.date(2026, 3, 2), "c.example.org", 2),
                       (None, "d.example.org", 1)}
+
+
+def test_gzip_stream_appends_each_line_once(spark, tmp_path):
+    import gzip
+    import os
+
+    from loglens.sources import logfiles
+
+    landing = tmp_path / "logs"
+    os.makedirs(landing / "archive")
+
+    def land(name, rows):
+        with gzip.open(landing / name, "wt", encoding="utf-8") as f:
+            f.write("\n".join(rows) + "\n")
+
+    land("a.gz", FILES["logs/a.gz"])
+    land("archive/x.gz", FILES["logs/archive/x.gz"])
+    (landing / "notes.txt").write_text("not a log\n")
+    root = workspace.fresh_dir(spark, "gzip-stream-test")
+    table = CleanLogTable(spark, f"{root}/table")
+
+    def run():
+        q = streams.stream_gzip_clean_log(logfiles.read_gzip_stream(spark, str(landing)), table, f"{root}/ck")
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    land("b.gz", FILES["logs/b.gz"])
+    land("c.gz", FILES["logs/c.gz"])
+    run()
+    got = bag((r.path.rsplit("/", 1)[-1], *list(r)[1:]) for r in table.read().collect())
+    want = bag((r.path.rsplit("/", 1)[-1], *list(r)[1:]) for r in expected_clean(spark).collect())
+    assert got == want
