@@ -77,10 +77,16 @@ def lines_in_folder(lines: DataFrame, files: DataFrame, folder: str,
                     require: bool = True) -> DataFrame:
     """Lines of the ``*.gz`` files directly inside ``folder``: path, line_no, value.
 
-    The selected paths (one row per file, far fewer than lines) are
-    broadcast to the line scan when their count is within
-    ``broadcast_limit``; otherwise the lines are semi-joined by path through
-    a shuffle. With ``require`` an empty selection raises ``NoLogFilesError``.
+    The filter never ships lines across the cluster when it can avoid it:
+
+    1. few selected files: their paths are broadcast and the lines semi-joined;
+    2. many selected files, few others: the paths to leave out (catalogued
+       files that are not selected, plus line paths the catalog lacks, found
+       from the path column alone) are broadcast and the lines anti-joined;
+    3. otherwise the lines are semi-joined through a shuffle by path.
+
+    Each broadcast follows a count that proves it within ``broadcast_limit``
+    paths. With ``require`` an empty selection raises ``NoLogFilesError``.
     """
     chosen = selected_files(files, folder).select("path")
     # One small job over the catalog answers both questions: any file at all, and few enough to broadcast.
@@ -88,7 +94,12 @@ def lines_in_folder(lines: DataFrame, files: DataFrame, folder: str,
     if require and n_files == 0:
         raise NoLogFilesError(f"no {LOG_SUFFIX} log file directly inside folder {folder!r}")
     if n_files <= broadcast_limit:
-        chosen = F.broadcast(chosen)
+        return lines.join(F.broadcast(chosen), "path", "left_semi").select(*LINE_COLUMNS)
+    others = files.where(~is_log_file(folder)).select("path")
+    uncatalogued = lines.select("path").distinct().join(files.select("path"), "path", "left_anti")
+    excluded = others.unionByName(uncatalogued)
+    if excluded.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        return lines.join(F.broadcast(excluded), "path", "left_anti").select(*LINE_COLUMNS)
     return lines.join(chosen, "path", "left_semi").select(*LINE_COLUMNS)
 
 

@@ -49,6 +49,7 @@ def catalog(spark):
     t = dt.datetime(2026, 3, 1)
     return spark.createDataFrame([
         ("logs/a.gz", "logs", "a.gz", "www01", 10, t),
+        ("logs/y.gz", "logs", "y.gz", "www03", 10, t),
         ("logs/b.GZ", "logs", "b.GZ", "www01", 10, t),
         ("logs/c.gz.tmp", "logs", "c.gz.tmp", "www02", 10, t),
         ("logs/notes.txt", "logs", "notes.txt", None, 10, t),
@@ -61,6 +62,7 @@ def test_file_selection_reasons(spark):
     out = {r.path: (r.selected, r.reason) for r in logfiles.input_file_selection(catalog(spark), "logs").collect()}
     assert out == {
         "logs/a.gz": (True, "read"),
+        "logs/y.gz": (True, "read"),
         "logs/b.GZ": (False, "not gz"),
         "logs/c.gz.tmp": (False, "not gz"),
         "logs/notes.txt": (False, "not gz"),
@@ -69,10 +71,13 @@ def test_file_selection_reasons(spark):
     }
 
 
-@pytest.mark.parametrize("limit", [0, 10])
+@pytest.mark.parametrize("limit", [0, 1, 10])
 def test_lines_in_folder_same_with_or_without_broadcast(spark, limit):
+    # limit 10: selected paths broadcast; 1: selection too large, the excluded paths are not;
+    # 0: neither, a shuffled semi join. A line whose file is not catalogued is never read.
     lines = spark.createDataFrame(
-        [(p, n, f"line {n}") for p in ["logs/a.gz", "logs/c.gz.tmp", "logs/archive/d.gz"] for n in (1, 2)]
+        [(p, n, f"line {n}") for p in ["logs/a.gz", "logs/c.gz.tmp", "logs/archive/d.gz", "logs/z.gz"]
+         for n in (1, 2)]
         + [("logs/a.gz", 2, "line 2")], LINE_SCHEMA)
     out = logfiles.lines_in_folder(lines, catalog(spark), "logs", broadcast_limit=limit)
     assert sorted(map(tuple, out.collect())) == [("logs/a.gz", 1, "line 1"), ("logs/a.gz", 2, "line 2"),
@@ -129,3 +134,17 @@ def test_folder_report_from_gzip_files(spark, tmp_path):
     assert os.path.isdir(tmp_path / "out" / "top2urlsperday.csv")
     with pytest.raises(ValueError):
         pipeline.folder_report(spark, str(root), "hosts", 0)
+
+
+def test_lines_in_folder_anti_join_tier(spark):
+    t = dt.datetime(2026, 3, 1)
+    selected = [f"logs/s{i}.gz" for i in range(6)]
+    files = spark.createDataFrame(
+        [(p, "logs", p.split("/")[1], "www01", 1, t) for p in selected]
+        + [("logs/n.txt", "logs", "n.txt", None, 1, t)], FILES_SCHEMA)
+    lines = spark.createDataFrame(
+        [(p, 1, p) for p in selected + ["logs/n.txt", "logs/uncatalogued.gz"]], LINE_SCHEMA)
+    out = logfiles.lines_in_folder(lines, files, "logs", broadcast_limit=3)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
+    assert sorted(r.path for r in out.collect()) == selected
