@@ -17,6 +17,7 @@ otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,6 +228,24 @@ def build_clean_log_table(spark: SparkSession, tables_dir: str, folder: str = LO
                                           target, replace)
 
 
+def access_log_report(spark: SparkSession, tables_dir: str, report: str = "hosts", k: int = DEFAULT_K,
+                      folder: str = LOG_FOLDER, csv_root: str | None = None, replace: bool = False) -> DataFrame:
+    """The log job of a folder: the chosen daily top-K report ('hosts' or 'urls'), optionally as CSV."""
+    return pipeline.top_report(_lines(spark, tables_dir), _files(spark, tables_dir), folder, report, k,
+                               csv_root, replace)
+
+
+def cache_clean_log(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """The clean request table of the log folder, kept in memory (spilling to disk) for later queries.
+
+    The caller releases it with ``unpersist()``; ``pipeline.cached`` does both
+    around a block of queries.
+    """
+    return pipeline.build_clean_log_table(_lines(spark, tables_dir), _files(spark, tables_dir), folder).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+
+
 def log_quality_report(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
     """Lines read, kept, dropped and missing per field for the log folder."""
     return pipeline.log_quality_report(_lines(spark, tables_dir), _files(spark, tables_dir), folder)

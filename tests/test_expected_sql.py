@@ -42,6 +42,7 @@ CASES = {
     "rejection_summary": (catalog.rejection_summary, expected_sql.REJECTION_SUMMARY_SQL),
     "daily_traffic": (catalog.daily_traffic, expected_sql.DAILY_TRAFFIC_SQL),
     "hourly_hits": (catalog.hourly_hits, expected_sql.HOURLY_HITS_SQL),
+    "access_log_report": (catalog.access_log_report, expected_sql.TOP_HOSTS_REPORT_SQL),
     "status_classes_per_day": (catalog.status_classes_per_day, expected_sql.STATUS_CLASSES_PER_DAY_SQL),
     "hits_per_server_per_day": (catalog.hits_per_server_per_day, expected_sql.HITS_PER_SERVER_PER_DAY_SQL),
 }
@@ -74,3 +75,30 @@ def test_folder_without_logs_fails(spark, sf_dir):
         catalog.top_hosts_report(spark, sf_dir, folder="no-such-folder")
     with pytest.raises(ValueError):
         catalog.top_urls_report(spark, sf_dir, k=0)
+
+
+def test_cached_clean_log_matches_clean_table(spark, sf_dir):
+    cached = catalog.cache_clean_log(spark, sf_dir)
+    try:
+        assert cached.is_cached
+        assert bag(cached.collect()) == bag(duck(expected_sql.BUILD_CLEAN_LOG_TABLE_SQL, sf_dir))
+    finally:
+        cached.unpersist()
+
+
+def test_reports_do_not_depend_on_partitions_or_time_zone(spark, sf_dir):
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.session.timeZone"))
+    results = []
+    try:
+        for parts, zone in [("8", "UTC"), ("1", "Asia/Kolkata"), ("3", "America/Los_Angeles")]:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append((
+                bag(catalog.top_hosts_and_urls_report(spark, sf_dir).collect()),
+                bag(catalog.hourly_hits(spark, sf_dir).collect()),
+                bag(catalog.daily_dense_rank(spark, sf_dir).collect()),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.session.timeZone", before[1])
+    assert results[0] == results[1] == results[2]
