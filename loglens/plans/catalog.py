@@ -36,10 +36,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _parsed_log(spark, tables_dir):
-    return logfiles.spread_scan(read_table(spark, tables_dir, "parsed_log"))
+    # Cleaning parsed rows is cheap per row, so a single-split scan is not worth a shuffle.
+    return read_table(spark, tables_dir, "parsed_log")
 
 
 def _lines(spark, tables_dir):
+    # Regex parsing dominates line jobs: spread a single-split scan over the cores first.
     return logfiles.spread_scan(read_table(spark, tables_dir, "access_lines"), keys=["path", "line_no"])
 
 
