@@ -6,6 +6,7 @@ from loglens.functions import fields
 from loglens.operators import cleaning, quality
 from tests.helpers import PARSED_SCHEMA
 
+# Parsed rows made up for the test.
 GOOD = ("web1.example.org", "05/Mar/2024:23:59:59 -0400", "GET", "/a", "HTTP/1.0", 200, 512)
 
 

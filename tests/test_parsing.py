@@ -4,6 +4,7 @@ from loglens.operators import parsing
 from loglens.plans import pipeline
 from tests.helpers import lines_df
 
+# Log lines here are made up for the test, damaged ones on purpose.
 BASE = 'web1.example.org - - [05/Mar/2024:23:59:59 -0400] "GET /a HTTP/1.0" 200 512'
 FIELDS = ["host", "time", "method", "endpoint", "protocol", "status", "content_size"]
 FULL = ("web1.example.org", "05/Mar/2024:23:59:59 -0400", "GET", "/a", "HTTP/1.0", 200, 512)

@@ -2,6 +2,7 @@ from loglens.operators import quality
 from loglens.plans import pipeline
 from tests.helpers import PARSED_SCHEMA, lines_df
 
+# Log lines made up for the test; most are damaged on purpose.
 GOOD = 'a.example.org - - [05/Mar/2024:23:59:59 -0400] "GET /a HTTP/1.0" 200 -'
 LINES = [
     GOOD,

@@ -8,6 +8,7 @@ from loglens.sources import logfiles
 from loglens.sources.report_csv import read_report_csv, write_report_csv
 from tests.helpers import LINE_SCHEMA
 
+# A log line made up for the test.
 LINE = 'h{}.example.org - - [05/Mar/2024:23:59:59 -0400] "GET /a HTTP/1.0" 200 {}'
 
 

@@ -16,6 +16,7 @@ def line(host, day, hour=10, endpoint="/a", month="Mar"):
     return f'{host} - - [{day:02d}/{month}/2026:{hour:02d}:00:00 -0400] "GET {endpoint} HTTP/1.1" 200 10'
 
 
+# Log files and lines made up for the test, with a broken line and a late one on purpose.
 FILES = {
     "logs/a.gz": [line("a.example.org", 1), line("b.example.org", 1), line("a.example.org", 1), "broken"],
     "logs/b.gz": [line("a.example.org", 2), line("c.example.org", 1, 23)],  # a late line for day 1
