@@ -111,14 +111,16 @@ class DailyKeyHits:
             .agg(F.sum("hits").alias("hits"))
             .withColumn("v", F.lit(version))
         )
-        merged.write.mode("append").partitionBy("date", "v").parquet(f"{self.root}/hits")
+        # Rebalancing by day gives about one file per day and lets adaptive execution split a
+        # heavy day over several tasks, instead of one file per task and day.
+        merged.hint("rebalance", "date").write.mode("append").partitionBy("date", "v").parquet(f"{self.root}/hits")
         new_versions = [(d, version) for d in touched]
         if self.report_k is not None:
             written = self._read_part("hits", f"`{self.key}` string, hits bigint", new_versions)
             report = ranking.top_ranked(written.select("date", self.key, "hits"), self.report_k)
-            report.withColumn("v", F.lit(version)).write.mode("append").partitionBy("date", "v").parquet(
-                f"{self.root}/report"
-            )
+            report.withColumn("v", F.lit(version)).hint("rebalance", "date").write.mode("append").partitionBy(
+                "date", "v"
+            ).parquet(f"{self.root}/report")
         self._commit(run, new_versions, taken)
         return len(touched)
 
