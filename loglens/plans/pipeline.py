@@ -97,7 +97,8 @@ def folder_report(spark, folder: str, report: str, k: int,
     if report not in REPORT_KEYS:
         raise ValueError(f"report must be one of {sorted(REPORT_KEYS)}, got {report!r}")
     key = REPORT_KEYS[report]
-    parsed, obs = quality_observation(parse_lines(logfiles.read_gzip_folder(spark, folder)))
+    lines = logfiles.read_gzip_folder(spark, folder, line_numbers=False)
+    parsed, obs = quality_observation(parse_lines(lines))
     result = ranking.top_k_per_day(cleaning.clean_access_log(parsed), key, k)
     if csv_root is not None:
         write_report_csv(result, f"{csv_root.rstrip('/')}/top{k}{report}perday.csv",

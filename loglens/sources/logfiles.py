@@ -125,11 +125,14 @@ def spread_scan(scan: DataFrame, min_partitions: int | None = None,
 
 
 def read_gzip_folder(spark: SparkSession, folder: str,
-                     broadcast_limit: int = BROADCAST_FILE_LIMIT) -> DataFrame:
+                     broadcast_limit: int = BROADCAST_FILE_LIMIT, line_numbers: bool = True) -> DataFrame:
     """Read every ``*.gz`` file directly inside ``folder`` as (path, line_no, value).
 
     Not recursive; a folder without a ``.gz`` file raises ``NoLogFilesError``.
     ``path`` is the file's full URI and ``line_no`` its 1-based line number.
+    Numbering reads the files twice (see ``number_lines``); jobs that never
+    use line numbers, such as the reports, pass ``line_numbers=False`` and
+    get (path, value) from a single read.
     """
     try:
         raw = spark.read.text(gzip_glob(folder))
@@ -137,12 +140,13 @@ def read_gzip_folder(spark: SparkSession, folder: str,
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise NoLogFilesError(f"no {LOG_SUFFIX} log file directly inside folder {folder!r}") from err
         raise
-    numbered = number_lines(raw.select(F.col("_metadata.file_path").alias("path"), "value"), broadcast_limit)
-    # Few files mean few tasks; spread the numbered lines before they are parsed.
+    text = raw.select(F.col("_metadata.file_path").alias("path"), "value")
+    out = number_lines(text, broadcast_limit) if line_numbers else text
+    # Few files mean few tasks; spread the lines before they are parsed.
     target = spark.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < target:
-        numbered = numbered.repartition(target, "path", "line_no")
-    return numbered
+        out = out.repartition(target)
+    return out
 
 
 def gzip_glob(folder: str) -> str:
