@@ -6,12 +6,10 @@ return more than K rows.
 
 Plan shape: clean rows are counted per (date, key) with partial
 aggregation, so a hot key collapses to one row per task before the shuffle.
-The dense-rank filter on a literal K lets Catalyst insert a partial
-``WindowGroupLimit`` below the day shuffle, so each day's final window only
-sees the rows that ranked within K in some task, never all keys of the day.
-A full ranking (``daily_dense_rank``) instead ranks the distinct hit values
-of each day, which are few, and joins the rank back on (date, hits), so no
-task ever has to sort all the keys of a hot day.
+Rankings never sort a day's keys in one task: they rank the distinct hit
+values of each day, which are few, and bring the result back to the keys
+by a join (a rank per (date, hits) for the full ranking, a hit cut-off per
+day for top K).
 """
 
 from __future__ import annotations
@@ -68,11 +66,30 @@ def dense_rank_hits(hits: DataFrame, group_cols: list[str] | None = None) -> Dat
 
 
 def top_ranked(hits: DataFrame, k: int, group_cols: list[str] | None = None) -> DataFrame:
-    """Rows of ``hits`` whose dense rank by hits within their group is <= K."""
+    """Rows of ``hits`` whose dense rank by hits within their group is <= K.
+
+    A row's dense rank is <= K exactly when its hits reach the K-th largest
+    distinct hit value of its group (or the smallest, with fewer values).
+    That cut is found from the group's distinct hit values alone (fewer
+    than sqrt(2n) for a group of n rows, cut per task to K by a group
+    limit) and broadcast back, one row per group: a group is a day, so the
+    cut table is bounded by the calendar. No task ever holds all the keys
+    of a heavy or tie-ridden day.
+    """
     check_k(k)
     group_cols = ["date"] if group_cols is None else group_cols
-    rank = F.dense_rank().over(_day_window(group_cols))
-    return hits.withColumn("_rank", rank).where(F.col("_rank") <= F.lit(k)).drop("_rank")
+    levels = hits.select(*group_cols, "hits").distinct()
+    order = Window.partitionBy(*group_cols).orderBy(F.col("hits").desc())
+    cuts = (
+        levels.withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_rank") <= F.lit(k))
+        .groupBy(*group_cols)
+        .agg(F.min("hits").alias("_cut"))
+        .select(*[F.col(c).alias(f"_cut_{c}") for c in group_cols], "_cut")
+    )
+    on = [F.col(c).eqNullSafe(F.col(f"_cut_{c}")) for c in group_cols]
+    joined = hits.join(F.broadcast(cuts), on, "inner")
+    return joined.where(F.col("hits") >= F.col("_cut")).select(*hits.columns)
 
 
 def daily_dense_rank(clean: DataFrame, key: str = "host") -> DataFrame:

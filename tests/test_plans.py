@@ -21,8 +21,11 @@ def test_top_k_uses_group_limit(spark, sf_dir):
 
 def test_both_reports_scan_lines_once(spark, sf_dir):
     df = catalog.top_hosts_and_urls_report(spark, sf_dir)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("access_lines.parquet") == 1 or text.count("Relation") == 2
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "access_lines" in line]
+    assert len(scans) == 1
+    assert "ReusedExchange" in final
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
