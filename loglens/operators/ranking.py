@@ -121,15 +121,16 @@ def top_urls_per_day(clean: DataFrame, k: int) -> DataFrame:
 def top_overall(clean: DataFrame, key: str, k: int) -> DataFrame:
     """Top K keys by hits over the whole log, all dates together, ties included.
 
-    The global ranking window has no partition, so its input is first cut
-    by a per-task limit (``WindowGroupLimit``) and only locally top rows reach
-    the single ranking task.
+    The cut-off is the K-th largest distinct hit value, a scalar subquery
+    over the distinct hit values (cut per task to K before they meet in one
+    task), so the keys themselves are only filtered, never ranked in one place.
     """
     check_k(k)
     hits = clean.groupBy(key).agg(F.count(F.lit(1)).alias("hits"))
-    rank = F.dense_rank().over(Window.orderBy(F.col("hits").desc()))
-    top = hits.withColumn("_rank", rank).where(F.col("_rank") <= F.lit(k)).drop("_rank")
-    return top.orderBy(F.col("hits").desc(), F.col(key).asc())
+    levels = hits.select("hits").distinct()
+    top_levels = levels.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("hits").desc())))
+    cut = top_levels.where(F.col("_rank") <= F.lit(k)).agg(F.min("hits")).scalar()
+    return hits.where(F.col("hits") >= cut).orderBy(F.col("hits").desc(), F.col(key).asc())
 
 
 def top_error_urls_per_day(clean: DataFrame, k: int) -> DataFrame:
