@@ -1,10 +1,11 @@
 """End-to-end log jobs: from selected log lines to reports and tables.
 
-Every job is one lazy plan over the line table: scan, one parsing
-projection, one cleaning filter, then the job's own aggregation. Nothing is
-cached; the only actions are the ones a job exists to perform (a CSV or
-table write), plus a small check on the file catalog that fails fast when
-the folder holds no log file.
+Every job is one lazy plan over the line table: scan, one parsing pass,
+one cleaning filter, then the job's own aggregation. Nothing is cached
+unless the caller asks (``cached``); the only actions are the ones a job
+exists to perform (a CSV or table write), plus a small check on the file
+catalog that fails fast when the folder holds no log file and bounds what
+is broadcast.
 """
 
 from __future__ import annotations
