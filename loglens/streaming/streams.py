@@ -85,19 +85,23 @@ def read_clean_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Versioned small results -----------------------------------------------------------------------
 
-def _publish_versions(out_root: str):
-    """A foreachBatch writer storing each micro-batch's full result as a version of its own.
+def publish_version(batch: DataFrame, batch_id: int, out_root: str) -> bool:
+    """Store a micro-batch's full result as version ``batch_id`` under ``out_root``.
 
     A replayed batch (after a stop between the write and the checkpoint
-    commit) finds its version already complete and writes nothing.
+    commit) finds its version already complete and writes nothing; returns
+    whether it wrote.
     """
+    if batch_id in committed_run_ids(batch.sparkSession, out_root):
+        return False
+    run = Run(batch_id, uuid.uuid4().hex[:12])
+    batch.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/{run.name}")
+    return True
+
 
+def _publish_versions(out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in committed_run_ids(spark, out_root):
-            return
-        run = Run(batch_id, uuid.uuid4().hex[:12])
-        batch.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/{run.name}")
+        publish_version(batch, batch_id, out_root)
 
     return write
 
@@ -134,6 +138,18 @@ QUALITY_SCHEMA = ", ".join(f"{c} bigint" for c in quality.QUALITY_COLUMNS)
 
 # Daily top-K ------------------------------------------------------------------------------------
 
+def merge_line_batch(table: DailyKeyHits, batch: DataFrame, batch_id: int) -> bool:
+    """Merge the clean-line counts of one micro-batch into ``table`` as merge ``batch_id``.
+
+    A batch that a completed merge already holds is skipped; returns whether it merged.
+    """
+    if batch_id in table.merged_runs():
+        return False
+    delta = ranking.daily_hits(pipeline.clean_lines(batch), table.key)
+    table.merge(delta, table.ledger.start_at(batch_id))
+    return True
+
+
 def stream_top_per_day(lines: DataFrame, table: DailyKeyHits, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep a daily top-K report of ``table.key`` current while lines arrive.
@@ -145,13 +161,6 @@ def stream_top_per_day(lines: DataFrame, table: DailyKeyHits, checkpoint: str,
     """
     if table.report_k is None:
         raise ValueError("the table needs a report K to publish a top-K report")
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.merged_runs():
-            return
-        delta = ranking.daily_hits(pipeline.clean_lines(batch), table.key)
-        table.merge(delta, table.ledger.start_at(batch_id))
-
-    writer = lines.writeStream.foreachBatch(merge_batch)
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: merge_line_batch(table, batch, batch_id))
     return _start(writer, checkpoint, available_now, f"stream_top_{table.key}_per_day")
 

@@ -143,3 +143,24 @@ def test_gzip_stream_appends_each_line_once(spark, tmp_path):
     got = bag((r.path.rsplit("/", 1)[-1], *list(r)[1:]) for r in table.read().collect())
     want = bag((r.path.rsplit("/", 1)[-1], *list(r)[1:]) for r in expected_clean(spark).collect())
     assert got == want
+
+
+def test_replayed_micro_batches_change_nothing(spark):
+    lines, _ = tables(spark)
+    batch = lines.where(F.col("path") == "logs/a.gz")
+    root = workspace.fresh_dir(spark, "replay-test")
+    table = DailyKeyHits(spark, f"{root}/daily", report_k=1)
+    assert streams.merge_line_batch(table, batch, 0)
+    assert not streams.merge_line_batch(table, batch, 0)  # the same batch again, as after a restart
+    got = {(r.date, r.host): r.hits for r in table.read().collect()}
+    assert got == {(dt.date(2026, 3, 1), "a.example.org"): 2, (dt.date(2026, 3, 1), "b.example.org"): 1}
+    assert table.read_report().count() == 1
+    result = spark.createDataFrame([(1, 2)], "rows_in bigint, rows_kept bigint")
+    assert streams.publish_version(result, 0, f"{root}/quality")
+    assert not streams.publish_version(result, 0, f"{root}/quality")
+    assert streams.read_latest_version(spark, f"{root}/quality", "rows_in bigint, rows_kept bigint").count() == 1
+    ingest = CleanLogTable(spark, f"{root}/clean")
+    from loglens.streaming.ledger import Run
+    ingest.append_lines(batch, Run(0, "first"))
+    ingest.append_lines(batch, Run(0, "again"))
+    assert ingest.read().count() == 3
