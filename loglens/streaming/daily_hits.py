@@ -2,17 +2,19 @@
 
 Layout under the table root:
 
-* ``hits/date=D/v=V``: the rows of day D in version V (key, hits);
+* ``hits/date=D/b=N/v=V``: the rows of day D whose key hashes to bucket N,
+  in version V (key, hits);
 * ``report/date=D/v=V``: optionally, the top-K report of day D in version V;
 * ``_ledger``: completed merges, each listing the files it took and the
-  version it made current for every day it touched.
+  version it made current for every part it touched.
 
 A merge counts the new lines per (date, key), reads the current version of
-just the days they touch, adds the counts and writes those days as a new
-version (copy on write); untouched days are not read or written. Late lines
-thus merge into older days. The merge's ledger entry is its last write, so
+just the (day, bucket) parts they fall in, adds the counts and writes those
+parts as a new version (copy on write); other parts are not read or
+written. Late lines thus merge into older days, and a few of them rewrite a
+few buckets of that day. The merge's ledger entry is its last write, so
 until it exists readers keep the previous versions and a stopped merge is
-simply redone. A day's current version is the one named by the latest
+simply redone. A part's current version is the one named by the latest
 completed merge that touched it. NULL dates form a day of their own.
 """
 
@@ -26,18 +28,28 @@ from loglens.plans import pipeline
 from loglens.sources import logfiles
 from loglens.streaming.ledger import Run, RunLedger
 
-ENTRY_SCHEMA = "kind string, path string, date date, version string"
+ENTRY_SCHEMA = "kind string, path string, date date, bucket int, version string"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Buckets a day's keys are split into; fixed for the life of a table.
+DEFAULT_BUCKETS = 8
 
 
 class DailyKeyHits:
-    """Hits per (date, ``key``) kept current by repeated merges."""
+    """Hits per (date, ``key``) kept current by repeated merges.
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "host", report_k: int | None = None):
+    Each day's rows are split into ``buckets`` by a hash of the key, and a
+    merge rewrites only the (day, bucket) parts its new counts fall in, so a
+    handful of late lines for a heavy day rewrites a handful of buckets,
+    not the whole day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "host", report_k: int | None = None,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.report_k = ranking.check_k(report_k) if report_k is not None else None
+        self.buckets = buckets
         self.ledger = RunLedger(spark, self.root)
 
     # Reading ---------------------------------------------------------------------------------
@@ -53,39 +65,43 @@ class DailyKeyHits:
         """Numbers of the completed merges."""
         return set(self.ledger.run_ids())
 
-    def _current_versions(self) -> list[tuple]:
-        # One row per day ever touched: the manifest is as small as the calendar.
-        days = self._entries().where(F.col("kind") == "date")
-        latest = days.groupBy("date").agg(F.max_by("version", "run_id").alias("version"))
-        return [(r["date"], r["version"]) for r in latest.collect()]
-
-    def _day_paths(self, part: str, versions: list[tuple]) -> list[str]:
-        out = []
-        for day, version in versions:
-            label = NULL_PARTITION if day is None else day.isoformat()
-            out.append(f"{self.root}/{part}/date={label}/v={version}")
-        return out
-
-    def _read_part(self, part: str, schema: str, versions: list[tuple]) -> DataFrame:
-        paths = self._day_paths(part, versions)
-        full_schema = f"{schema}, date date, v string"
+    def _current(self, kind: str) -> dict[tuple, str]:
+        # One row per (day, bucket) ever touched: as small as the calendar times the buckets.
+        parts = self._entries().where(F.col("kind") == kind)
+        latest = parts.groupBy("date", "bucket").agg(F.max_by("version", "run_id").alias("version"))
+        return {(r["date"], r["bucket"]): r["version"] for r in latest.collect()}
+
+    @staticmethod
+    def _label(day) -> str:
+        return NULL_PARTITION if day is None else day.isoformat()
+
+    def _read_hits(self, parts: dict[tuple, str]) -> DataFrame:
+        schema = f"`{self.key}` string, hits bigint, date date, b int, v string"
+        paths = [f"{self.root}/hits/date={self._label(d)}/b={b}/v={v}" for (d, b), v in parts.items()]
         if not paths:
-            return self.spark.createDataFrame([], full_schema).drop("v")
-        df = self.spark.read.schema(full_schema).option("basePath", f"{self.root}/{part}").parquet(*paths)
-        return df.drop("v")
+            return self.spark.createDataFrame([], schema).select("date", self.key, "hits")
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/hits").parquet(*paths)
+        return df.select("date", self.key, "hits")
 
     def read(self) -> DataFrame:
         """The stored table: date, key, hits."""
-        df = self._read_part("hits", f"`{self.key}` string, hits bigint", self._current_versions())
-        return df.select("date", self.key, "hits")
+        return self._read_hits(self._current("hits"))
 
     def read_report(self) -> DataFrame:
         """The published top-K report of every day: date, key, hits."""
-        df = self._read_part("report", f"`{self.key}` string, hits bigint", self._current_versions())
+        schema = f"`{self.key}` string, hits bigint, date date, v string"
+        parts = self._current("report")
+        paths = [f"{self.root}/report/date={self._label(d)}/v={v}" for (d, _), v in parts.items()]
+        if not paths:
+            return self.spark.createDataFrame([], schema).select("date", self.key, "hits")
+        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/report").parquet(*paths)
         return df.select("date", self.key, "hits")
 
     # Merging ---------------------------------------------------------------------------------
 
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
     def merge(self, delta: DataFrame, run: Run, taken: DataFrame | None = None) -> int:
         """Add ``delta`` (date, key, hits) to the table as merge ``run``; returns the days touched.
 
@@ -95,46 +111,48 @@ class DailyKeyHits:
         version = run.name.split("=", 1)[1]
         delta = delta.select("date", self.key, F.col("hits").cast("bigint").alias("hits"))
         delta_dir = f"{self.root}/delta/{run.name}"
-        delta.write.mode("errorifexists").parquet(delta_dir)
+        delta.withColumn("b", self._bucket()).write.mode("errorifexists").parquet(delta_dir)
         delta = self.spark.read.parquet(delta_dir)
-        touched = [r["date"] for r in delta.select("date").distinct().collect()]
-        if not touched:
-            self._commit(run, [], taken)
-            return 0
-        current = dict(self._current_versions())
-        old_versions = [(d, current[d]) for d in touched if d in current]
-        old = self._read_part("hits", f"`{self.key}` string, hits bigint", old_versions)
+        touched = [(r["date"], r["b"]) for r in delta.select("date", "b").distinct().collect()]
+        current = self._current("hits")
+        old = self._read_hits({part: current[part] for part in touched if part in current})
         merged = (
-            old.select("date", self.key, "hits")
+            old.withColumn("b", self._bucket())
             .unionByName(delta)
-            .groupBy("date", self.key)
+            .groupBy("date", "b", self.key)
             .agg(F.sum("hits").alias("hits"))
             .withColumn("v", F.lit(version))
         )
-        # Rebalancing by day gives about one file per day and lets adaptive execution split a
-        # heavy day over several tasks, instead of one file per task and day.
-        merged.hint("rebalance", "date").write.mode("append").partitionBy("date", "v").parquet(f"{self.root}/hits")
-        new_versions = [(d, version) for d in touched]
-        if self.report_k is not None:
-            written = self._read_part("hits", f"`{self.key}` string, hits bigint", new_versions)
-            report = ranking.top_ranked(written.select("date", self.key, "hits"), self.report_k)
+        # Rebalancing by part gives about one file per (day, bucket) and lets adaptive execution
+        # split a heavy part over several tasks, instead of one file per task and part.
+        merged.hint("rebalance", "date", "b").write.mode("append").partitionBy("date", "b", "v").parquet(
+            f"{self.root}/hits"
+        )
+        new_hits = {part: version for part in touched}
+        days = sorted({d for d, _ in touched}, key=lambda d: (d is not None, d))
+        new_reports = {}
+        if self.report_k is not None and days:
+            state = {**current, **new_hits}
+            day_parts = {part: v for part, v in state.items() if part[0] in set(days)}
+            report = ranking.top_ranked(self._read_hits(day_parts), self.report_k)
             report.withColumn("v", F.lit(version)).hint("rebalance", "date").write.mode("append").partitionBy(
                 "date", "v"
             ).parquet(f"{self.root}/report")
-        self._commit(run, new_versions, taken)
-        return len(touched)
-
-    def _commit(self, run: Run, versions: list[tuple], taken: DataFrame | None) -> None:
-        days = self.spark.createDataFrame(
-            [("date", None, d, v) for d, v in versions], ENTRY_SCHEMA
-        )
-        entry = days
+            new_reports = {(d, None): version for d in days}
+        self._commit(run, new_hits, new_reports, taken)
+        return len(days)
+
+    def _commit(self, run: Run, hits: dict[tuple, str], reports: dict[tuple, str],
+                taken: DataFrame | None) -> None:
+        rows = [("hits", None, d, b, v) for (d, b), v in hits.items()]
+        rows += [("report", None, d, None, v) for (d, _), v in reports.items()]
+        entry = self.spark.createDataFrame(rows, ENTRY_SCHEMA)
         if taken is not None:
             files = taken.select(
                 F.lit("file").alias("kind"), "path", F.lit(None).cast("date").alias("date"),
-                F.lit(None).cast("string").alias("version"),
+                F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("string").alias("version"),
             )
-            entry = days.unionByName(files)
+            entry = entry.unionByName(files)
         self.ledger.commit(run, entry)
 
 

@@ -59,7 +59,7 @@ class _Stopped(RuntimeError):
 
 
 class _StopsBeforeCommit(DailyKeyHits):
-    def _commit(self, run, versions, taken):
+    def _commit(self, *args):
         raise _Stopped()
 
 
@@ -164,3 +164,21 @@ def test_replayed_micro_batches_change_nothing(spark):
     ingest.append_lines(batch, Run(0, "first"))
     ingest.append_lines(batch, Run(0, "again"))
     assert ingest.read().count() == 3
+
+
+def test_late_line_rewrites_one_bucket(spark):
+    root = workspace.fresh_dir(spark, "bucket-test")
+    table = DailyKeyHits(spark, root, report_k=2, buckets=8)
+    d1 = dt.date(2026, 3, 1)
+    first = spark.createDataFrame([(d1, f"h{i}.example.org", i + 1) for i in range(40)],
+                                  "date date, host string, hits bigint")
+    table.merge(first, table.ledger.start())
+    late = spark.createDataFrame([(d1, "h3.example.org", 100)], "date date, host string, hits bigint")
+    run = table.ledger.start()
+    table.merge(late, run)
+    entry = table._entries().where(F.col("run_id") == run.run_id)
+    assert entry.where("kind = 'hits'").count() == 1  # one bucket of the day rewritten
+    got = {r.host: r.hits for r in table.read().collect()}
+    assert got["h3.example.org"] == 104 and len(got) == 40 and sum(got.values()) == sum(range(1, 41)) + 100
+    report = {(r.host, r.hits) for r in table.read_report().collect()}
+    assert report == {("h3.example.org", 104), ("h39.example.org", 40)}
