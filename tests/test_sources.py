@@ -149,3 +149,18 @@ def test_lines_in_folder_anti_join_tier(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan
     assert sorted(r.path for r in out.collect()) == selected
+
+
+def test_spread_only_when_the_scan_has_few_splits(spark, tmp_path):
+    many = str(tmp_path / "many")
+    spark.range(4000).selectExpr("CAST(id AS STRING) AS path", "id AS line_no", "'x' AS value") \
+        .repartition(16).write.parquet(many)
+    scan = spark.read.parquet(many)
+    assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert logfiles.spread_scan(scan, keys=["path", "line_no"]) is scan  # no shuffle added
+    one = str(tmp_path / "one")
+    spark.range(4000).selectExpr("CAST(id AS STRING) AS path", "id AS line_no", "'x' AS value") \
+        .coalesce(1).write.parquet(one)
+    spread = logfiles.spread_scan(spark.read.parquet(one), keys=["path", "line_no"])
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.count() == 4000
