@@ -3,7 +3,8 @@
 Two shapes of input carry the same lines:
 
 * a folder of ``*.gz`` access logs, read with Spark's text source
-  (``read_gzip_folder``);
+  (``read_gzip_folder``), or streamed as the files land (``read_gzip_stream``
+  with ``number_lines`` per micro-batch);
 * a file catalog (one row per file: path, folder, file_name, ...) with a
   line table (path, line_no, value), as an ingestion layer delivers them
   (``lines_in_folder``).
