@@ -78,12 +78,45 @@ class RunLedger:
         self.root = root.rstrip("/")
         self.folder = f"{self.root}/_ledger"
 
+    def _layout(self) -> tuple[str | None, int, list[str]]:
+        """The latest completed compaction (folder, highest run it covers) and the run folders above it."""
+        folders = committed_folders(self.spark, self.folder)
+        compacted = [p for p in folders if p.rstrip("/").rsplit("/", 1)[-1].startswith("upto=")]
+        base, upto = None, -1
+        for path in compacted:
+            covered = run_id_of(path)
+            if covered > upto:
+                base, upto = path, covered
+        runs = [p for p in folders if p.rstrip("/").rsplit("/", 1)[-1].startswith("run=") and run_id_of(p) > upto]
+        return base, upto, runs
+
     def _entries(self) -> list[str]:
-        return committed_folders(self.spark, self.folder)
+        base, _, runs = self._layout()
+        return ([base] if base else []) + runs
 
     def run_ids(self) -> list[int]:
-        """Numbers of the completed runs, ascending."""
-        return committed_run_ids(self.spark, self.folder)
+        """Numbers of the completed runs, ascending.
+
+        Runs complete in order, so a compaction covering run N stands for
+        every run up to N.
+        """
+        _, upto, runs = self._layout()
+        return list(range(0, upto + 1)) + sorted(run_id_of(p) for p in runs)
+
+    def compact(self, schema: str) -> str | None:
+        """Fold every completed entry into one folder, so later runs read one folder, not one per run.
+
+        The new folder, named for the highest run it covers, is complete only
+        when Spark's commit marks it; until then readers keep the old layout.
+        Nothing is removed. Returns the new folder, or None when nothing needs folding.
+        """
+        base, _, runs = self._layout()
+        if not runs:
+            return None
+        upto = max(run_id_of(p) for p in runs)
+        target = f"{self.folder}/upto={upto:010d}-{uuid.uuid4().hex[:12]}"
+        self.read(schema).write.mode("errorifexists").parquet(target)
+        return target
 
     def start(self) -> Run:
         """A new attempt at the next run number."""

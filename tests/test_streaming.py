@@ -182,3 +182,22 @@ def test_late_line_rewrites_one_bucket(spark):
     assert got["h3.example.org"] == 104 and len(got) == 40 and sum(got.values()) == sum(range(1, 41)) + 100
     report = {(r.host, r.hits) for r in table.read_report().collect()}
     assert report == {("h3.example.org", 104), ("h39.example.org", 40)}
+
+
+def test_compacted_ledger_keeps_every_run(spark):
+    lines, files = tables(spark)
+    table = CleanLogTable(spark, workspace.fresh_dir(spark, "compact-test"))
+    table.ingest(lines, files.where(F.col("path") == "logs/a.gz"), "logs")
+    table.ingest(lines, files.where(F.col("path") != "logs/c.gz"), "logs")
+    assert table.ledger.compact("path string") is not None
+    assert table.ledger.run_ids()[-1] == 2 and len(table.ledger._entries()) == 1
+    assert table.ingest(lines, files, "logs")["run_id"] == 3
+    assert table.ingest(lines, files, "logs")["files"] == 0
+    assert bag(table.read().collect()) == bag(expected_clean(spark).collect())
+    hits_root = workspace.fresh_dir(spark, "compact-hits")
+    hits = DailyKeyHits(spark, hits_root)
+    merge_new_files(hits, lines, files.where(F.col("path") == "logs/a.gz"), "logs")
+    before = {(r.date, r.host): r.hits for r in hits.read().collect()}
+    from loglens.streaming.daily_hits import ENTRY_SCHEMA
+    hits.ledger.compact(ENTRY_SCHEMA)
+    assert {(r.date, r.host): r.hits for r in hits.read().collect()} == before
