@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that keep durable state or cut lineage write below it, never into a
-    machine-local temporary folder. Raises when the session names none.
+    Jobs that keep durable state or cut lineage write below it. A session in local mode that
+    names none gets a new temporary folder, because all its tasks run on this machine. On a
+    cluster a missing setting is an error: a machine-local folder would lose data there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -20,6 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext.setCheckpointDir adds a folder of its own below the one given.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.split("[")[0] == "local":
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
