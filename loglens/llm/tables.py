@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loglens.plans.workspace import fresh_dir
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def document_key() -> Column:
+    """Tells rows apart whatever their doc_id: rows of one key are copies and get one result."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
