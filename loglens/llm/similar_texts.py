@@ -45,7 +45,11 @@ def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(_mixed(found, size))
 
 
-def _shingle_sets(size: int):
+def _set_id(tokens: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
+
+
+def _set_ids(size: int):
     """Rows of two kinds: each document's set, and after them the task's shingle counters in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,15 +59,25 @@ def _shingle_sets(size: int):
             if sets:
                 counters += np.bincount(np.concatenate(sets) & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([s.tobytes() for s in sets], pa.binary()), pa.nulls(len(sets), pa.int32())],
-                ["doc_id", "n_shingles", "set_id", "content", "block"])
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.binary()),
+                pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], ["doc_id", "n_shingles", "set_id", "block", "counts"])
         blocks = [(k, part) for k, part in enumerate(counters.reshape(-1, BLOCK)) if part.any()]
         yield pa.RecordBatch.from_arrays([
             pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.binary()),
-            pa.array([part.tobytes() for _, part in blocks], pa.binary()), pa.array([k for k, _ in blocks], pa.int32())],
-            ["doc_id", "n_shingles", "set_id", "content", "block"])
+            pa.array([k for k, _ in blocks], pa.int32()), pa.array([part.tobytes() for _, part in blocks], pa.binary())],
+            ["doc_id", "n_shingles", "set_id", "block", "counts"])
+
+    return run
+
+
+def _contents(size: int):
+    """The whole sets of a few documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_hashes(t, size) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             ["set_id", "content"])
 
     return run
 
@@ -71,18 +85,18 @@ def _shingle_sets(size: int):
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for k, content in zip(batch.column("block").to_pylist(), batch.column("content").to_pylist(), strict=True):
+        for k, content in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
             total[k] = total.get(k, 0) + np.frombuffer(content, np.uint32).astype(np.uint64)
     yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([v.tobytes() for v in total.values()], pa.binary())],
-                                     ["block", "content"])
+                                     ["block", "counts"])
 
 
 def _frequency_classes(counts: DataFrame) -> np.ndarray:
     """For each counter the number of bits of its total, one byte each: a table of fixed size."""
     classes = np.zeros(COUNTERS, np.uint8)
-    rows = counts.select("block", "content").repartition("block").mapInArrow(_summed, "block int, content binary").collect()
+    rows = counts.select("block", "counts").repartition("block").mapInArrow(_summed, "block int, counts binary").collect()
     for row in rows:
-        totals = np.frombuffer(row.content, np.uint64)
+        totals = np.frombuffer(row.counts, np.uint64)
         classes[row.block * BLOCK:(row.block + 1) * BLOCK] = np.ceil(np.log2(totals + 1.0))
     return classes
 
@@ -92,15 +106,16 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, kind.to_pandas_dtype()), *parts]), kind))
 
 
-def _prefixes(classes, percent: int):
+def _prefixes(classes, size: int, percent: int):
     """The first tokens of every set under each order, as many as a similar set must share one of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = classes.value
         for batch in batches:
-            firsts, bits = [[] for _ in ORDERS], []
-            for content in batch.column("content").to_pylist():
-                tokens = np.frombuffer(content, np.uint64)
+            sets = [shingle_hashes(t, size) for t in batch.column("text").to_pylist()]
+            batch = batch.filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
+            sets, firsts, bits = [s for s in sets if len(s)], [[] for _ in ORDERS], []
+            for tokens in sets:
                 length = len(tokens) + percent * len(tokens) // -100 + 1
                 common = rank[tokens & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(57)
                 for seed, found in zip(ORDERS, firsts, strict=True):
@@ -109,10 +124,10 @@ def _prefixes(classes, percent: int):
                 odd = np.bincount((tokens >> np.uint64(24)) % np.uint64(PARITY), minlength=PARITY) & 1
                 bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
             yield pa.RecordBatch.from_arrays([
-                batch.column("set_id"), batch.column("n_shingles"), _lists(firsts[0], pa.int64()),
-                _lists([x.astype(np.int32) for x in firsts[1]], pa.int32()),
+                pa.array(map(_set_id, sets), pa.binary()), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+                _lists(firsts[0], pa.int64()), _lists([x.astype(np.int32) for x in firsts[1]], pa.int32()),
                 _lists([x.astype(np.int32) for x in firsts[2]], pa.int32()), pa.array(bits, pa.binary())],
-                ["set_id", "n_shingles", "first1", "first2", "first3", "parity"])
+                ["set_id", "text_hash", "n_shingles", "first1", "first2", "first3", "parity"])
 
     return run
 
@@ -198,24 +213,24 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     texts hold make no candidates. A first round links every text to few partners. The second looks
     at all candidates that are still in different components, so no link between components is lost.
     """
-    read = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-                  .mapInArrow(_shingle_sets(shingle), "doc_id long, n_shingles long, set_id binary, content binary, block int"),
-                  "shingle-sets")
-    sets, counts = read.where("block is null"), read.where("block is not null")
-    classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(counts))
-    firsts = stored(sets.where("set_id is not null").select("set_id", "n_shingles", "content")
-                    .mapInArrow(_prefixes(classes, percent), "set_id binary, n_shingles long, first1 array<long>, "
-                                "first2 array<int>, first3 array<int>, parity binary")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    read = stored(docs.mapInArrow(_set_ids(shingle), "doc_id long, n_shingles long, set_id binary, block int, counts binary"), "shingle-sets")
+    sets = read.where("block is null").select("doc_id", "n_shingles", "set_id")
+    classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(read.where("block is not null")))
+    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_hash"))
+    firsts = stored(texts.mapInArrow(_prefixes(classes, shingle, percent), "set_id binary, text_hash long, n_shingles long, "
+                                     "first1 array<long>, first2 array<int>, first3 array<int>, parity binary")
                     .dropDuplicates(["set_id"]), "prefixes")
 
     postings = firsts.select("set_id", F.explode("first1").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("sharing")).where("sharing > 1")
     postings = stored(postings.join(shared, "token"), "postings")
-    near = postings.select("set_id").distinct()
-    nodes = stored(sets.select("set_id", "content").join(near, "set_id", "left_semi").dropDuplicates(["set_id"])
-                   .join(firsts.drop("first1"), "set_id"), "candidates")
+    near = stored(firsts.join(postings.select("set_id").distinct(), "set_id", "left_semi").drop("first1"), "candidates")
+    wanted = stored(near.select("text_hash").distinct(), "candidate-texts")
+    nodes = stored(texts.join(wanted, "text_hash", "left_semi").select("text").mapInArrow(_contents(shingle), "set_id binary, content binary")
+                   .dropDuplicates(["set_id"]).join(near, "set_id"), "candidate-sets")
 
-    grouped = (postings.join(nodes.select("set_id", "n_shingles", "parity"), "set_id")
+    grouped = (postings.join(near.select("set_id", "n_shingles", "parity"), "set_id")
                .withColumn("blocks", F.ceil(F.col("sharing") / GROUP).cast("int"))
                .withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -239,10 +254,9 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     if not rest.isEmpty():
         roots = connected_components(first.unionAll(rest))
 
-    members = sets.select("doc_id", "n_shingles", "set_id")
-    named = (members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
+    named = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
              .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
     smallest = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return (members.join(named.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
+    return (sets.join(named.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
