@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from loglens.llm.components import connected_components
 from loglens.llm.tables import stored
 
-#: Counters of the shingle frequency sketch (a power of two) and how many travel in one row.
+#: Counters of the word frequency sketch (a power of two) and how many travel in one row.
 COUNTERS, BLOCK = 1 << 20, 1 << 14
-#: Seeds of the token orders; each orders shingles by frequency class first, then by a hash of its own.
+#: Seeds of the token orders; each puts shingles with a rare word first, and orders equals by a hash of its own.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Bits of the parity map that bounds how much two sets differ.
 PARITY = 1024
@@ -30,19 +30,21 @@ def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * MIX
 
 
-def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
-    """The sorted, distinct 64-bit hashes of a text's word shingles, A-Z lower-cased.
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """The 64-bit hashes of a text's words in their order, A-Z lower-cased."""
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in (text or b"").lower().split()], np.uint64)
+
+
+def shingles(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct hashes of a text's word shingles, and where each first begins.
 
     A text of fewer words than `size` has one shingle, the whole sequence; without words it has none.
     """
-    words = np.array([xxhash.xxh3_64_intdigest(w) for w in (text or b"").lower().split()], np.uint64)
-    if not len(words):
-        return words
     size = min(size, len(words))
-    found = np.full(len(words) - size + 1, size, np.uint64)
+    found = np.full(len(words) - size + 1 if size else 0, size, np.uint64)
     for k in range(size):
         found = _mixed(found, k) + words[k:len(words) - size + 1 + k]
-    return np.unique(_mixed(found, size))
+    return np.unique(_mixed(found, size), return_index=True)
 
 
 def _set_id(tokens: np.ndarray) -> bytes | None:
@@ -50,14 +52,15 @@ def _set_id(tokens: np.ndarray) -> bytes | None:
 
 
 def _set_ids(size: int):
-    """Rows of two kinds: each document's set, and after them the task's shingle counters in blocks."""
+    """Rows of two kinds: each document's set, and after them the task's word counters in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            sets = [shingle_hashes(t, size) for t in batch.column("text").to_pylist()]
-            if sets:
-                counters += np.bincount(np.concatenate(sets) & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
+            texts = [word_hashes(t) for t in batch.column("text").to_pylist()]
+            if texts:
+                counters += np.bincount(np.concatenate(texts) & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
+            sets = [shingles(w, size)[0] for w in texts]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.binary()),
                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], ["doc_id", "n_shingles", "set_id", "block", "counts"])
@@ -75,7 +78,7 @@ def _contents(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t, size) for t in batch.column("text").to_pylist()]
+            sets = [shingles(word_hashes(t), size)[0] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["set_id", "content"])
 
@@ -92,12 +95,12 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequency_classes(counts: DataFrame) -> np.ndarray:
-    """For each counter the number of bits of its total, one byte each: a table of fixed size."""
+    """How frequent the words of each counter are, on a logarithmic scale, one byte each: a table of fixed size."""
     classes = np.zeros(COUNTERS, np.uint8)
     rows = counts.select("block", "counts").repartition("block").mapInArrow(_summed, "block int, counts binary").collect()
     for row in rows:
         totals = np.frombuffer(row.counts, np.uint64)
-        classes[row.block * BLOCK:(row.block + 1) * BLOCK] = np.ceil(np.log2(totals + 1.0))
+        classes[row.block * BLOCK:(row.block + 1) * BLOCK] = np.round(4 * np.log2(totals + 1.0))
     return classes
 
 
@@ -112,14 +115,17 @@ def _prefixes(classes, size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = classes.value
         for batch in batches:
-            sets = [shingle_hashes(t, size) for t in batch.column("text").to_pylist()]
-            batch = batch.filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
-            sets, firsts, bits = [s for s in sets if len(s)], [[] for _ in ORDERS], []
-            for tokens in sets:
+            texts = [word_hashes(t) for t in batch.column("text").to_pylist()]
+            batch = batch.filter(pa.array([len(w) > 0 for w in texts], pa.bool_()))
+            sets, firsts, bits = [], [[] for _ in ORDERS], []
+            for words in filter(len, texts):
+                tokens, begins = shingles(words, size)
+                sets.append(tokens)
                 length = len(tokens) + percent * len(tokens) // -100 + 1
-                common = rank[tokens & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(57)
+                common = rank[words & np.uint64(COUNTERS - 1)]
+                common = np.min([common[np.minimum(begins + k, len(words) - 1)] for k in range(size)], axis=0).astype(np.uint64) << np.uint64(56)
                 for seed, found in zip(ORDERS, firsts, strict=True):
-                    order = common | (_mixed(tokens, seed) >> np.uint64(7))
+                    order = common | (_mixed(tokens, seed) >> np.uint64(8))
                     found.append(tokens[np.argpartition(order, length - 1)[:length]].view(np.int64))
                 odd = np.bincount((tokens >> np.uint64(24)) % np.uint64(PARITY), minlength=PARITY) & 1
                 bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
@@ -208,9 +214,9 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
 
     Similar sets must share a token among the first few of each under any order of all tokens.
     Candidates share such a token under the first order; those that share none under the second or
-    the third are dropped; the sets of the rest are compared in full. All orders put rare shingles
-    first (by a frequency sketch of fixed size, which affects speed alone), so passages that many
-    texts hold make no candidates. A first round links every text to few partners. The second looks
+    the third are dropped; the sets of the rest are compared in full. All orders put shingles with a
+    rare word first (by a frequency sketch of fixed size, which affects speed alone), so passages that
+    many texts hold make no candidates. A first round links every text to few partners. The second looks
     at all candidates that are still in different components, so no link between components is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
@@ -225,12 +231,7 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     postings = firsts.select("set_id", F.explode("first1").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("sharing")).where("sharing > 1")
     postings = stored(postings.join(shared, "token"), "postings")
-    near = stored(firsts.join(postings.select("set_id").distinct(), "set_id", "left_semi").drop("first1"), "candidates")
-    wanted = stored(near.select("text_hash").distinct(), "candidate-texts")
-    nodes = stored(texts.join(wanted, "text_hash", "left_semi").select("text").mapInArrow(_contents(shingle), "set_id binary, content binary")
-                   .dropDuplicates(["set_id"]).join(near, "set_id"), "candidate-sets")
-
-    grouped = (postings.join(near.select("set_id", "n_shingles", "parity"), "set_id")
+    grouped = (postings.join(firsts.select("set_id", "n_shingles", "parity"), "set_id")
                .withColumn("blocks", F.ceil(F.col("sharing") / GROUP).cast("int"))
                .withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -241,9 +242,15 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
         pairs = (rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", F.xxhash64("token", "set_id"))
                  .mapInArrow(_near_pairs(percent, one_each), "a binary, b binary")
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        pairs = stored(pairs, "pairs")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        members = stored(firsts.select("set_id", "text_hash", "first2", "first3").join(members, "set_id"), "members")
+        wanted = stored(members.select("text_hash").distinct(), "member-texts")
+        members = members.join(texts.join(wanted, "text_hash", "left_semi").select("text")
+                               .mapInArrow(_contents(shingle), "set_id binary, content binary").dropDuplicates(["set_id"]), "set_id")
+        members = stored(members.select("set_id", "first2", "first3", "content"), "member-sets")
         for side in ("a", "b"):
-            pairs = pairs.join(nodes.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}")
-                                            for c in ("first2", "first3", "content"))), side)
+            pairs = pairs.join(members.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in members.columns)), side)
         return stored(pairs.where(F.arrays_overlap("first2_a", "first2_b") & F.arrays_overlap("first3_a", "first3_b"))
                       .select("a", "b", "content_a", "content_b").mapInArrow(_verified(percent), "a binary, b binary"), "links")
 
