@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
@@ -228,10 +228,14 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
                                      "first1 array<long>, first2 array<int>, first3 array<int>, parity binary")
                     .dropDuplicates(["set_id"]), "prefixes")
 
-    postings = firsts.select("set_id", F.explode("first1").alias("token"))
+    postings = firsts.select("set_id", "n_shingles", F.explode("first1").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    postings = stored(postings.join(shared, "token"), "postings")
-    grouped = (postings.join(firsts.select("set_id", "n_shingles", "parity"), "set_id")
+    by_size = Window.partitionBy("token").orderBy("n_shingles")
+    near_size = postings.join(shared, "token").select(
+        "*", F.lag("n_shingles").over(by_size).alias("smaller"), F.lead("n_shingles").over(by_size).alias("larger"))
+    postings = stored(near_size.where(f"100 * smaller >= {percent} * n_shingles or 100 * n_shingles >= {percent} * larger")
+                      .drop("smaller", "larger"), "postings")
+    grouped = (postings.join(firsts.select("set_id", "parity"), "set_id")
                .withColumn("blocks", F.ceil(F.col("sharing") / GROUP).cast("int"))
                .withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
