@@ -16,9 +16,11 @@ space and ``\\S`` anything else.
 #   size:     digits after white space that end the line
 HOST_PATTERN = r"^(\S+\.\S{2,})\s"
 TIME_PATTERN = r"\[(\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d -\d{4})\]"
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)\s*(\S*)\""
+# The two endings of the request are spelled out so that a long line whose closing quote is missing
+# is given up in linear time.
+REQUEST_PATTERN = r"\"(\S+)\s(\S+)(?:\s+(\S*)\"|\")"
 STATUS_PATTERN = r"\s(\d{3})\s"
-CONTENT_SIZE_PATTERN = r"\s(\d+)$"
+CONTENT_SIZE_PATTERN = r"\s(\d+)\z"
 
 # English month abbreviations as written in log times, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",

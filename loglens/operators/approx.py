@@ -2,16 +2,13 @@
 
 Sketches are built per task and merged, so a day's figures never need its
 distinct keys in one place: the shuffle carries one small sketch per
-(task, day, bucket) instead of one row per (day, key). Keys are split into
-buckets by a hash of the key, so a heavy day is merged by many tasks, one
-per bucket, and every key's rows still meet in exactly one sketch: the
-buckets' distinct counts add up, and a bucket's count error is bounded by
-its own share of the day.
+(task, day) instead of one row per (day, key). Sketches of a day are merged
+in two steps, by a few tasks and then by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Theta sketch size: 2^14 retained hashes. Counts below that are exact, above
@@ -28,45 +25,44 @@ HEAVY_HITTER_CANDIDATES = 1000
 # cut, midway between the share that must be reported (1%) and the share
 # that must not (0.5%), so the sketch error can push it neither way.
 HEAVY_HITTER_SHARE = 0.0075
-# Buckets a day's keys are split into before their sketches are merged.
-SALT_BUCKETS = 64
+# Tasks that share in merging one day's sketches.
+MERGERS = 64
 
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+def _by_task(clean: DataFrame, mergers: int) -> DataFrame:
+    """Group rows by day and task, so that a task builds one sketch per day and ``mergers`` tasks merge them."""
+    return clean.withColumn("_merger", F.pmod(F.spark_partition_id(), F.lit(mergers))).groupBy("date", "_merger")
 
 
 def approx_distinct_per_day(clean: DataFrame, key: str = "host",
-                            lg_nom_entries: int = DISTINCT_LG_NOM_ENTRIES,
-                            buckets: int = SALT_BUCKETS) -> DataFrame:
+                            lg_nom_entries: int = DISTINCT_LG_NOM_ENTRIES, mergers: int = MERGERS) -> DataFrame:
     """Estimated distinct values of ``key`` per day, from mergeable theta sketches.
 
-    Exact while a bucket holds fewer distinct keys than the sketch retains.
+    Exact while a day holds fewer distinct keys than the sketch retains.
     """
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(key), lg_nom_entries))
-    per_bucket = clean.groupBy("date", _bucket(key, buckets).alias("_bucket")).agg(estimate.alias("_n"))
-    return per_bucket.groupBy("date").agg(F.sum("_n").cast("bigint").alias(f"{key}s_estimate"))
+    sketches = _by_task(clean, mergers).agg(F.theta_sketch_agg(F.col(key), lg_nom_entries).alias("_sketch"))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("_sketch", lg_nom_entries))
+    return sketches.groupBy("date").agg(estimate.cast("bigint").alias(f"{key}s_estimate"))
 
 
 def approx_heavy_hitters_per_day(clean: DataFrame, key: str,
                                  share: float = HEAVY_HITTER_SHARE,
                                  tracked: int = HEAVY_HITTER_TRACKED,
-                                 candidates: int = HEAVY_HITTER_CANDIDATES,
-                                 buckets: int = SALT_BUCKETS) -> DataFrame:
+                                 candidates: int = HEAVY_HITTER_CANDIDATES, mergers: int = MERGERS) -> DataFrame:
     """Keys holding a large share of each day's rows, with estimated hits.
 
-    One aggregation per (day, bucket) builds a frequent-items sketch and
-    counts the bucket's rows; the day's row count is the sum over its
-    buckets. A bucket's top candidates whose estimate reaches ``share`` of
-    the whole day are reported as (date, key, est_hits).
+    Frequent-items sketches are built per task and day and then merged. A
+    day's top candidates whose estimate reaches ``share`` of its rows are
+    reported as (date, key, est_hits). A share that more than ``candidates``
+    keys can reach is an error, because some of them would be lost.
     """
-    sketch = F.expr(f"approx_top_k(`{key}`, {int(candidates)}, {int(tracked)})")
-    per_bucket = clean.groupBy("date", _bucket(key, buckets).alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("_bucket_rows"), sketch.alias("_top")
-    )
-    day = Window.partitionBy("date")
-    per_bucket = per_bucket.withColumn("_rows", F.sum("_bucket_rows").over(day))
-    items = per_bucket.select("date", "_rows", F.explode("_top").alias("_item"))
+    if share * candidates < 1:
+        raise ValueError(f"a share of {share} needs more than {candidates} candidates")
+    sketches = _by_task(clean, mergers).agg(
+        F.count(F.lit(1)).alias("_rows"), F.expr(f"approx_top_k_accumulate(`{key}`, {int(tracked)})").alias("_sketch"))
+    days = sketches.groupBy("date").agg(
+        F.sum("_rows").alias("_rows"), F.expr(f"approx_top_k_combine(_sketch, {int(tracked)})").alias("_sketch"))
+    items = days.select("date", "_rows", F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(candidates)})")).alias("_item"))
     return items.where(F.col("_item.count") >= F.lit(share) * F.col("_rows")).select(
         "date",
         F.col("_item.item").alias(key),

@@ -8,7 +8,9 @@ The seven fields are emitted by a one-row generator (``inline`` of a
 one-element array of structs). A filter on parsed fields, such as the
 cleaning predicate, cannot be pushed below a generator, so each regex runs
 once per line; over a plain projection the optimizer would copy every
-regex into the pushed-down filter and evaluate it twice.
+regex into the pushed-down filter and evaluate it twice. The size, which
+cleaning never tests, stays outside the generator, so that jobs without
+sizes skip its regex.
 """
 
 from __future__ import annotations
@@ -32,12 +34,12 @@ def parse_access_log(lines: DataFrame, line_col: str = "value") -> DataFrame:
     when absent).
     """
     keep = [c for c in lines.columns if c != line_col]
-    return _with_request(lines, line_col).select(*keep, _field_row(line_col))
+    return _with_request(lines, line_col).select(*keep, _field_row(line_col), _size(line_col))
 
 
 def parse_keeping_line(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Like ``parse_access_log`` but keeps the raw line as well."""
-    return _with_request(lines, line_col).select(*lines.columns, _field_row(line_col))
+    return _with_request(lines, line_col).select(*lines.columns, _field_row(line_col), _size(line_col))
 
 
 _REQUEST = "_request"
@@ -49,7 +51,11 @@ def _with_request(lines: DataFrame, line_col: str) -> DataFrame:
 
 def _field_row(line_col: str):
     parsed = fields.parsed_fields(line_col, request_text=_REQUEST)
-    return F.inline(F.array(F.struct(*[col.alias(name) for name, col in parsed.items()])))
+    return F.inline(F.array(F.struct(*[col.alias(name) for name, col in parsed.items() if name != "content_size"])))
+
+
+def _size(line_col: str):
+    return fields.content_size(line_col).alias("content_size")
 
 
 def extract_host(lines: DataFrame, line_col: str = "value") -> DataFrame:

@@ -198,7 +198,12 @@ def input_file_selection(spark: SparkSession, tables_dir: str, folder: str = LOG
 
 def scan_gzip_logs(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
     """Lines of the ``*.gz`` files directly inside ``folder``: path, line_no, value."""
-    return logfiles.lines_in_folder(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+    return logfiles.lines_in_folder(read_table(spark, tables_dir, "access_lines"), _files(spark, tables_dir), folder)
+
+
+def log_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The line table, spread for parsing, and the file catalog."""
+    return _lines(spark, tables_dir), _files(spark, tables_dir)
 
 
 def top_hosts_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, folder: str = LOG_FOLDER,

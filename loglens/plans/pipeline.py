@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loglens.functions import fields
 from loglens.operators import approx, cleaning, parsing, quality, ranking, traffic
 from loglens.sources import logfiles
+from loglens.plans.workspace import stored
 from loglens.sources.report_csv import write_report_csv
 
 log = logging.getLogger(__name__)
@@ -64,12 +65,13 @@ def quality_observation(parsed: DataFrame, name: str = "log_quality",
 
 def top_report(lines: DataFrame, files: DataFrame, folder: str, report: str, k: int,
                csv_root: str | None = None, replace: bool = False,
-               observation: Observation | None = None) -> DataFrame:
+               observation: Observation | None = None, run: bool = False) -> DataFrame:
     """Top K hosts ('hosts') or URLs ('urls') of each day from the logs in ``folder``.
 
-    Fails when the folder holds no log file or when K < 1. With ``csv_root``
-    the report is written as one CSV file into ``{csv_root}/top{K}{report}perday.csv``
-    and the quality figures of the same pass are logged. A caller's
+    Fails when the folder holds no log file or when K < 1. With ``run`` the
+    report is computed at once and stored, and the quality figures of the
+    same pass are logged. With ``csv_root`` that happens too, and the report is written
+    as one CSV file into ``{csv_root}/top{K}{report}perday.csv``. A caller's
     ``observation`` receives those figures when the report is computed.
     """
     ranking.check_k(k)
@@ -78,11 +80,19 @@ def top_report(lines: DataFrame, files: DataFrame, folder: str, report: str, k:
     selected = logfiles.lines_in_folder(lines, files, folder)
     parsed, obs = quality_observation(parse_lines(selected), observation=observation)
     result = ranking.top_k_per_day(cleaning.clean_access_log(parsed), REPORT_KEYS[report], k)
+    if csv_root is None and not run:
+        return result
+    return _finished(result, obs, folder, report, k, csv_root, replace)
+
+
+def _finished(result: DataFrame, obs: Observation, folder: str, report: str, k: int,
+              csv_root: str | None, replace: bool) -> DataFrame:
+    """Compute a report once, log the quality figures of that pass, and write it as CSV when asked."""
+    result = stored(result, f"top-{report}")
+    log.info("log quality of %s: %s", folder, obs.get)
     if csv_root is not None:
-        key = REPORT_KEYS[report]
         write_report_csv(result, f"{csv_root.rstrip('/')}/top{k}{report}perday.csv",
-                         [F.col("date").asc_nulls_first(), F.col("hits").desc(), F.col(key)], replace)
-        log.info("log quality of %s: %s", folder, obs.get)
+                         [F.col("date").asc_nulls_first(), F.col("hits").desc(), F.col(REPORT_KEYS[report])], replace)
     return result
 
 
@@ -101,11 +111,7 @@ def folder_report(spark, folder: str, report: str, k: int,
     lines = logfiles.read_gzip_folder(spark, folder, line_numbers=False)
     parsed, obs = quality_observation(parse_lines(lines))
     result = ranking.top_k_per_day(cleaning.clean_access_log(parsed), key, k)
-    if csv_root is not None:
-        write_report_csv(result, f"{csv_root.rstrip('/')}/top{k}{report}perday.csv",
-                         [F.col("date").asc_nulls_first(), F.col("hits").desc(), F.col(key)], replace)
-        log.info("log quality of %s: %s", folder, obs.get)
-    return result
+    return result if csv_root is None else _finished(result, obs, folder, report, k, csv_root, replace)
 
 
 @contextmanager
@@ -133,6 +139,7 @@ def top_hosts_and_urls_report(lines: DataFrame, files: DataFrame, folder: str, k
     selected = logfiles.lines_in_folder(lines, files, folder)
     both = ranking.top_hosts_and_urls(clean_lines(selected), k)
     if csv_root is not None:
+        both = stored(both, "top-hosts-and-urls")
         for report, key in REPORT_KEYS.items():
             rows = both.where(F.col("report") == report).select("date", F.col("key").alias(key), "hits")
             write_report_csv(rows, f"{csv_root.rstrip('/')}/top{k}{report}perday.csv",
@@ -158,6 +165,7 @@ def build_clean_log_table(lines: DataFrame, files: DataFrame, folder: str,
     if target is not None:
         clean.write.mode("overwrite" if replace else "errorifexists").parquet(target)
         log.info("log quality of %s: %s", folder, obs.get)
+        return clean.sparkSession.read.schema(clean.schema).parquet(target)
     return clean
 
 
@@ -177,6 +185,7 @@ def rejected_lines(lines: DataFrame, files: DataFrame, folder: str,
     rejected = quality.rejected_lines(parse_lines(selected, keep_line=True))
     if target is not None:
         rejected.write.mode("overwrite" if replace else "errorifexists").parquet(target)
+        return rejected.sparkSession.read.schema(rejected.schema).parquet(target)
     return rejected
 
 

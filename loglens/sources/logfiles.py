@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 LINE_COLUMNS = ["path", "line_no", "value"]
 LOG_SUFFIX = ".gz"
+# File streams forget files older than this against the newest one seen, and then skip late arrivals
+# with old dates. A century keeps every file; the stream remembers one path per file for it.
+MAX_FILE_AGE = "36500d"
 
 # Largest file list that is shipped to every task to filter lines by file.
 # A path is well under 1 KB, so this bounds the broadcast below 256 MB;
@@ -110,17 +113,16 @@ def spread_scan(scan: DataFrame, min_partitions: int | None = None,
 
     A gzip file, or a Parquet file written as one row group, is read by a
     single task, so a handful of large inputs would leave most cores idle
-    while their lines are parsed. When the scan yields fewer splits than
+    while their lines are parsed. When the scan yields fewer splits than half of
     ``min_partitions`` (default: the session's default parallelism) its rows
     are hash-partitioned by ``keys``, or dealt round-robin without keys, which
-    lets the optimizer still prune every column the job does not use. A
-    large input already has far more splits than cores and is returned
-    untouched, with no shuffle.
+    lets the optimizer still prune every column the job does not use. A scan
+    that keeps at least half of them busy is returned untouched, with no shuffle.
     Call it on a scan, not on a plan with exchanges.
     """
     spark = scan.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= target:
+    if 2 * scan.rdd.getNumPartitions() >= target:
         return scan
     return scan.repartition(target, *keys) if keys else scan.repartition(target)
 
@@ -172,7 +174,7 @@ def number_lines(text: DataFrame, broadcast_limit: int = BROADCAST_FILE_LIMIT) -
     )
 
 
-def read_gzip_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def read_gzip_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1000) -> DataFrame:
     """Stream the ``*.gz`` files landing directly inside ``folder`` as (path, value), oldest first.
 
     Number the lines of each micro-batch with ``number_lines``.
@@ -180,6 +182,7 @@ def read_gzip_stream(spark: SparkSession, folder: str, files_per_trigger: int =
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(gzip_glob(folder))
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )

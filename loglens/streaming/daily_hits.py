@@ -40,7 +40,8 @@ class DailyKeyHits:
     Each day's rows are split into ``buckets`` by a hash of the key, and a
     merge rewrites only the (day, bucket) parts its new counts fall in, so a
     handful of late lines for a heavy day rewrites a handful of buckets,
-    not the whole day.
+    not the whole day. The number of buckets is stored with the table;
+    opening it with another is an error.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "host", report_k: int | None = None,
@@ -67,9 +68,12 @@ class DailyKeyHits:
 
     def _current(self, kind: str) -> dict[tuple, str]:
         # One row per (day, bucket) ever touched: as small as the calendar times the buckets.
-        parts = self._entries().where(F.col("kind") == kind)
-        latest = parts.groupBy("date", "bucket").agg(F.max_by("version", "run_id").alias("version"))
-        return {(r["date"], r["bucket"]): r["version"] for r in latest.collect()}
+        parts = self._entries().where(F.col("kind").isin(kind, "buckets"))
+        latest = parts.groupBy("kind", "date", "bucket").agg(F.max_by("version", "run_id").alias("version")).collect()
+        stored = {r["bucket"] for r in latest if r["kind"] == "buckets"}
+        if stored - {self.buckets}:
+            raise ValueError(f"the table at {self.root} has {stored.pop()} buckets a day, not {self.buckets}")
+        return {(r["date"], r["bucket"]): r["version"] for r in latest if r["kind"] == kind}
 
     @staticmethod
     def _label(day) -> str:
@@ -144,7 +148,8 @@ class DailyKeyHits:
 
     def _commit(self, run: Run, hits: dict[tuple, str], reports: dict[tuple, str],
                 taken: DataFrame | None) -> None:
-        rows = [("hits", None, d, b, v) for (d, b), v in hits.items()]
+        rows = [("buckets", None, None, self.buckets, None)]
+        rows += [("hits", None, d, b, v) for (d, b), v in hits.items()]
         rows += [("report", None, d, None, v) for (d, _), v in reports.items()]
         entry = self.spark.createDataFrame(rows, ENTRY_SCHEMA)
         if taken is not None:

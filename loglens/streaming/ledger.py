@@ -28,14 +28,17 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_folders(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folders of ``folder`` holding a completed Spark write, sorted by name."""
+def committed_folders(spark: SparkSession, folder: str, wanted=lambda name: True) -> list[str]:
+    """Sub-folders of ``folder`` holding a completed Spark write, sorted by name.
+
+    Only those whose name is ``wanted`` are looked into.
+    """
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
-        if status.isDirectory():
+        if status.isDirectory() and wanted(status.getPath().getName()):
             sub = status.getPath()
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sub, SUCCESS_MARKER)
             if fs.exists(marker):
@@ -80,14 +83,13 @@ class RunLedger:
 
     def _layout(self) -> tuple[str | None, int, list[str]]:
         """The latest completed compaction (folder, highest run it covers) and the run folders above it."""
-        folders = committed_folders(self.spark, self.folder)
-        compacted = [p for p in folders if p.rstrip("/").rsplit("/", 1)[-1].startswith("upto=")]
+        compacted = committed_folders(self.spark, self.folder, lambda name: name.startswith("upto="))
         base, upto = None, -1
         for path in compacted:
             covered = run_id_of(path)
             if covered > upto:
                 base, upto = path, covered
-        runs = [p for p in folders if p.rstrip("/").rsplit("/", 1)[-1].startswith("run=") and run_id_of(p) > upto]
+        runs = committed_folders(self.spark, self.folder, lambda name: name.startswith("run=") and run_id_of(name) > upto)
         return base, upto, runs
 
     def _entries(self) -> list[str]:

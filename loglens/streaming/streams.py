@@ -36,11 +36,12 @@ LINE_SCHEMA = "path string, line_no bigint, value string"
 HOURLY_SCHEMA = "hour_start timestamp_ntz, hits bigint"
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
     """Stream the line files of ``landing`` (a folder or glob), oldest first."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", logfiles.MAX_FILE_AGE)
         .parquet(landing)
     )
 

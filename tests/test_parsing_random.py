@@ -8,16 +8,14 @@ alphabet, so ``$`` means the end of the line in both.
 import random
 import re
 
-from loglens.functions.patterns import (
-    CONTENT_SIZE_PATTERN,
-    HOST_PATTERN,
-    REQUEST_PATTERN,
-    STATUS_PATTERN,
-    TIME_PATTERN,
-)
+from loglens.functions.patterns import HOST_PATTERN, STATUS_PATTERN, TIME_PATTERN
 from loglens.operators import parsing
 from tests.helpers import lines_df
 
+# The request and size patterns in their plainest form; the library's are written for speed and for Java.
+REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
+CONTENT_SIZE_PATTERN = r"\s(\d+)$"
+
 # Pieces of made-up log lines, valid and damaged, glued together at random.
 PIECES = [
     "a.example.org", "10.0.0.1", "x.y", "...", "intranet", "H.EXAMPLE.NET.", "-", " ", "  ", "\t",
