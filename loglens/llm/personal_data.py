@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.tables import document_key, stored
+from loglens.llm.tables import document_key
+from loglens.plans.workspace import stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: What each kind looks like. Possessive quantifiers and the check of the character before keep the

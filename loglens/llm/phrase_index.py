@@ -7,7 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.tables import document_key, stored
+from loglens.llm.tables import document_key
+from loglens.plans.workspace import stored
 
 #: What stands between words. A word holds ASCII letters and digits, and any character beyond ASCII.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

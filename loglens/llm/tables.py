@@ -1,23 +1,10 @@
-"""Intermediate tables of the text operators."""
+"""What the text operators share about the table of documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglens.plans.workspace import fresh_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    This cuts the lineage on storage that outlives executors. It also tells Spark the table's
-    true size, so a join ships it to every task only when it is small, and shuffles otherwise.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def document_key() -> Column:
     """Tells rows apart whatever their doc_id: rows of one key are copies and get one result."""
