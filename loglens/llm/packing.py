@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from loglens.llm.tokens import TextEncoder
+from loglens.llm.tokens import worker_encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -37,7 +37,7 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, longest: int = 4096,
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, used, task = TextEncoder(vocabulary.value), Counter(), TaskContext.get().partitionId()
+        encoder, used, task = worker_encoder(vocabulary.value), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

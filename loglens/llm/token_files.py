@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.plans.workspace import stored
-from loglens.llm.tokens import TextEncoder
+from loglens.llm.tokens import worker_encoder
 from loglens.llm.wavelet import WaveletMatrix
 
 
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, nr = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, task, nr = worker_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
         def flush() -> pa.RecordBatch:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import sys
+from itertools import chain
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Distinct words whose ids a worker remembers; beyond that it starts afresh.
+REMEMBERED = 1_200_000
 
 
 class TextEncoder:
@@ -42,10 +45,18 @@ class TextEncoder:
         if len(known) > before:
             new = [x.ids for x in self.tokenizer.encode_batch_fast(list(known)[before:], add_special_tokens=False)]
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in new])])
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in new)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         out = []
         for words in numbers:
             begins, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
             places = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
             out.append(np.append(self.ids[places], np.uint32(end_id)))
         return out
+
+
+def worker_encoder(tokenizer_json: str) -> TextEncoder:
+    """This worker process's encoder. Spark reuses workers, so one task's words serve the next."""
+    kept = sys.modules.setdefault("text_encoders_of_this_worker", ModuleType("text_encoders_of_this_worker"))
+    if getattr(kept, "source", None) != tokenizer_json:
+        kept.source, kept.encoder = tokenizer_json, TextEncoder(tokenizer_json)
+    return kept.encoder
