@@ -39,8 +39,8 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, longest: int = 4096,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, used, task = worker_encoder(vocabulary.value), Counter(), TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist(), end_id), strict=True):
                     start = 0

@@ -55,8 +55,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
             return pa.RecordBatch.from_pylist([dict(zip(("task", "nr", "path", "n_tokens", "n_docs"), row, strict=True))])
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
                 for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist(), end_id), strict=True):
                     doc_ids.append(doc_id)
                     ids.append(found)

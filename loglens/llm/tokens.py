@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from itertools import chain
+from itertools import islice
 from types import ModuleType
 
 import numpy as np
@@ -26,12 +26,30 @@ class TextEncoder:
         apart = [x.ids for x in self.tokenizer.encode_batch(["one", "two's", "(3)"], add_special_tokens=False)]
         together = self.tokenizer.encode("one two's\n\n (3) ", add_special_tokens=False).ids
         self.by_word = sum(apart, []) == together
+        self.caseless = self.tokenizer.encode("ONE Two").ids == self.tokenizer.encode("one two").ids
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _words(self, text: str) -> list[str]:
+        if self.caseless:
+            small = text.encode().lower().decode()  # A-Z alone; the tokenizer sees to other letters
+            text = text if any(x in small for x in self.special) else small
+        return re.split("[ \n\t\r]+", text)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as texts of many words, and tell by its place which word an id belongs to."""
+        for at in range(0, len(words), 1000):
+            part = words[at:at + 1000]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+            last = np.cumsum([len(w) + 1 for w in part])
+            self.new_ids.append(np.array(found.ids, np.uint32))
+            self.new_ends.append(np.searchsorted(begins, last) + (self.new_ends[-1][-1] if self.new_ends else self.ends[-1]))
+
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by `end_id`. A null text has only that."""
         if not self.by_word:
@@ -41,11 +59,11 @@ class TextEncoder:
             self.forget()
         known, before, numbers = self.known, len(self.known), []
         for text in texts:
-            numbers.append(np.array([known.setdefault(w, len(known)) for w in re.split("[ \n\t\r]+", text or "")], np.int64))
+            numbers.append(np.array([known.setdefault(w, len(known)) for w in self._words(text or "")], np.int64))
         if len(known) > before:
-            new = [x.ids for x in self.tokenizer.encode_batch_fast(list(known)[before:], add_special_tokens=False)]
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in new])])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
+            self.new_ids, self.new_ends = [], []
+            self._learn([*islice(reversed(known), len(known) - before)][::-1])
+            self.ids, self.ends = np.concatenate([self.ids, *self.new_ids]), np.concatenate([self.ends, *self.new_ends])
         out = []
         for words in numbers:
             begins, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
