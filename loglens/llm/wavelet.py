@@ -26,13 +26,14 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, doc_ids: np.ndarray, ends: np.ndarray) -> WaveletMatrix:
-        planes = []
-        for bit in reversed(range(int(ids.max(initial=0)).bit_length())):
-            ones = (ids >> np.uint32(bit) & np.uint32(1)).astype(bool)
+        planes, depth = [], int(ids.max(initial=0)).bit_length()
+        ids = ids.astype(np.uint16 if depth <= 16 else np.uint32)
+        for bit in reversed(range(depth)):
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             bits = np.packbits(np.append(ones, np.zeros(-len(ids) % STRIDE, bool)), bitorder="little")
             counts = np.bitwise_count(bits.view(np.uint64)).reshape(-1, STRIDE // 64).sum(axis=1, dtype=np.uint64)
             planes.append((int(len(ids) - ones.sum()), np.concatenate([np.zeros(1, np.uint64), np.cumsum(counts, dtype=np.uint64)]), bits))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes, doc_ids, ends)
 
     def to_bytes(self) -> bytes:
