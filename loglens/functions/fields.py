@@ -130,6 +130,21 @@ def log_date(time_text: str | Column = "time") -> Column:
     return log_timestamp(time_text).cast("date")
 
 
+def utc_timestamp(time_text: str | Column = "time") -> Column:
+    """The instant of a log time text in UTC: its wall-clock time plus the hours and minutes of its offset -hhmm."""
+    t = _col(time_text)
+    hours, minutes = (F.substring(t, at, 2).try_cast("int") for at in (23, 25))
+    return log_timestamp(t) + F.make_dt_interval(hours=hours, mins=minutes)
+
+
+def file_date(file_name: str | Column = "file_name") -> Column:
+    """The date yyyymmdd between hyphens in a log file's name; NULL without one or when it is no real date."""
+    digits = F.regexp_extract(_col(file_name), "-([0-9]{8})-", 1)
+    year, month, day = (F.substring(digits, at, n).try_cast("int") for at, n in ((1, 4), (5, 2), (7, 2)))
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=zero, mins=zero, secs=zero).cast("date")
+
+
 def field_missing(name: str) -> Column:
     """True when a parsed field counts as missing: '' or NULL for text, NULL for numbers."""
     c = F.col(name)

@@ -302,3 +302,28 @@ def approx_top_hosts_per_day(spark: SparkSession, tables_dir: str, folder: str =
 def approx_top_urls_per_day(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
     """Heavy-hitter URLs per day with estimated hits."""
     return pipeline.approx_top_per_day(_lines(spark, tables_dir), _files(spark, tables_dir), folder, "urls")
+
+
+def visits_per_day(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Visits per day and host for the log folder; a visit ends after 30 minutes without a request."""
+    return pipeline.visits_per_day(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def broken_urls(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """URLs of the log folder that once answered but have only failed since."""
+    return pipeline.broken_urls(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def probing_hosts(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Hosts of the log folder that ask for URLs never served to anyone."""
+    return pipeline.probing_hosts(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """How many hosts first seen on a day come back on each later day, for the log folder."""
+    return pipeline.visitor_retention(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def late_lines_per_file(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Lines written before the day in the name of their file, per file of the log folder."""
+    return pipeline.late_lines_per_file(_lines(spark, tables_dir), _files(spark, tables_dir), folder)

@@ -249,3 +249,47 @@ HITS_PER_SERVER_PER_DAY_SQL = _LINES_PREFIX + """
 SELECT c.date, f.server, count(*) AS hits, CAST(sum(c.content_size) AS BIGINT) AS bytes
 FROM clean c LEFT JOIN log_files f ON c.path = f.path GROUP BY ALL
 """
+
+_REQUESTS = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + "," + _clean_from("selected_lines", "timed", "time,") + """
+, requests AS (
+    SELECT *, log_ts + to_minutes(60 * CAST(substr(time, 23, 2) AS INTEGER) + CAST(substr(time, 25, 2) AS INTEGER)) AS utc_ts
+    FROM timed WHERE log_ts IS NOT NULL)
+"""
+
+VISITS_PER_DAY_SQL = _REQUESTS + """
+, instants AS (SELECT host, utc_ts, min(date) AS date FROM requests GROUP BY host, utc_ts)
+, gaps AS (SELECT *, utc_ts - lag(utc_ts) OVER (PARTITION BY host ORDER BY utc_ts) AS gap FROM instants)
+SELECT date, host, count(*) AS visits FROM gaps WHERE gap IS NULL OR gap >= INTERVAL 30 MINUTE GROUP BY ALL
+"""
+
+BROKEN_URLS_SQL = _REQUESTS + """
+, worked AS (SELECT endpoint, max(utc_ts) AS last_success FROM requests WHERE status BETWEEN 200 AND 399 GROUP BY ALL)
+SELECT endpoint, last_success, count(*) AS failures
+FROM requests JOIN worked USING (endpoint) WHERE status BETWEEN 400 AND 599 AND utc_ts > last_success GROUP BY ALL
+"""
+
+PROBING_HOSTS_SQL = _LINES_PREFIX + """
+, served AS (SELECT DISTINCT endpoint FROM clean WHERE status BETWEEN 200 AND 399)
+, marked AS (SELECT host, endpoint, endpoint NOT IN (FROM served) AS probe FROM clean)
+SELECT host, count(DISTINCT endpoint) FILTER (WHERE probe) AS probed_urls, count(*) FILTER (WHERE probe) AS probes,
+       count(*) AS hits
+FROM marked GROUP BY host HAVING count(*) FILTER (WHERE probe) > 0
+"""
+
+VISITOR_RETENTION_SQL = _LINES_PREFIX + """
+, firsts AS (SELECT host, min(date) AS first_date FROM clean WHERE date IS NOT NULL GROUP BY host)
+, cohorts AS (SELECT first_date, count(*) AS size FROM firsts GROUP BY first_date)
+SELECT first_date, date, count(DISTINCT host) AS hosts, count(DISTINCT host) / any_value(size) AS share
+FROM clean JOIN firsts USING (host) JOIN cohorts USING (first_date) WHERE date IS NOT NULL GROUP BY first_date, date
+"""
+
+LATE_LINES_PER_FILE_SQL = "WITH " + _PARSED_LINES + f"""
+, dated AS (SELECT path, CAST({_log_ts('time')} AS DATE) AS date FROM parsed_lines)
+, named AS (
+    SELECT path, CAST(try_strptime(regexp_extract(file_name, '-([0-9]{{8}})-', 1), '%Y%m%d') AS DATE) AS file_date
+    FROM log_files WHERE folder = 'logs' AND suffix(file_name, '.gz'))
+SELECT path, file_date, count(date) AS dated_lines,
+       CASE WHEN file_date IS NOT NULL THEN count(*) FILTER (WHERE date < file_date) END AS late_lines,
+       CASE WHEN file_date IS NOT NULL THEN COALESCE(max(file_date - date) FILTER (WHERE date < file_date), 0) END AS max_days_late
+FROM named LEFT JOIN dated USING (path) GROUP BY path, file_date
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.functions import fields
-from loglens.operators import approx, cleaning, parsing, quality, ranking, traffic
+from loglens.operators import approx, cleaning, parsing, quality, ranking, traffic, visitors
 from loglens.sources import logfiles
 from loglens.plans.workspace import stored
 from loglens.sources.report_csv import write_report_csv
@@ -221,6 +221,40 @@ def hourly_hits(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     return traffic.hourly_hits(clean)
 
 
+def _timed_requests(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Clean requests of ``folder`` that have a readable time, with their instant in UTC as ``utc_ts``."""
+    parsed = parse_lines(logfiles.lines_in_folder(lines, files, folder)).withColumn("utc_ts", fields.utc_timestamp("time"))
+    return cleaning.clean_access_log(parsed).where(F.col("utc_ts").isNotNull())
+
+
+def visits_per_day(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Visits per day and host for the logs in ``folder``."""
+    return visitors.visits_per_day(_timed_requests(lines, files, folder))
+
+
+def broken_urls(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """URLs of the logs in ``folder`` that have only failed since their last success."""
+    return visitors.broken_urls(_timed_requests(lines, files, folder))
+
+
+def probing_hosts(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Hosts of the logs in ``folder`` that ask for URLs never served to anyone."""
+    return visitors.probing_hosts(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def visitor_retention(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Hosts first seen on a day that come back on later days, for the logs in ``folder``."""
+    return visitors.visitor_retention(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def late_lines_per_file(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Lines written before the day in the name of their file, for every log file in ``folder``."""
+    selected = logfiles.lines_in_folder(lines, files, folder)
+    dated = selected.select("path", fields.log_date(fields.time("value")).alias("date"))
+    named = logfiles.selected_files(files, folder).select("path", fields.file_date("file_name").alias("file_date"))
+    return visitors.late_lines_per_file(dated, named)
+
+
 def approx_distinct_hosts_per_day(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Estimated distinct hosts per day from a theta sketch: date, hosts_estimate."""
     clean = clean_lines(logfiles.lines_in_folder(lines, files, folder))

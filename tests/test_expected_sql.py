@@ -45,6 +45,11 @@ CASES = {
     "access_log_report": (catalog.access_log_report, expected_sql.TOP_HOSTS_REPORT_SQL),
     "status_classes_per_day": (catalog.status_classes_per_day, expected_sql.STATUS_CLASSES_PER_DAY_SQL),
     "hits_per_server_per_day": (catalog.hits_per_server_per_day, expected_sql.HITS_PER_SERVER_PER_DAY_SQL),
+    "visits_per_day": (catalog.visits_per_day, expected_sql.VISITS_PER_DAY_SQL),
+    "broken_urls": (catalog.broken_urls, expected_sql.BROKEN_URLS_SQL),
+    "probing_hosts": (catalog.probing_hosts, expected_sql.PROBING_HOSTS_SQL),
+    "visitor_retention": (catalog.visitor_retention, expected_sql.VISITOR_RETENTION_SQL),
+    "late_lines_per_file": (catalog.late_lines_per_file, expected_sql.LATE_LINES_PER_FILE_SQL),
 }
 
 
