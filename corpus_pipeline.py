@@ -26,8 +26,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of similar texts."""
-    others = similar_texts(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep the document with the smallest doc_id of each group of similar texts.
+
+    Texts are similar when they share 80 % of their runs of five words.
+    """
+    others = similar_texts(docs, shingle=5, percent=80).where("doc_id <> component_id").select("doc_id")
     return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -13,3 +13,10 @@ def test_stages_keep_clean_documents_and_the_columns(spark, sf_dir):
     assert docs.where("text rlike '[a-z]@[a-z0-9]+[.][a-z]'").count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_copies_with_a_changed_end_are_dropped(spark, sf_dir):
+    # Made-up words. The first two texts share 86 of 106 runs of five words, the third shares 76 of 116 with the first.
+    texts = [" ".join([f"w{k}" for k in range(100 - n)] + [f"end{n}x{k}" for k in range(n)]) for n in (0, 10, 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf_dir).collect()) == [0, 2]
