@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import document_key
@@ -20,27 +20,50 @@ def words(text: str) -> Column:
     return F.coalesce(F.array_remove(F.split(lower, BREAKS), ""), F.array().cast("array<string>"))
 
 
-def rarest_terms(docs: DataFrame, items: DataFrame, window: int, terms: int) -> DataFrame:
-    """The terms to look up: item_id, offset, word and needed.
-
-    These are the `terms` rarest words of every window of `window` consecutive words of an item,
-    by their count in `docs`. Windows with a word that no document holds are left out, as they
-    occur nowhere. `needed` is how many of an item's terms must line up where one of its windows occurs.
-    """
+def counted_words(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each word of each item: item_id, n (the item's words), offset, word, n_docs (how often `docs` hold the word)."""
     spots = items.select("item_id", F.size("words").alias("n"), F.posexplode("words").alias("offset", "word"))
     wanted = stored(spots.select("word").distinct(), "test-terms")
     counts = stored(docs.select(F.explode(words("text")).alias("word")).join(wanted, "word")
                     .groupBy("word").agg(F.count("*").alias("n_docs")), "term-counts")
+    return spots.join(counts, "word", "left").withColumn("n_docs", F.coalesce("n_docs", F.lit(0)))
+
+
+def _windows(spots: DataFrame, window: int) -> DataFrame:
+    """`spots` once for each window of `window` consecutive words (or all of a shorter item) that holds them, with its begin."""
     last = F.greatest(F.col("n") - window, F.lit(0))
     begins = F.sequence(F.greatest(F.col("offset") - (window - 1), F.lit(0)), F.least("offset", last))
-    ranked = (spots.join(counts, "word", "left").withColumn("begin", F.explode(begins))
-              .groupBy("item_id", "begin", "n")
-              .agg(F.min(F.coalesce("n_docs", F.lit(0))).alias("fewest"),
+    return spots.withColumn("begin", F.explode(begins))
+
+
+def rarest_terms(spots: DataFrame, window: int, terms: int) -> DataFrame:
+    """The terms that find whole windows: item_id, offset, word and needed.
+
+    These are the `terms` rarest words of every window of `window` consecutive words of an item,
+    by their count in the documents. Windows with a word that no document holds are left out, as they
+    occur nowhere. `needed` is how many of an item's terms must line up where one of its windows occurs.
+    """
+    ranked = (_windows(spots, window).groupBy("item_id", "begin", "n")
+              .agg(F.min("n_docs").alias("fewest"),
                    F.slice(F.sort_array(F.collect_list(F.struct("n_docs", "offset", "word"))), 1, terms).alias("rare")))
     return (ranked.where("fewest > 0").select("item_id", F.least("n", F.lit(min(terms, window))).alias("needed"),
                                               F.inline("rare")).drop("n_docs").distinct())
 
 
+def near_terms(spots: DataFrame, within: int, near: int) -> DataFrame:
+    """The terms that find an item's words in any order: item_id, word and needed.
+
+    These are the rarest different words of every `within` consecutive words of an item, among the words
+    that documents hold: twice `near`, so that a passage is still found when some were altered. `needed` is how many of them must stand close together: `near`, or
+    all different words of an item that never has so many within that distance.
+    """
+    ranked = (_windows(spots, within).groupBy("item_id", "begin")
+              .agg(F.sort_array(F.collect_set(F.struct("n_docs", "word"))).alias("different")))
+    needed = ranked.groupBy("item_id").agg(F.least(F.max(F.size("different")), F.lit(near)).alias("needed"))
+    held = F.slice(F.filter("different", lambda term: term["n_docs"] > 0), 1, 2 * near)
+    return ranked.select("item_id", F.explode(held["word"]).alias("word")).distinct().join(needed, "item_id")
+
+
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The index: one row (word, key, position) for each place where a training text has one of `terms`."""
     return (docs.select(document_key().alias("key"), F.posexplode(words("text")).alias("position", "word"))
@@ -70,14 +93,12 @@ def phrase_matches(docs: DataFrame, items: DataFrame, index: DataFrame, terms: D
 def proximity_matches(index: DataFrame, terms: DataFrame, within: int) -> DataFrame:
     """Items whose rare terms stand close together in a text, in any order: key, item_id, near_terms.
 
-    `near_terms` is the largest number of different terms of the item within one stretch of up to
-    `within` words. Stretches begin at every multiple of half of `within`.
+    `near_terms` is the largest number of different terms of the item within any `within` consecutive
+    words of the text.
     """
-    half = max(1, within // 2)
-    stretch = F.floor(F.col("position") / half)
+    stretch = Window.partitionBy("key", "item_id").orderBy("position").rangeBetween(0, within - 1)
     return (index.join(terms.select("word", "item_id").distinct(), "word")
-            .select("key", "item_id", "word", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
-            .groupBy("key", "item_id", "stretch").agg(F.count_distinct("word").alias("near_terms"))
+            .select("key", "item_id", F.size(F.collect_set("word").over(stretch)).alias("near_terms"))
             .groupBy("key", "item_id").agg(F.max("near_terms").alias("near_terms")))
 
 
@@ -88,19 +109,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     A passage is any `window` consecutive words of an item, or all of a shorter one. Returns one
     row for each row of `docs`: doc_id, n_words, n_hit (words inside passages), items (ids of the
     items with passages here, sorted as text), contaminated (hits make up at least `percent` percent
-    of the words), and n_near_items (items of which at least `near` rare terms stand within `within`
-    words of each other, passages included; for review, not part of the verdict). A null text has
-    no words. Items without words match nothing. Other columns are ignored.
+    of the words), and n_near_items (items of which at least `near` rare terms, or all words of one with
+    fewer, stand within `within` consecutive words, passages included; for review, not part of the
+    verdict). A null text has no words. Items without words match nothing. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     items = stored(benchmark.select("item_id", words("text").alias("words")).where("size(words) > 0").distinct(), "items")
-    lookup = stored(rarest_terms(docs, items, window, terms), "rare-terms")
-    index = stored(postings(docs, lookup), "postings")
+    spots = stored(counted_words(docs, items), "item-words")
+    lookup = stored(rarest_terms(spots, window, terms), "rare-terms")
+    loose = stored(near_terms(spots, within, near), "near-terms")
+    index = stored(postings(docs, lookup.select("word").union(loose.select("word"))), "postings")
     found = phrase_matches(docs, items, index, lookup, window)
     hits = (found.select("key", "item_id", F.explode("hits").alias("hit")).groupBy("key")
             .agg(F.count_distinct("hit").alias("n_hit"),
                  F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    close = proximity_matches(index, lookup, within).where(F.col("near_terms") >= near)
+    close = (proximity_matches(index, loose, within).join(loose.select("item_id", "needed").distinct(), "item_id")
+             .where("near_terms >= needed"))
     close = close.groupBy("key").agg(F.count("*").alias("n_near_items"))
     marks = stored(hits.join(close, "key", "full"), "contamination")
     n_hit = F.coalesce("n_hit", F.lit(0))

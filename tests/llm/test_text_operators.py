@@ -109,6 +109,17 @@ def test_words_that_stand_close_together(spark):
     assert sorted(r.near_terms for r in found) == [1, 3]
 
 
+def test_items_are_near_wherever_they_stand(spark):
+    # Made-up words, "u..." for those that no document holds.
+    long, short, altered = [f"a{k}" for k in range(26)], ["b0", "b1", "b2"], [f"c{k}" if k % 6 else f"u{k}" for k in range(26)]
+    apart = ["d0", "d1", "d2", "d3"]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate((long, short, altered, apart))], "item_id long, text string")
+    texts = [" ".join(["x"] * k + w + ["x"] * 30) for w in (long, long[::-1], short, short[::-1], [w.replace("u", "v") for w in altered], ["x", "x", *long[2:]]) for k in range(27)]
+    texts += [" ".join(["x"] * k + ["d3", "d1", "d0"] + ["x"] * gap + ["d2"]) for k in range(27) for gap in (22, 23)]
+    got = {r.doc_id: r.n_near_items for r in phrase_index.contamination(documents(spark, texts), benchmark).collect()}
+    assert [got[k] for k in range(len(texts))] == [1] * 162 + [1, 0] * 27
+
+
 # Personal data -----------------------------------------------------------------------------------
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
