@@ -104,7 +104,7 @@ def test_contamination(spark):
 
 def test_words_that_stand_close_together(spark):
     docs = documents(spark, ["alpha x beta y gamma", "alpha " + "x " * 100 + "beta " + "x " * 100 + "gamma"])
-    terms = spark.createDataFrame([(1, 3, k, w) for k, w in enumerate(["gamma", "beta", "alpha"])], "item_id long, needed int, offset int, word string")
+    terms = spark.createDataFrame([(1, 3, k, w) for k, w in enumerate(["gamma", "beta", "alpha"])], "item long, needed int, offset int, word string")
     found = phrase_index.proximity_matches(phrase_index.postings(docs, terms), terms, within=10).collect()
     assert sorted(r.near_terms for r in found) == [1, 3]
 
@@ -120,6 +120,16 @@ def test_items_are_near_wherever_they_stand(spark):
     assert [got[k] for k in range(len(texts))] == [1] * 162 + [1, 0] * 27
 
 
+def test_items_with_shared_or_missing_ids(spark):
+    # Made-up words. The second item's rare words stand where the first has common ones.
+    one, two, unnamed = ([f"{c}{k}" for k in range(14)] for c in "pqr")
+    one[:2], two[2:4] = ["common", "frequent"], ["common", "frequent"]
+    benchmark = spark.createDataFrame([(1, " ".join(one)), (1, " ".join(two)), (None, " ".join(unnamed))], "item_id long, text string")
+    texts = [" ".join(w) for w in (one, two, unnamed)] + ["common frequent"] * 9
+    rows = {r.doc_id: r for r in phrase_index.contamination(documents(spark, texts), benchmark).collect()}
+    assert [(rows[k].n_hit, rows[k]["items"], rows[k].n_near_items) for k in range(4)] == [(14, ["1"], 1), (14, ["1"], 1), (14, [], 1), (0, [], 0)]
+
+
 # Personal data -----------------------------------------------------------------------------------
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
