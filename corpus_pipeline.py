@@ -7,7 +7,7 @@ returns to the shared folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.languages import UNKNOWN, languages
@@ -16,6 +16,7 @@ from loglens.llm.personal_data import masked, personal_data
 from loglens.llm.phrase_index import contamination
 from loglens.llm.queries import table, tokenizer_json
 from loglens.llm.similar_texts import similar_texts
+from loglens.llm.tables import document_key
 from loglens.plans.workspace import stored
 
 
@@ -25,19 +26,30 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return (found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
+def row_id() -> Column:
+    """Tells rows apart as `document_key` does, and sorts them by doc_id, those without one last."""
+    number = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-2**63))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("none")), F.lit(":"), F.hex(F.xxhash64("text")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of similar texts.
 
-    Texts are similar when they share 80 % of their runs of five words.
+    Texts are similar when they share 80 % of their runs of five words. Of repeated rows one stays.
     """
-    others = similar_texts(docs, shingle=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("row_id", row_id())
+    found = similar_texts(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle=5, percent=80)
+    copies = (found.groupBy("doc_id", "component_id").agg(F.count("*").alias("rows")).where("doc_id <> component_id or rows > 1")
+              .select(F.col("doc_id").alias("row_id"), F.expr("doc_id = component_id").alias("first")))
+    copies = stored(copies, "near-duplicates")
+    repeated = rows.join(copies.where("first"), "row_id", "left_semi").dropDuplicates(["row_id"])
+    return rows.join(copies, "row_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats the benchmark."""
-    found = contamination(docs, table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(stored(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    found = contamination(docs, table(spark, tables_dir, "benchmark")).where("contaminated").select("key").distinct()
+    return docs.withColumn("key", document_key()).join(stored(found, "contaminated"), "key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     """Mark the words of each document that lie in a passage of a benchmark.
 
     A passage is any `window` consecutive words of an item, or all of a shorter one. Returns one
-    row for each row of `docs`: doc_id, n_words, n_hit (words inside passages), items (ids of the
+    row for each row of `docs`: doc_id, key (see `document_key`), n_words, n_hit (words inside passages), items (ids of the
     items with passages here, sorted as text), contaminated (hits make up at least `percent` percent
     of the words), and n_near_items (items of which at least `near` rare terms, or all words of one with
     fewer, stand within `within` consecutive words, passages included; for review, not part of the
@@ -134,7 +134,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     counted = F.size(F.array_remove(F.split("text", BREAKS), ""))
     return (docs.select("doc_id", document_key().alias("key"), F.coalesce(counted, F.lit(0)).cast("long").alias("n_words"))
             .join(marks, "key", "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"),
+            .select("doc_id", "key", "n_words", n_hit.alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
                     F.coalesce("n_near_items", F.lit(0)).alias("n_near_items")))

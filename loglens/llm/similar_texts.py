@@ -51,9 +51,11 @@ def _set_id(tokens: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
 
 
-def _set_ids(size: int):
+def _set_ids(size: int, id_type: str):
     """Rows of two kinds: each document's set, and after them the task's word counters in blocks."""
 
+    no_id = pa.string() if id_type == "string" else pa.int64()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
@@ -66,7 +68,7 @@ def _set_ids(size: int):
                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], ["doc_id", "n_shingles", "set_id", "block", "counts"])
         blocks = [(k, part) for k, part in enumerate(counters.reshape(-1, BLOCK)) if part.any()]
         yield pa.RecordBatch.from_arrays([
-            pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.binary()),
+            pa.nulls(len(blocks), no_id), pa.nulls(len(blocks), pa.int64()), pa.nulls(len(blocks), pa.binary()),
             pa.array([k for k, _ in blocks], pa.int32()), pa.array([part.tobytes() for _, part in blocks], pa.binary())],
             ["doc_id", "n_shingles", "set_id", "block", "counts"])
 
@@ -210,7 +212,8 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     Returns one row for each row of `docs`: doc_id, n_shingles (size of its set) and component_id
     (the smallest doc_id it can reach over links, itself included). A null text, or one without
     words, has no shingles and links with nothing. Equal sets are one node of the link graph, so
-    copies cost one comparison however many there are. Columns other than doc_id and text are ignored.
+    copies cost one comparison however many there are. A doc_id is a whole number or a string. Columns
+    other than doc_id and text are ignored.
 
     Similar sets must share a token among the first few of each under any order of all tokens.
     Candidates share such a token under the first order; those that share none under the second or
@@ -219,8 +222,9 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     many texts hold make no candidates. A first round links every text to few partners. The second looks
     at all candidates that are still in different components, so no link between components is lost.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    read = stored(docs.mapInArrow(_set_ids(shingle), "doc_id long, n_shingles long, set_id binary, block int, counts binary"), "shingle-sets")
+    id_type = "string" if docs.schema["doc_id"].dataType.typeName() == "string" else "long"
+    docs = docs.select(F.col("doc_id").cast(id_type), F.col("text").cast("binary").alias("text"))
+    read = stored(docs.mapInArrow(_set_ids(shingle, id_type), f"doc_id {id_type}, n_shingles long, set_id binary, block int, counts binary"), "shingle-sets")
     sets = read.where("block is null").select("doc_id", "n_shingles", "set_id")
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(read.where("block is not null")))
     texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_hash"))

@@ -20,3 +20,15 @@ def test_near_copies_with_a_changed_end_are_dropped(spark, sf_dir):
     texts = [" ".join([f"w{k}" for k in range(100 - n)] + [f"end{n}x{k}" for k in range(n)]) for n in (0, 10, 20)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf_dir).collect()) == [0, 2]
+
+
+def test_rows_with_shared_or_missing_ids_are_told_apart(spark, sf_dir):
+    # Made-up words; the passage is an item of the benchmark.
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    passage = corpus_pipeline.table(spark, sf_dir, "benchmark").first().text
+    rows = [(9, a), (10, a), (10, b), (10, b), (None, c), (None, c), (None, a), (-1, passage), (-1, "short"), (None, passage + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf_dir)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(9, a), (10, b), (None, c), (-1, passage), (-1, "short")]))
+    clean = corpus_pipeline.drop_contaminated(spark, docs, sf_dir)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [*rows[:7], rows[8]]))
