@@ -44,7 +44,7 @@ def time(line: str | Column = "value") -> Column:
 
 
 def request(line: str | Column = "value") -> Column:
-    """The whole quoted request the request pattern finds, quotes included, else ''.
+    """The quoted request the request pattern finds, from the start of its first token, else ''.
 
     Applying the request pattern again to this short text yields the same
     groups as applying it to the whole line: the first successful match

@@ -14,11 +14,11 @@ space and ``\\S`` anything else.
 #   request:  quoted "METHOD ENDPOINT PROTOCOL", the protocol may be missing
 #   status:   first three-digit token with white space on both sides
 #   size:     digits after white space that end the line
-HOST_PATTERN = r"^(\S+\.\S{2,})\s"
+# Host and request are written so that a line of any content is read in linear time: a token is
+# taken whole, after its first dot (host) or up to its first quote (request) has settled what it can be.
+HOST_PATTERN = r"^((?=\S[^\s.]*\.\S\S)\S++)\s"
 TIME_PATTERN = r"\[(\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d -\d{4})\]"
-# The two endings of the request are spelled out so that a long line whose closing quote is missing
-# is given up in linear time.
-REQUEST_PATTERN = r"\"(\S+)\s(\S+)(?:\s+(\S*)\"|\")"
+REQUEST_PATTERN = r"(?<!\S)[^\s\"]*+\"(\S++)\s(\S+)(?:\s+(\S*)\"|\")"
 STATUS_PATTERN = r"\s(\d{3})\s"
 CONTENT_SIZE_PATTERN = r"\s(\d+)\z"
 

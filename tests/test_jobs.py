@@ -40,12 +40,15 @@ def test_both_reports_are_written_as_csv_from_one_result(spark, sf_dir, tmp_path
         assert bag(csv.collect()) == bag(both.where(F.col("report") == report).select("date", "key", "hits").collect())
 
 
-def test_a_long_line_without_closing_quote_is_given_up_quickly(spark):
-    line = 'a.example.com - - [01/Mar/2026:00:00:01 -0500] "GET /' + "x" * 50_000
+@pytest.mark.parametrize("line", [
+    'a.example.com - - [01/Mar/2026:00:00:01 -0500] "GET /' + "x" * 50_000, "a." * 25_000, "a.b" * 16_000 + " -", '{"k":"v",' * 5_500,
+    '"a ' * 16_000, '" ' * 25_000, '"a' + " " * 50_000, "[01/Mar/" * 6_000, " 12" * 16_000, "7" * 50_000])
+def test_long_lines_of_any_content_are_parsed_quickly(spark, line):
+    rows = lines_df(spark, [line])
+    pipeline.parse_lines(lines_df(spark, [GOOD])).collect()
     began = time.time()
-    row = pipeline.parse_lines(lines_df(spark, [line])).first()
-    assert (row.method, row.endpoint, row.protocol) == ("", "", "")
-    assert time.time() - began < 10
+    assert len(pipeline.parse_lines(rows).collect()) == 1
+    assert time.time() - began < 1.5
 
 
 @pytest.mark.parametrize("end", ["\r", "\x85", " ", " "])

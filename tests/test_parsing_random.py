@@ -8,11 +8,12 @@ alphabet, so ``$`` means the end of the line in both.
 import random
 import re
 
-from loglens.functions.patterns import HOST_PATTERN, STATUS_PATTERN, TIME_PATTERN
+from loglens.functions.patterns import STATUS_PATTERN, TIME_PATTERN
 from loglens.operators import parsing
 from tests.helpers import lines_df
 
-# The request and size patterns in their plainest form; the library's are written for speed and for Java.
+# The host, request and size patterns in their plainest form; the library's are written for speed and for Java.
+HOST_PATTERN = r"^(\S+\.\S{2,})\s"
 REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 CONTENT_SIZE_PATTERN = r"\s(\d+)$"
 
@@ -22,7 +23,7 @@ PIECES = [
     "[05/Mar/2024:23:59:59 -0400]", "[05/MAR/2024:23:59:59 -0400]", "[05/Mar/2024:23:59:59 +0100]",
     "[5/Mar/2024:1:2:3 -0400]", '"', '"GET /a HTTP/1.0"', '"GET /a"', '"GET  /a HTTP/1.0"', '"-"',
     '"POST /x?q=1&r=%20 HTTP/1.1"', "200", "404", "5", "12345", "3000000000", "007", "日本", "ß",
-    "alice", "/path", "[", "]", ":", "/",
+    "alice", "/path", "[", "]", ":", "/", ".", 'x"y', '""',
 ]
 
 
