@@ -1,11 +1,67 @@
-"""What the text operators share about the table of documents."""
+"""What the text operators share: keys of rows, their numbers in order, and joins that move few texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bits of the map that `possible` broadcasts (8 MB), and how many of them travel in one row.
+MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
+
 
 def document_key() -> Column:
     """Tells rows apart whatever their doc_id: rows of one key are copies and get one result."""
     return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
+def possible(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`rows` with the column `possible`: false only where `key` is not among `keys`.
+
+    A bit map of fixed size goes to every task, so rows that a join would drop anyway need not be
+    shuffled to find that out. The more keys there are, the more rows without a partner pass as possible. Null keys don't.
+    """
+    spot = F.pmod(F.xxhash64(F.lit("spot"), key), F.lit(MAP_BITS))
+    bits = (keys.where(F.col(key).isNotNull()).select(spot.alias("spot"))
+            .groupBy(F.floor(F.col("spot") / ROW_BITS).alias("map_row")).agg(F.bitmap_construct_agg(F.col("spot") % ROW_BITS).alias("map")))
+    at = spot % ROW_BITS
+    byte = F.conv(F.hex(F.substring("map", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return (rows.withColumn("map_row", F.when(F.col(key).isNotNull(), F.floor(spot / ROW_BITS)))
+            .join(F.broadcast(bits), "map_row", "left")
+            .withColumn("possible", F.coalesce(is_set, F.lit(False))).drop("map_row", "map"))
+
+
+def numbered(rows: DataFrame, key: str, order: list[str], keep: Callable[[DataFrame, str], DataFrame], ties: str | None = None) -> DataFrame:
+    """`rows` with their number within their key as `nr`, gapless from 0 in the given order, nulls first.
+
+    A long text can order rows that are equal otherwise: name it as `ties`.
+
+    Rows are sorted over the whole cluster, so a key that holds most of them is spread over many tasks.
+    Each task numbers its own stretch. Only keys that cross from one task into the next are corrected,
+    at most one for each task. `keep` stores the rows on the way.
+    """
+    schema = rows.withColumns({"task": F.lit(0), "nr": F.lit(0).cast("long")}).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, last, nr = TaskContext.get().partitionId(), object(), 0
+        for batch in batches:
+            found = []
+            for value in batch.column(key).to_pylist():
+                nr = nr + 1 if value == last else 0
+                last = value
+                found.append(nr)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([task] * len(found), pa.int32()), pa.array(found, pa.int64())],
+                                             [*batch.schema.names, "task", "nr"])
+
+    begin = [F.left(ties, F.lit(32))] if ties else []
+    placed = keep(rows.repartitionByRange(key, *order, *begin).sortWithinPartitions(key, *order, *([ties] if ties else []))
+                  .mapInArrow(run, schema), "numbered")
+    before = F.sum("n").over(Window.partitionBy(key).orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    crossing = (placed.groupBy(key, "task").agg((F.max("nr") + 1).alias("n"))
+                .select(F.col(key).alias("crossing"), F.col("task").alias("into"), before.alias("before")).where("before > 0"))
+    return (placed.join(F.broadcast(crossing), F.col(key).eqNullSafe(F.col("crossing")) & (F.col("task") == F.col("into")), "left")
+            .withColumn("nr", F.col("nr") + F.coalesce("before", F.lit(0))).drop("crossing", "into", "before", "task"))
