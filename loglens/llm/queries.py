@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import grades, languages, packing, personal_data, phrase_index, similar_texts, token_files, toxicity, uniform_shards
+from loglens.llm import grades, languages, near_duplicates, packing, personal_data, phrase_index, similar_texts, token_files, toxicity, uniform_shards
 from loglens.llm import quality_rules as rules
 from loglens.plans.workspace import fresh_dir
 
@@ -104,3 +104,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by links of at least 90 % shared three-word shingles."""
     return similar_texts.similar_texts(table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 80 % shared pairs of words; the first of each group is kept."""
+    found = near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), shingle=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
