@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.shingle_sets import confirmed, mixed, named_components, near_pairs, parity, set_id, shingles, whole_sets, word_hashes
+from loglens.llm.tables import possible
 from loglens.plans.workspace import scratch, stored
 
 #: Tokens hashed at a time, which bounds the memory that a long text takes.
@@ -74,20 +75,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, keys:
         diagonal = sets.select("set_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(keys - 1)), lambda k: F.xxhash64(
             F.col("halves")[k], F.col("halves")[k + keys]))).alias("token"))
         leads = keep(diagonal.groupBy("token").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"), "leads")
-        first = links(diagonal.join(leads, "token").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct())
+        met = possible(diagonal, leads, "token").where("possible").join(leads, "token").where("a <> set_id")
+        first = links(met.select("a", F.col("set_id").alias("b")).distinct())
         roots = connected_components(first)
 
         members = keep(sets.select("set_id", "halves").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                        .withColumn("root", F.coalesce("root", "set_id")), "members")
-        half = members.select("set_id", "root", F.posexplode("halves").alias("nr", "half"))
-        several = (F.min("root") != F.max("root")).alias("several")
+        component = F.xxhash64("root")  # a number is combined faster than an id
+        several = (F.min("component") != F.max("component")).alias("several")
+        half = members.select("set_id", component.alias("component"), F.posexplode("halves").alias("nr", "half"))
         open_halves = keep(half.groupBy("half").agg(several).where("several").select("half"), "open-halves")
-        half = half.join(open_halves, "half").groupBy("set_id", "root").agg(
-            *(F.collect_list(F.when(side, F.col("half"))).alias(name) for name, side in (("one", F.col("nr") < keys), ("two", F.col("nr") >= keys))))
-        tables = half.withColumn("one", F.explode("one")).withColumn("two", F.explode("two")).select("set_id", "root", F.xxhash64("one", "two").alias("token"))
+        half = possible(half, open_halves, "half").where("possible").join(open_halves, "half").groupBy("set_id", "component").agg(
+            *(F.collect_list(F.when(side, F.struct("nr", "half"))).alias(name) for name, side in (("one", F.col("nr") < keys), ("two", F.col("nr") >= keys))))
+        tables = (half.withColumn("one", F.explode("one")).withColumn("two", F.explode("two"))
+                  .select("set_id", "component", F.xxhash64("one.half", "two.half").alias("token"), (F.col("one.nr") * keys + F.col("two.nr") - keys).alias("table")))
         tables = keep(tables, "tables")
         shared = keep(tables.groupBy("token").agg(several, F.count("*").alias("sharing")).where("several").drop("several"), "shared")
-        rest = links(near_pairs(tables.join(shared, "token").join(sets.select("set_id", "n_shingles", "parity"), "set_id"), percent, one_each=False))
+        tables = keep(tables.join(shared, "token").drop("component"), "shared-tables")
+        compared = keep(sets.select("set_id", "n_shingles", "parity").join(members, "set_id").join(tables.select("set_id").distinct(), "set_id"), "compared")
+        rest = links(near_pairs(tables.join(compared, "set_id"), percent, one_each=False))
         if not rest.isEmpty():
             roots = connected_components(first.unionAll(rest))
-        return stored(named_components(read.select("doc_id", "n_shingles", "set_id"), roots), "near-duplicates")
+        return stored(named_components(read.select("doc_id", "n_shingles", "set_id"), roots, keep), "near-duplicates")

@@ -52,12 +52,13 @@ def parity(tokens: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _pairs_in_groups(percent: int, one_each: bool):
+def _pairs_in_groups(percent: int, one_each: bool, tables: bool):
     """Pairs within each group whose sizes and parity maps allow the wanted similarity.
 
     Rows come sorted by group. Row i is compared with row i + 1, then i + 2 and so on, all groups
     at once. With `one_each`, a row is done once it has found a partner, so that a group of n rows
-    gives fewer than n pairs.
+    gives fewer than n pairs. With `tables`, sets may meet in several groups: halves has both collections of a set's half keys,
+    and table tells which two of them make this group. Only the first group that a pair meets in reports it.
     """
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
@@ -66,6 +67,9 @@ def _pairs_in_groups(percent: int, one_each: bool):
         group = np.concatenate([[0], np.cumsum(np.any([k[1:] != k[:-1] for k in keys], axis=0))])
         odd = np.frombuffer(b"".join(rows.column("parity").to_pylist()), np.uint64).reshape(len(rows), -1)
         root = np.frombuffer(b"".join(rows.column("root").to_pylist()), np.uint64).reshape(len(rows), -1)
+        if tables:
+            table = rows.column("table").to_numpy()
+            halves = rows.column("halves").combine_chunks().flatten().to_numpy().reshape(len(rows), 2, -1)
         left, right, i, step = [], [], np.arange(len(rows)), 1
         while True:
             i = i[i < len(rows) - step]
@@ -78,6 +82,9 @@ def _pairs_in_groups(percent: int, one_each: bool):
             at = np.flatnonzero(fits)
             apart = np.bitwise_count(odd[i[at]] ^ odd[j[at]]).sum(axis=1, dtype=np.int64)
             at = at[apart * (100 + percent) <= (100 - percent) * (size[i[at]] + size[j[at]])]
+            if tables:
+                first = (halves[i[at]] == halves[j[at]]).argmax(axis=2)
+                at = at[first[:, 0] * halves.shape[2] + first[:, 1] == table[i[at]]]
             left.append(i[at])
             right.append(j[at])
             if one_each:
@@ -110,14 +117,16 @@ def near_pairs(rows: DataFrame, percent: int, one_each: bool) -> DataFrame:
 
     `rows` has token, sharing (about how many sets share it), set_id, n_shingles, parity and root (the set's
     component). Sets of one token are dealt into blocks, and each two blocks are compared in a task of their own.
+    Rows of combined half keys also have halves and table (see `_pairs_in_groups`).
     """
+    more = [c for c in ("halves", "table") if c in rows.columns]
     dealt = (rows.withColumn("blocks", F.ceil(F.col("sharing") / GROUP).cast("int"))
              .withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "set_id", "n_shingles", "parity", "root"))
+                     "own", "set_id", "n_shingles", "parity", "root", *more))
     return (dealt.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "set_id")
-            .mapInArrow(_pairs_in_groups(percent, one_each), "a binary, b binary")
+            .mapInArrow(_pairs_in_groups(percent, one_each, bool(more)), "a binary, b binary")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -167,14 +176,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, made, schema:
     return keep(pairs.select("a", "b", "content_a", "content_b").mapInArrow(_verified(percent), "a binary, b binary"), "links")
 
 
-def named_components(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def named_components(sets: DataFrame, roots: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id of all documents whose sets have one root.
 
     `sets` has doc_id, n_shingles and set_id (null for a document that links with nothing), `roots` a node and its root.
     """
-    named = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
-             .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
-    smallest = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
+    named = keep(sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
+                 .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                 .withColumn("root", F.coalesce("root", "set_id")), "named")
+    smallest = keep(named.groupBy("root").agg(F.min("lowest").alias("component_id")), "smallest")
     return (sets.join(named.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
