@@ -327,3 +327,43 @@ def visitor_retention(spark: SparkSession, tables_dir: str, folder: str = LOG_FO
 def late_lines_per_file(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
     """Lines written before the day in the name of their file, per file of the log folder."""
     return pipeline.late_lines_per_file(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def url_transitions(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Which URL visitors of the log folder request next after each URL."""
+    return pipeline.url_transitions(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def url_rank(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """How important each URL of the log folder is on the ways of its visitors."""
+    return pipeline.url_rank(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def detect_crawlers(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Every host of the log folder with a crawler's signs, a score and a verdict."""
+    return pipeline.detect_crawlers(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def error_bursts(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Periods of many failures in the log folder, with the hosts active in them."""
+    return pipeline.error_bursts(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def recovery_times(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Outages of the URLs in the log folder, and how long each lasted."""
+    return pipeline.recovery_times(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def hourly_anomalies(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Hours of the log folder with far more or far less traffic than usual."""
+    return pipeline.hourly_anomalies(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def url_templates(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """The URLs of the log folder, grouped by their fixed parts."""
+    return pipeline.url_templates(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def size_quantiles_per_url(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Quantiles of the response sizes per day and URL of the log folder."""
+    return pipeline.size_quantiles_per_url(_lines(spark, tables_dir), _files(spark, tables_dir), folder)

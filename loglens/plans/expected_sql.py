@@ -250,7 +250,7 @@ SELECT c.date, f.server, count(*) AS hits, CAST(sum(c.content_size) AS BIGINT) A
 FROM clean c LEFT JOIN log_files f ON c.path = f.path GROUP BY ALL
 """
 
-_REQUESTS = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + "," + _clean_from("selected_lines", "timed", "time,") + """
+_REQUESTS = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + "," + _clean_from("selected_lines", "timed", "path, line_no, time,") + """
 , requests AS (
     SELECT *, log_ts + to_minutes(60 * CAST(substr(time, 23, 2) AS INTEGER) + CAST(substr(time, 25, 2) AS INTEGER)) AS utc_ts
     FROM timed WHERE log_ts IS NOT NULL)
@@ -293,3 +293,61 @@ SELECT path, file_date, count(date) AS dated_lines,
        CASE WHEN file_date IS NOT NULL THEN COALESCE(max(file_date - date) FILTER (WHERE date < file_date), 0) END AS max_days_late
 FROM named LEFT JOIN dated USING (path) GROUP BY path, file_date
 """
+
+URL_TRANSITIONS_SQL = _REQUESTS + """
+, gaps AS (SELECT *, utc_ts - lag(utc_ts) OVER (PARTITION BY host ORDER BY utc_ts, path, line_no) AS gap FROM requests)
+, visits AS (
+    SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap >= INTERVAL 30 MINUTE)
+              OVER (PARTITION BY host ORDER BY utc_ts, path, line_no ROWS UNBOUNDED PRECEDING) AS visit
+    FROM gaps)
+, steps AS (
+    SELECT endpoint, lag(endpoint) OVER visit AS previous, lead(endpoint) OVER visit AS next
+    FROM visits WINDOW visit AS (PARTITION BY host, visit ORDER BY utc_ts, path, line_no))
+SELECT from_endpoint, to_endpoint, count(*) AS times
+FROM (SELECT previous AS from_endpoint, endpoint AS to_endpoint FROM steps UNION ALL SELECT endpoint, NULL FROM steps WHERE next IS NULL)
+GROUP BY ALL
+"""
+
+ERROR_BURSTS_SQL = _REQUESTS + """
+, marked AS (SELECT host, date_trunc('minute', utc_ts) AS minute, status BETWEEN 400 AND 599 AS failed FROM requests)
+, whole AS (SELECT avg(CAST(failed AS INTEGER)) AS share FROM marked)
+, troubled AS (
+    SELECT minute FROM marked GROUP BY minute
+    HAVING count(*) FILTER (WHERE failed) >= 3 AND avg(CAST(failed AS INTEGER)) >= 2 * (SELECT share FROM whole))
+, runs AS (SELECT minute, minute - to_minutes(CAST(row_number() OVER (ORDER BY minute) AS INTEGER)) AS run FROM troubled)
+, bursts AS (SELECT min(minute) AS burst_start, max(minute) + INTERVAL 1 MINUTE AS burst_end FROM runs GROUP BY run)
+SELECT burst_start, burst_end, host, count(*) AS requests, count(*) FILTER (WHERE failed) AS failures
+FROM marked JOIN bursts ON minute >= burst_start AND minute < burst_end GROUP BY ALL
+"""
+
+RECOVERY_TIMES_SQL = _REQUESTS + """
+, instants AS (
+    SELECT endpoint, utc_ts, count(*) FILTER (WHERE status BETWEEN 200 AND 399) > 0 AS up,
+           count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS failures
+    FROM requests GROUP BY ALL)
+, placed AS (
+    SELECT *, max(CASE WHEN up THEN utc_ts END) OVER (PARTITION BY endpoint ORDER BY utc_ts) AS last_up,
+           min(CASE WHEN up THEN utc_ts END) OVER (PARTITION BY endpoint ORDER BY utc_ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_up
+    FROM instants)
+SELECT endpoint, min(utc_ts) AS started_at, next_up AS recovered_at, date_diff('second', min(utc_ts), next_up) AS seconds,
+       CAST(sum(failures) AS BIGINT) AS failures
+FROM placed WHERE NOT up AND failures > 0 AND last_up IS NOT NULL GROUP BY endpoint, last_up, next_up
+"""
+
+HOURLY_ANOMALIES_SQL = _LINES_PREFIX + """
+, hits AS (SELECT date_trunc('hour', log_ts) AS hour_start, count(*) AS hits FROM clean WHERE log_ts IS NOT NULL GROUP BY ALL)
+, every AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM hits)
+, judged AS (SELECT hour_start, COALESCE(hits, 0) AS hits FROM every LEFT JOIN hits USING (hour_start))
+, usual AS (SELECT hour(hour_start) AS hour, median(hits) AS expected FROM judged GROUP BY ALL)
+, distances AS (SELECT *, abs(hits - expected) AS distance FROM judged JOIN usual ON hour = hour(hour_start))
+, spreads AS (SELECT hour, median(distance) AS spread FROM distances GROUP BY ALL)
+SELECT hour_start, hits, expected, spread FROM distances JOIN spreads USING (hour) WHERE distance > 3 * spread
+"""
+
+VISITS_SQL = _REQUESTS + """
+, gaps AS (SELECT *, utc_ts - lag(utc_ts) OVER (PARTITION BY host ORDER BY utc_ts) AS gap FROM requests)
+, visits AS (
+    SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap >= INTERVAL 30 MINUTE) OVER (PARTITION BY host ORDER BY utc_ts) AS visit FROM gaps)
+SELECT host, min(utc_ts) AS started_at, max(utc_ts) AS ended_at, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM visits GROUP BY host, visit
+"""

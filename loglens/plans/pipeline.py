@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.functions import fields
-from loglens.operators import approx, cleaning, parsing, quality, ranking, traffic, visitors
+from loglens.operators import approx, cleaning, crawlers, journeys, outages, parsing, quality, ranking, traffic, urls, visitors
 from loglens.sources import logfiles
 from loglens.plans.workspace import stored
 from loglens.sources.report_csv import write_report_csv
@@ -221,20 +221,20 @@ def hourly_hits(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     return traffic.hourly_hits(clean)
 
 
-def _timed_requests(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Clean requests of ``folder`` that have a readable time, with their instant in UTC as ``utc_ts``."""
-    parsed = parse_lines(logfiles.lines_in_folder(lines, files, folder)).withColumn("utc_ts", fields.utc_timestamp("time"))
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """Clean requests that have a readable time, with their instant in UTC as ``utc_ts``."""
+    parsed = parse_lines(lines).withColumn("utc_ts", fields.utc_timestamp("time"))
     return cleaning.clean_access_log(parsed).where(F.col("utc_ts").isNotNull())
 
 
 def visits_per_day(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Visits per day and host for the logs in ``folder``."""
-    return visitors.visits_per_day(_timed_requests(lines, files, folder))
+    return visitors.visits_per_day(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
 
 
 def broken_urls(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """URLs of the logs in ``folder`` that have only failed since their last success."""
-    return visitors.broken_urls(_timed_requests(lines, files, folder))
+    return visitors.broken_urls(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
 
 
 def probing_hosts(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
@@ -265,3 +265,43 @@ def approx_top_per_day(lines: DataFrame, files: DataFrame, folder: str, report:
     """Heavy-hitter hosts ('hosts') or URLs ('urls') per day with estimated hits."""
     clean = clean_lines(logfiles.lines_in_folder(lines, files, folder))
     return approx.approx_heavy_hitters_per_day(clean, REPORT_KEYS[report])
+
+
+def url_transitions(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """How often each URL follows another in the visits of the logs in ``folder``."""
+    return journeys.url_transitions(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def url_rank(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The importance of each URL in the logs of ``folder``, by the URLs that lead to it."""
+    return journeys.url_rank(url_transitions(lines, files, folder))
+
+
+def detect_crawlers(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Every host of the logs in ``folder`` with a crawler's signs, a score and a verdict."""
+    return crawlers.detect_crawlers(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def error_bursts(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Periods of many failures in the logs of ``folder``, with the hosts active in them."""
+    return outages.error_bursts(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def recovery_times(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Outages of the URLs in the logs of ``folder``, and how long each lasted."""
+    return outages.recovery_times(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def hourly_anomalies(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Hours with far more or far less traffic than usual in the logs of ``folder``."""
+    return outages.hourly_anomalies(hourly_hits(lines, files, folder))
+
+
+def url_templates(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The URLs of the logs in ``folder``, grouped by their fixed parts."""
+    return urls.url_templates(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def size_quantiles_per_url(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Quantiles of the response sizes per day and URL of the logs in ``folder``."""
+    return urls.size_quantiles_per_url(clean_lines(logfiles.lines_in_folder(lines, files, folder)))

@@ -46,7 +46,7 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
-def _start(writer, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -60,7 +60,7 @@ def stream_clean_log(lines: DataFrame, out_dir: str, checkpoint: str,
     """Append the clean rows (path, line_no and the clean columns) of arriving lines to ``out_dir``."""
     clean = pipeline.clean_lines(lines).select(*pipeline.CLEAN_TABLE_COLUMNS)
     writer = clean.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _start(writer, checkpoint, available_now, "stream_clean_log")
+    return start_stream(writer, checkpoint, available_now, "stream_clean_log")
 
 
 def stream_gzip_clean_log(gzip_lines: DataFrame, table: CleanLogTable, checkpoint: str,
@@ -76,7 +76,7 @@ def stream_gzip_clean_log(gzip_lines: DataFrame, table: CleanLogTable, checkpoin
         table.append_lines(logfiles.number_lines(batch), table.ledger.start_at(batch_id))
 
     writer = gzip_lines.writeStream.foreachBatch(append)
-    return _start(writer, checkpoint, available_now, "stream_gzip_clean_log")
+    return start_stream(writer, checkpoint, available_now, "stream_gzip_clean_log")
 
 
 def read_clean_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -86,8 +86,8 @@ def read_clean_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Versioned small results -----------------------------------------------------------------------
 
-def publish_version(batch: DataFrame, batch_id: int, out_root: str) -> bool:
-    """Store a micro-batch's full result as version ``batch_id`` under ``out_root``.
+def publish_version(batch: DataFrame, batch_id: int, out_root: str, files: int | None = 1) -> bool:
+    """Store a micro-batch's result as version ``batch_id`` under ``out_root``, in ``files`` files at most.
 
     A replayed batch (after a stop between the write and the checkpoint
     commit) finds its version already complete and writes nothing; returns
@@ -96,7 +96,8 @@ def publish_version(batch: DataFrame, batch_id: int, out_root: str) -> bool:
     if batch_id in committed_run_ids(batch.sparkSession, out_root):
         return False
     run = Run(batch_id, uuid.uuid4().hex[:12])
-    batch.coalesce(1).write.mode("errorifexists").parquet(f"{out_root}/{run.name}")
+    batch = batch.coalesce(files) if files else batch
+    batch.write.mode("errorifexists").parquet(f"{out_root}/{run.name}")
     return True
 
 
@@ -123,7 +124,7 @@ def stream_hourly_hits(lines: DataFrame, out_root: str, checkpoint: str,
         F.count(F.lit(1)).alias("hits")
     )
     writer = hourly.writeStream.outputMode("complete").foreachBatch(_publish_versions(out_root))
-    return _start(writer, checkpoint, available_now, "stream_hourly_hits")
+    return start_stream(writer, checkpoint, available_now, "stream_hourly_hits")
 
 
 def stream_log_quality(lines: DataFrame, out_root: str, checkpoint: str,
@@ -131,7 +132,7 @@ def stream_log_quality(lines: DataFrame, out_root: str, checkpoint: str,
     """Keep the quality figures of all lines so far current: one row, as log_quality_report."""
     figures = quality.log_quality_report(pipeline.parse_lines(lines))
     writer = figures.writeStream.outputMode("complete").foreachBatch(_publish_versions(out_root))
-    return _start(writer, checkpoint, available_now, "stream_log_quality")
+    return start_stream(writer, checkpoint, available_now, "stream_log_quality")
 
 
 QUALITY_SCHEMA = ", ".join(f"{c} bigint" for c in quality.QUALITY_COLUMNS)
@@ -163,5 +164,5 @@ def stream_top_per_day(lines: DataFrame, table: DailyKeyHits, checkpoint: str,
     if table.report_k is None:
         raise ValueError("the table needs a report K to publish a top-K report")
     writer = lines.writeStream.foreachBatch(lambda batch, batch_id: merge_line_batch(table, batch, batch_id))
-    return _start(writer, checkpoint, available_now, f"stream_top_{table.key}_per_day")
+    return start_stream(writer, checkpoint, available_now, f"stream_top_{table.key}_per_day")
 

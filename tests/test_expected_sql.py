@@ -49,6 +49,10 @@ CASES = {
     "broken_urls": (catalog.broken_urls, expected_sql.BROKEN_URLS_SQL),
     "probing_hosts": (catalog.probing_hosts, expected_sql.PROBING_HOSTS_SQL),
     "visitor_retention": (catalog.visitor_retention, expected_sql.VISITOR_RETENTION_SQL),
+    "url_transitions": (catalog.url_transitions, expected_sql.URL_TRANSITIONS_SQL),
+    "error_bursts": (catalog.error_bursts, expected_sql.ERROR_BURSTS_SQL),
+    "recovery_times": (catalog.recovery_times, expected_sql.RECOVERY_TIMES_SQL),
+    "hourly_anomalies": (catalog.hourly_anomalies, expected_sql.HOURLY_ANOMALIES_SQL),
     "late_lines_per_file": (catalog.late_lines_per_file, expected_sql.LATE_LINES_PER_FILE_SQL),
 }
 
