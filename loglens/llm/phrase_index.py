@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.tables import document_key
-from loglens.plans.workspace import stored
+from loglens.llm.tables import document_key, possible
+from loglens.plans.workspace import scratch, stored
 
 #: What stands between words. A word holds ASCII letters and digits, and any character beyond ASCII.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -20,11 +20,11 @@ def words(text: str) -> Column:
     return F.coalesce(F.array_remove(F.split(lower, BREAKS), ""), F.array().cast("array<string>"))
 
 
-def counted_words(docs: DataFrame, items: DataFrame) -> DataFrame:
+def counted_words(docs: DataFrame, items: DataFrame, keep) -> DataFrame:
     """Each word of each item: item, n (the item's words), offset, word, n_docs (how often `docs` hold the word)."""
     spots = items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("offset", "word"))
-    wanted = stored(spots.select("word").distinct(), "test-terms")
-    counts = stored(docs.select(F.explode(words("text")).alias("word")).join(wanted, "word")
+    wanted = keep(spots.select("word").distinct(), "test-terms")
+    counts = keep(docs.select(F.explode(words("text")).alias("word")).join(wanted, "word")
                     .groupBy("word").agg(F.count("*").alias("n_docs")), "term-counts")
     return spots.join(counts, "word", "left").withColumn("n_docs", F.coalesce("n_docs", F.lit(0)))
 
@@ -70,7 +70,7 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
             .join(terms.select("word").distinct(), "word"))
 
 
-def phrase_matches(docs: DataFrame, items: DataFrame, index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
+def phrase_matches(docs: DataFrame, items: DataFrame, index: DataFrame, terms: DataFrame, window: int, keep) -> DataFrame:
     """Where whole windows of the items occur: key, item and hits, the positions of the words hit.
 
     Each posting of a rare term, moved back by the term's offset, says where its item would begin.
@@ -78,8 +78,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, index: DataFrame, terms: D
     """
     begins = (index.join(terms, "word").groupBy("key", "item", (F.col("position") - F.col("offset")).alias("begin"), "needed")
               .agg(F.count("*").alias("found")).where("found >= needed").select("key", "item", "begin"))
-    begins = stored(begins, "alignments")
-    texts = (docs.withColumn("key", document_key()).join(begins.select("key").distinct(), "key", "left_semi")
+    begins = keep(begins, "alignments")
+    texts = (possible(docs.withColumn("key", document_key()), begins, "key").where("possible")
              .select("key", words("text").alias("text_words")).dropDuplicates(["key"]))
     size = F.least(F.size("words"), F.lit(window))
     same = ("filter(sequence(0, size(words) - size), i -> begin + i >= 0 and "
@@ -116,25 +116,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     list in items. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    items = stored(benchmark.select("item_id", words("text").alias("words")).where("size(words) > 0").distinct()
-                   .withColumn("item", F.monotonically_increasing_id()), "items")
-    spots = stored(counted_words(docs, items), "item-words")
-    lookup = stored(rarest_terms(spots, window, terms), "rare-terms")
-    loose = stored(near_terms(spots, within, near), "near-terms")
-    index = stored(postings(docs, lookup.select("word").union(loose.select("word"))), "postings")
-    found = phrase_matches(docs, items, index, lookup, window)
-    hits = (found.join(items.select("item", "item_id"), "item").select("key", "item_id", F.explode("hits").alias("hit")).groupBy("key")
-            .agg(F.count_distinct("hit").alias("n_hit"),
-                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    close = (proximity_matches(index, loose, within).join(loose.select("item", "needed").distinct(), "item")
-             .where("near_terms >= needed"))
-    close = close.groupBy("key").agg(F.count("*").alias("n_near_items"))
-    marks = stored(hits.join(close, "key", "full"), "contamination")
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    counted = F.size(F.array_remove(F.split("text", BREAKS), ""))
-    return (docs.select("doc_id", document_key().alias("key"), F.coalesce(counted, F.lit(0)).cast("long").alias("n_words"))
-            .join(marks, "key", "left")
-            .select("doc_id", "key", "n_words", n_hit.alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-                    ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
-                    F.coalesce("n_near_items", F.lit(0)).alias("n_near_items")))
+    with scratch(docs.sparkSession) as keep:
+        items = keep(benchmark.select("item_id", words("text").alias("words")).where("size(words) > 0").distinct()
+                     .withColumn("item", F.monotonically_increasing_id()), "items")
+        spots = keep(counted_words(docs, items, keep), "item-words")
+        lookup = keep(rarest_terms(spots, window, terms), "rare-terms")
+        loose = keep(near_terms(spots, within, near), "near-terms")
+        index = keep(postings(docs, lookup.select("word").union(loose.select("word"))), "postings")
+        found = phrase_matches(docs, items, index, lookup, window, keep)
+        hits = (found.join(items.select("item", "item_id"), "item").select("key", "item_id", F.explode("hits").alias("hit")).groupBy("key")
+                .agg(F.count_distinct("hit").alias("n_hit"),
+                     F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
+        close = (proximity_matches(index, loose, within).join(loose.select("item", "needed").distinct(), "item")
+                 .where("near_terms >= needed"))
+        close = close.groupBy("key").agg(F.count("*").alias("n_near_items"))
+        marks = keep(hits.join(close, "key", "full"), "contamination")
+        n_hit = F.coalesce("n_hit", F.lit(0))
+        counted = F.size(F.array_remove(F.split("text", BREAKS), ""))
+        marked = docs.select("doc_id", document_key().alias("key"), F.coalesce(counted, F.lit(0)).cast("long").alias("n_words")).join(marks, "key", "left")
+        return stored(marked.select(
+            "doc_id", "key", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+            ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
+            F.coalesce("n_near_items", F.lit(0)).alias("n_near_items")), "contamination")

@@ -6,49 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
-from loglens.plans.workspace import stored
+from loglens.llm.shingle_sets import confirmed, mixed, named_components, near_pairs, parity, set_id, shingles, word_hashes
+from loglens.llm.tables import possible
+from loglens.plans.workspace import scratch, stored
 
 #: Counters of the word frequency sketch (a power of two) and how many travel in one row.
 COUNTERS, BLOCK = 1 << 20, 1 << 14
 #: Seeds of the token orders; each puts shingles with a rare word first, and orders equals by a hash of its own.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-#: Bits of the parity map that bounds how much two sets differ.
-PARITY = 1024
-#: Texts that share one prefix token are compared in blocks of about this many.
-GROUP = 2000
-
-MIX = np.uint64(0xFF51AFD7ED558CCD)
-
-
-def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
-    values = (values ^ np.uint64(seed)) * MIX
-    return (values ^ (values >> np.uint64(32))) * MIX
-
-
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """The 64-bit hashes of a text's words in their order, A-Z lower-cased."""
-    return np.array([xxhash.xxh3_64_intdigest(w) for w in (text or b"").lower().split()], np.uint64)
-
-
-def shingles(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct hashes of a text's word shingles, and where each first begins.
-
-    A text of fewer words than `size` has one shingle, the whole sequence; without words it has none.
-    """
-    size = min(size, len(words))
-    found = np.full(len(words) - size + 1 if size else 0, size, np.uint64)
-    for k in range(size):
-        found = _mixed(found, k) + words[k:len(words) - size + 1 + k]
-    return np.unique(_mixed(found, size), return_index=True)
-
-
-def _set_id(tokens: np.ndarray) -> bytes | None:
-    return xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
 
 
 def _set_ids(size: int, id_type: str):
@@ -64,7 +33,7 @@ def _set_ids(size: int, id_type: str):
                 counters += np.bincount(np.concatenate(texts) & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
             sets = [shingles(w, size)[0] for w in texts]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.binary()),
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_id, sets), pa.binary()),
                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], ["doc_id", "n_shingles", "set_id", "block", "counts"])
         blocks = [(k, part) for k, part in enumerate(counters.reshape(-1, BLOCK)) if part.any()]
         yield pa.RecordBatch.from_arrays([
@@ -75,18 +44,6 @@ def _set_ids(size: int, id_type: str):
     return run
 
 
-def _contents(size: int):
-    """The whole sets of a few documents."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(word_hashes(t), size)[0] for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["set_id", "content"])
-
-    return run
-
-
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -111,97 +68,44 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, kind.to_pandas_dtype()), *parts]), kind))
 
 
+def _first_tokens(words: np.ndarray, tokens: np.ndarray, begins: np.ndarray, rank: np.ndarray, size: int, percent: int,
+                  orders: tuple[int, ...]) -> list[np.ndarray]:
+    """The first tokens of a set under each order, as many as a similar set must share one of."""
+    length = len(tokens) + percent * len(tokens) // -100 + 1
+    common = rank[words & np.uint64(COUNTERS - 1)]
+    common = np.min([common[np.minimum(begins + k, len(words) - 1)] for k in range(size)], axis=0).astype(np.uint64) << np.uint64(56)
+    return [tokens[np.argpartition(common | (mixed(tokens, seed) >> np.uint64(8)), length - 1)[:length]] for seed in orders]
+
+
 def _prefixes(classes, size: int, percent: int):
-    """The first tokens of every set under each order, as many as a similar set must share one of."""
+    """Every set with its first tokens under the first order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = classes.value
         for batch in batches:
             texts = [word_hashes(t) for t in batch.column("text").to_pylist()]
             batch = batch.filter(pa.array([len(w) > 0 for w in texts], pa.bool_()))
-            sets, firsts, bits = [], [[] for _ in ORDERS], []
-            for words in filter(len, texts):
-                tokens, begins = shingles(words, size)
-                sets.append(tokens)
-                length = len(tokens) + percent * len(tokens) // -100 + 1
-                common = rank[words & np.uint64(COUNTERS - 1)]
-                common = np.min([common[np.minimum(begins + k, len(words) - 1)] for k in range(size)], axis=0).astype(np.uint64) << np.uint64(56)
-                for seed, found in zip(ORDERS, firsts, strict=True):
-                    order = common | (_mixed(tokens, seed) >> np.uint64(8))
-                    found.append(tokens[np.argpartition(order, length - 1)[:length]].view(np.int64))
-                odd = np.bincount((tokens >> np.uint64(24)) % np.uint64(PARITY), minlength=PARITY) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            texts = [w for w in texts if len(w)]
+            sets = [shingles(words, size) for words in texts]
+            firsts = [_first_tokens(words, *found, classes.value, size, percent, ORDERS[:1])[0] for words, found in zip(texts, sets, strict=True)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(map(_set_id, sets), pa.binary()), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
-                _lists(firsts[0], pa.int64()), _lists([x.astype(np.int32) for x in firsts[1]], pa.int32()),
-                _lists([x.astype(np.int32) for x in firsts[2]], pa.int32()), pa.array(bits, pa.binary())],
-                ["set_id", "text_hash", "n_shingles", "first1", "first2", "first3", "parity"])
+                pa.array([set_id(s) for s, _ in sets], pa.binary()), batch.column("text_hash"), pa.array([len(s) for s, _ in sets], pa.int64()),
+                _lists([x.view(np.int64) for x in firsts], pa.int64()), pa.array([parity(s) for s, _ in sets], pa.binary())],
+                ["set_id", "text_hash", "n_shingles", "first", "parity"])
 
     return run
 
 
-def _near_pairs(percent: int, one_each: bool):
-    """Pairs within each group whose sizes and parity maps allow the wanted similarity.
-
-    Rows come sorted by group. Row i is compared with row i + 1, then i + 2 and so on, all groups
-    at once. With `one_each`, a row is done once it has found a partner, so that a group of n rows
-    gives fewer than n pairs.
-    """
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        keys = [rows.column(c).to_numpy() for c in ("token", "low", "high")]
-        size, own, low, high = (rows.column(c).to_numpy() for c in ("n_shingles", "own", "low", "high"))
-        group = np.concatenate([[0], np.cumsum(np.any([k[1:] != k[:-1] for k in keys], axis=0))])
-        parity = np.frombuffer(b"".join(rows.column("parity").to_pylist()), np.uint64).reshape(len(rows), -1)
-        root = np.frombuffer(b"".join(rows.column("root").to_pylist()), np.uint64).reshape(len(rows), -1)
-        left, right, i, step = [], [], np.arange(len(rows)), 1
-        while True:
-            i = i[i < len(rows) - step]
-            i = i[group[i] == group[i + step]]
-            if not len(i):
-                break
-            j = i + step
-            fits = (root[i] != root[j]).any(axis=1) & ((low[i] == high[i]) | (own[i] != own[j]))
-            fits &= 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
-            at = np.flatnonzero(fits)
-            apart = np.bitwise_count(parity[i[at]] ^ parity[j[at]]).sum(axis=1, dtype=np.int64)
-            at = at[apart * (100 + percent) <= (100 - percent) * (size[i[at]] + size[j[at]])]
-            left.append(i[at])
-            right.append(j[at])
-            if one_each:
-                i = np.delete(i, at)
-            step += 1
-        sets = rows.column("set_id").combine_chunks()
-        take = [sets.take(pa.array(np.concatenate([np.zeros(0, np.int64), *x]))) for x in (left, right)]
-        return pa.RecordBatch.from_arrays(take, ["a", "b"])
+def _whole_sets(classes, size: int, percent: int):
+    """The content of a few sets, with their first tokens under the second and the third order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
         for batch in batches:
-            if not len(batch):
-                continue
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            keys = [rows.column(c).to_numpy() for c in ("token", "low", "high")]
-            last = len(rows) - int(np.argmin(np.append(np.all([k[::-1] == k[-1] for k in keys], axis=0), False)))
-            if last:
-                yield pairs(rows.slice(0, last))
-            rest = rows.slice(last)
-        if rest is not None:
-            yield pairs(rest)
-
-    return run
-
-
-def _verified(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("content_a").to_pylist(), batch.column("content_b").to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            texts = [w for w in map(word_hashes, batch.column("text").to_pylist()) if len(w)]
+            sets = [shingles(words, size) for words in texts]
+            firsts = [_first_tokens(words, *found, classes.value, size, percent, ORDERS[1:]) for words, found in zip(texts, sets, strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([set_id(s) for s, _ in sets], pa.binary()), pa.array([s.tobytes() for s, _ in sets], pa.binary()),
+                *(_lists([x[k].astype(np.int32) for x in firsts], pa.int32()) for k in range(2))], ["set_id", "content", "second", "third"])
 
     return run
 
@@ -224,54 +128,34 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     """
     id_type = "string" if docs.schema["doc_id"].dataType.typeName() == "string" else "long"
     docs = docs.select(F.col("doc_id").cast(id_type), F.col("text").cast("binary").alias("text"))
-    read = stored(docs.mapInArrow(_set_ids(shingle, id_type), f"doc_id {id_type}, n_shingles long, set_id binary, block int, counts binary"), "shingle-sets")
-    sets = read.where("block is null").select("doc_id", "n_shingles", "set_id")
-    classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(read.where("block is not null")))
-    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_hash"))
-    firsts = stored(texts.mapInArrow(_prefixes(classes, shingle, percent), "set_id binary, text_hash long, n_shingles long, "
-                                     "first1 array<long>, first2 array<int>, first3 array<int>, parity binary")
-                    .dropDuplicates(["set_id"]), "prefixes")
-
-    postings = firsts.select("set_id", "n_shingles", F.explode("first1").alias("token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    by_size = Window.partitionBy("token").orderBy("n_shingles")
-    near_size = postings.join(shared, "token").select(
-        "*", F.lag("n_shingles").over(by_size).alias("smaller"), F.lead("n_shingles").over(by_size).alias("larger"))
-    postings = stored(near_size.where(f"100 * smaller >= {percent} * n_shingles or 100 * n_shingles >= {percent} * larger")
-                      .drop("smaller", "larger"), "postings")
-    grouped = (postings.join(firsts.select("set_id", "parity"), "set_id")
-               .withColumn("blocks", F.ceil(F.col("sharing") / GROUP).cast("int"))
-               .withColumn("own", F.pmod(F.hash("set_id"), "blocks"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                       "own", "set_id", "n_shingles", "parity"))
-
-    def links(rows: DataFrame, one_each: bool) -> DataFrame:
-        pairs = (rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", F.xxhash64("token", "set_id"))
-                 .mapInArrow(_near_pairs(percent, one_each), "a binary, b binary")
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        pairs = stored(pairs, "pairs")
-        members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        members = stored(firsts.select("set_id", "text_hash", "first2", "first3").join(members, "set_id"), "members")
-        wanted = stored(members.select("text_hash").distinct(), "member-texts")
-        members = members.join(texts.join(wanted, "text_hash", "left_semi").select("text")
-                               .mapInArrow(_contents(shingle), "set_id binary, content binary").dropDuplicates(["set_id"]), "set_id")
-        members = stored(members.select("set_id", "first2", "first3", "content"), "member-sets")
-        for side in ("a", "b"):
-            pairs = pairs.join(members.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in members.columns)), side)
-        return stored(pairs.where(F.arrays_overlap("first2_a", "first2_b") & F.arrays_overlap("first3_a", "first3_b"))
-                      .select("a", "b", "content_a", "content_b").mapInArrow(_verified(percent), "a binary, b binary"), "links")
-
-    first = links(grouped.withColumn("root", F.col("set_id")), one_each=True)
-    roots = connected_components(first)
-    rest = links(grouped.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                 .withColumn("root", F.coalesce("root", "set_id")), one_each=False)
-    if not rest.isEmpty():
-        roots = connected_components(first.unionAll(rest))
-
-    named = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("lowest"))
-             .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
-    smallest = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return (sets.join(named.join(smallest, "root").select("set_id", "component_id"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    with scratch(docs.sparkSession) as keep:
+        read = keep(docs.mapInArrow(_set_ids(shingle, id_type), f"doc_id {id_type}, n_shingles long, set_id binary, block int, counts binary"), "shingle-sets")
+        sets = read.where("block is null").select("doc_id", "n_shingles", "set_id")
+        classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(read.where("block is not null")))
+        texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_hash"))
+        firsts = keep(texts.mapInArrow(_prefixes(classes, shingle, percent), "set_id binary, text_hash long, n_shingles long, first array<long>, parity binary")
+                      .dropDuplicates(["set_id"]), "prefixes")
+
+        # A token matters to sets of one size if another set of that size has it, or one of a size near enough.
+        postings = firsts.select("set_id", "n_shingles", F.explode("first").alias("token")).withColumn("spot", F.xxhash64("token", "n_shingles"))
+        by_size = Window.partitionBy("token").orderBy("n_shingles")
+        sizes = postings.groupBy("token", "n_shingles", "spot").agg(F.count("*").alias("n")).select(
+            "*", F.lag("n_shingles").over(by_size).alias("smaller"), F.lead("n_shingles").over(by_size).alias("larger"),
+            F.sum("n").over(Window.partitionBy("token")).alias("sharing"))
+        sizes = keep(sizes.where(f"n > 1 or 100 * smaller >= {percent} * n_shingles or 100 * n_shingles >= {percent} * larger")
+                     .select("token", "n_shingles", "spot", "sharing"), "shared-tokens")
+        postings = possible(postings, sizes, "spot").where("possible").join(sizes.drop("spot"), ["token", "n_shingles"])
+        postings = keep(postings.select("token", "sharing", "set_id", "n_shingles"), "postings")
+        grouped = postings.join(firsts.select("set_id", "parity"), "set_id")
+
+        def links(rows: DataFrame, one_each: bool) -> DataFrame:
+            return confirmed(near_pairs(rows, percent, one_each), firsts, texts, _whole_sets(classes, shingle, percent),
+                             "set_id binary, content binary, second array<int>, third array<int>", percent, keep, share=("second", "third"))
+
+        first = links(grouped.withColumn("root", F.col("set_id")), one_each=True)
+        roots = connected_components(first)
+        rest = links(grouped.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                     .withColumn("root", F.coalesce("root", "set_id")), one_each=False)
+        if not rest.isEmpty():
+            roots = connected_components(first.unionAll(rest))
+        return stored(named_components(sets, roots, keep), "similar-texts")

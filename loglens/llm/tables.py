@@ -35,6 +35,16 @@ def possible(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
             .withColumn("possible", F.coalesce(is_set, F.lit(False))).drop("map_row", "map"))
 
 
+def with_matches(docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
+    """Each row of `docs` as `doc`, with its `key` and what `found` has for that key, or nulls.
+
+    `found` has at most one row for each key, and no column named doc. Only rows that may have one are shuffled.
+    """
+    marked = possible(docs.select(F.struct("*").alias("doc"), key.alias("key")), found, "key")
+    return (marked.where("possible").join(found, "key", "left")
+            .unionByName(marked.where("not possible"), allowMissingColumns=True).drop("possible"))
+
+
 def numbered(rows: DataFrame, key: str, order: list[str], keep: Callable[[DataFrame, str], DataFrame], ties: str | None = None) -> DataFrame:
     """`rows` with their number within their key as `nr`, gapless from 0 in the given order, nulls first.
 

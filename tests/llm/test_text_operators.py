@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loglens.llm import components, grades, languages, packing, personal_data, phrase_index, quality_rules, queries
-from loglens.llm import similar_texts, token_files, toxicity, uniform_shards, wavelet
+from loglens.llm import shingle_sets, similar_texts, token_files, toxicity, uniform_shards, wavelet
 from loglens.llm.tokens import TextEncoder
 
 SCHEMA = "doc_id long, text string, score string, shard string, spans string, label string"
@@ -59,7 +59,7 @@ def groups_by_brute_force(texts):
 
 
 def test_similar_texts(spark, monkeypatch):
-    monkeypatch.setattr(similar_texts, "GROUP", 7)
+    monkeypatch.setattr(shingle_sets, "GROUP", 7)
     texts = list(ODD)
     for size in (12, 40, 90, 200):
         base = prose(size).split()
