@@ -16,7 +16,7 @@ from loglens.llm.personal_data import masked, personal_data
 from loglens.llm.phrase_index import contamination
 from loglens.llm.queries import table, tokenizer_json
 from loglens.llm.similar_texts import similar_texts
-from loglens.llm.tables import document_key
+from loglens.llm.tables import document_key, with_matches
 from loglens.plans.workspace import stored
 
 
@@ -37,19 +37,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Texts are similar when they share 80 % of their runs of five words. Of repeated rows one stays.
     """
-    rows = docs.withColumn("row_id", row_id())
-    found = similar_texts(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle=5, percent=80)
+    found = similar_texts(docs.select(row_id().alias("doc_id"), "text"), shingle=5, percent=80)
     copies = (found.groupBy("doc_id", "component_id").agg(F.count("*").alias("rows")).where("doc_id <> component_id or rows > 1")
-              .select(F.col("doc_id").alias("row_id"), F.expr("doc_id = component_id").alias("first")))
-    copies = stored(copies, "near-duplicates")
-    repeated = rows.join(copies.where("first"), "row_id", "left_semi").dropDuplicates(["row_id"])
-    return rows.join(copies, "row_id", "left_anti").unionByName(repeated).select(docs.columns)
+              .select(F.col("doc_id").alias("key"), F.expr("doc_id = component_id").alias("first")))
+    rows = with_matches(docs, row_id(), stored(copies, "near-duplicates"))
+    repeated = rows.where("first").dropDuplicates(["key"])
+    return rows.where("first is null").unionByName(repeated).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats the benchmark."""
-    found = contamination(docs, table(spark, tables_dir, "benchmark")).where("contaminated").select("key").distinct()
-    return docs.withColumn("key", document_key()).join(stored(found, "contaminated"), "key", "left_anti").select(docs.columns)
+    found = contamination(docs, table(spark, tables_dir, "benchmark")).where("contaminated").select("key", "contaminated").distinct()
+    return with_matches(docs, document_key(), stored(found, "contaminated")).where("contaminated is null").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences whose lengths are powers of two."""
+    """Tokenize the documents and cut them into sequences whose lengths are powers of two. A null text is an empty one."""
     return packed_sequences(docs, tokenizer_json())
 
 
