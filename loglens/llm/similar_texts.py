@@ -136,16 +136,18 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
         firsts = keep(texts.mapInArrow(_prefixes(classes, shingle, percent), "set_id binary, text_hash long, n_shingles long, first array<long>, parity binary")
                       .dropDuplicates(["set_id"]), "prefixes")
 
+        # Nearly all tokens belong to one set alone. Only their count is shuffled, and the sets of the others.
+        postings = firsts.select("set_id", "n_shingles", F.explode("first").alias("token"))
+        shared = keep(postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "shared-tokens")
+        postings = keep(possible(postings, shared, "token").where("possible").drop("possible"), "shared-postings")
         # A token matters to sets of one size if another set of that size has it, or one of a size near enough.
-        postings = firsts.select("set_id", "n_shingles", F.explode("first").alias("token")).withColumn("spot", F.xxhash64("token", "n_shingles"))
         by_size = Window.partitionBy("token").orderBy("n_shingles")
-        sizes = postings.groupBy("token", "n_shingles", "spot").agg(F.count("*").alias("n")).select(
+        sizes = postings.groupBy("token", "n_shingles").agg(F.count("*").alias("n")).select(
             "*", F.lag("n_shingles").over(by_size).alias("smaller"), F.lead("n_shingles").over(by_size).alias("larger"),
             F.sum("n").over(Window.partitionBy("token")).alias("sharing"))
         sizes = keep(sizes.where(f"n > 1 or 100 * smaller >= {percent} * n_shingles or 100 * n_shingles >= {percent} * larger")
-                     .select("token", "n_shingles", "spot", "sharing"), "shared-tokens")
-        postings = possible(postings, sizes, "spot").where("possible").join(sizes.drop("spot"), ["token", "n_shingles"])
-        postings = keep(postings.select("token", "sharing", "set_id", "n_shingles"), "postings")
+                     .select("token", "n_shingles", "sharing"), "sizes")
+        postings = keep(postings.join(sizes, ["token", "n_shingles"]).select("token", "sharing", "set_id", "n_shingles"), "postings")
         grouped = postings.join(firsts.select("set_id", "parity"), "set_id")
 
         def links(rows: DataFrame, one_each: bool) -> DataFrame:

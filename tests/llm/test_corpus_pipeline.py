@@ -32,3 +32,15 @@ def test_rows_with_shared_or_missing_ids_are_told_apart(spark, sf_dir):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(9, a), (10, b), (None, c), (-1, passage), (-1, "short")]))
     clean = corpus_pipeline.drop_contaminated(spark, docs, sf_dir)
     assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [*rows[:7], rows[8]]))
+
+
+def test_columns_of_any_name_and_empty_tables_pass_through(spark, sf_dir):
+    # Made-up rows with columns named like those that the stages use themselves.
+    schema = "doc_id long, text string, lang string, row_id string, key string, cuts string, possible string, doc string, map string, first string"
+    rows = [(k, f"mail me at user{k}@example.com {'abc'[k]}", "en", *"tuvwxyz") for k in range(3)]
+    docs = spark.createDataFrame(rows, schema)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated, corpus_pipeline.mask_personal_data):
+        after = stage(spark, docs, sf_dir)
+        assert after.columns == docs.columns
+        assert sorted(tuple(r)[2:] for r in after.collect()) == [tuple(r)[2:] for r in rows]
+        assert stage(spark, docs.limit(0), sf_dir).collect() == []

@@ -175,6 +175,19 @@ def test_identifiers_learned_from_context(spark):
     assert {texts[r.doc_id][s.start:s.end]: s.kind for r in rows for s in r.spans if s.learned} == {"555-0199": "phone", "ext55512": "phone"}
 
 
+def test_identifiers_are_marked_only_after_telling_words(spark):
+    # Made-up data. "write to" introduces addresses and six names, and only those names tell what "answer from" introduces.
+    texts = [f"{prose(2)} write to user{k}@mail.example now" for k in range(120)]
+    texts += [f"{words} jane{k}(at)corp again" for k in range(6) for words in ("write to", "answer from")] + ["answer from bob(at)corp again"]
+    texts += [f"{prose(5)} please call +1 555 01{k}23 45 now" for k in range(10, 30)]
+    plain = ["see chapter 2 of the book", "please call 2 friends", "no jane1(at)corp here"]
+    docs = documents(spark, texts + plain)
+    found = personal_data.personal_data(docs)
+    clean = {r.doc_id: r.text for r in personal_data.masked(docs, found).collect()}
+    assert [clean[len(texts) + k] for k in (0, 2)] == [plain[0], plain[2]]
+    assert not [t for t in clean.values() if re.match("(write|answer) .*corp", t)]
+
+
 # Tokens ------------------------------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
