@@ -53,7 +53,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected grade of each document: 0 poor, 1 good but toxic, 2 good. Poor ones are not kept."""
-    ratings = table(spark, tables_dir, "labels").selectExpr("doc_id", "if(quality = 1, 2 - toxic, 0) label")
+    graded = "case quality when 1 then 2 - toxic when 0 then 0 end label"
+    ratings = table(spark, tables_dir, "labels").selectExpr("doc_id", graded).where("label is not null")
     found = grades.grades(table(spark, tables_dir, "documents"), ratings)
     return found.select("doc_id", "expected_grade", F.col("at_least")[0].alias("p_good"), F.col("at_least")[1].alias("p_best"),
                         (F.col("at_least")[0] >= 0.5).alias("kept"))
