@@ -40,6 +40,14 @@ def test_both_reports_are_written_as_csv_from_one_result(spark, sf_dir, tmp_path
         assert bag(csv.collect()) == bag(both.where(F.col("report") == report).select("date", "key", "hits").collect())
 
 
+def test_access_log_report_is_read_back_from_its_csv_and_replaced(spark, sf_dir, tmp_path):
+    catalog.access_log_report(spark, sf_dir, k=1, csv_root=str(tmp_path), replace=True)
+    for k in (3, 3):  # the second run replaces what the first wrote
+        report = catalog.access_log_report(spark, sf_dir, k=k, csv_root=str(tmp_path), replace=True)
+    csv = read_report_csv(spark, f"{tmp_path}/top3hostsperday.csv", "date date, host string, hits bigint")
+    assert bag(csv.collect()) == bag(report.collect()) == bag(catalog.top_hosts_report(spark, sf_dir).collect())
+
+
 @pytest.mark.parametrize("line", [
     'a.example.com - - [01/Mar/2026:00:00:01 -0500] "GET /' + "x" * 50_000, "a." * 25_000, "a.b" * 16_000 + " -", '{"k":"v",' * 5_500,
     '"a ' * 16_000, '" ' * 25_000, '"a' + " " * 50_000, "[01/Mar/" * 6_000, " 12" * 16_000, "7" * 50_000])
