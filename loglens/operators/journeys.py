@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from loglens.plans.workspace import scratch, stored
 #: Share of its importance that a URL passes on to the URLs requested after it.
 PASSED_ON = 0.85
 
+#: Steps of a visit that are numbered together.
+NUMBERED_TOGETHER = 10_000
+
 
 def visit_steps(requests: DataFrame) -> DataFrame:
     """Each request with its visit and the URL that follows: host, visit, nr, endpoint, next_endpoint.
@@ -74,3 +79,47 @@ def url_rank(transitions: DataFrame, precision: float = 1e-6, rounds_at_once: in
             ranks = keep(ranks, "ranks")
         whole = ranks.agg(F.sum("weight")).first()[0]
         return stored(ranks.select("endpoint", (F.col("weight") / F.lit(whole)).alias("rank")), "url-rank")
+
+
+def url_steps(requests: DataFrame) -> DataFrame:
+    """The URLs of each visit in order, a URL requested again at once counting as one step: host, visit, nr, endpoint.
+
+    nr counts the steps of a visit from 0. Steps are numbered in blocks, so a visit that never ends is shared by many tasks.
+    """
+    left = ~F.col("endpoint").eqNullSafe(F.col("next_endpoint"))
+    steps = stored(visit_steps(requests).where(left)
+                   .select("host", "visit", "nr", "endpoint", F.floor(F.col("nr") / NUMBERED_TOGETHER).alias("block")), "steps")
+    earlier = Window.partitionBy("host", "visit").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (steps.groupBy("host", "visit", "block").agg(F.count(F.lit(1)).alias("n"))
+              .select("host", "visit", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    within = F.row_number().over(Window.partitionBy("host", "visit", "block").orderBy("nr"))
+    return steps.join(blocks, ["host", "visit", "block"]).select("host", "visit", (F.col("before") + within - 1).alias("nr"), "endpoint")
+
+
+def frequent_paths(requests: DataFrame, least: int = 2, one_in: int = 2000) -> DataFrame:
+    """Sequences of two or more URLs that many visits take one directly after another: urls and visits.
+
+    A path is frequent when at least ``least`` visits take it, and at least one in ``one_in`` of those with two or more steps.
+    Every part of a frequent path is frequent, so each round looks for longer ones only where two frequent paths
+    overlap by all but one step. Paths can have any length; the rounds end with the longest.
+    """
+    with scratch(requests.sparkSession) as keep:
+        steps = keep(url_steps(requests), "steps")
+        needed = max(least, -(-steps.where("nr = 1").count() // one_in))
+        places = steps.select("host", "visit", "nr", F.array("endpoint").alias("urls"))
+        paths = keep(_taken_by(places, needed), "paths")
+        found = [paths.limit(0)]
+        while not paths.isEmpty():
+            places = places.join(paths, "urls", "left_semi")
+            following = places.select("host", "visit", (F.col("nr") - 1).alias("nr"), F.element_at("urls", -1).alias("then"))
+            places = keep(places.join(following, ["host", "visit", "nr"])
+                          .select("host", "visit", "nr", F.array_append("urls", F.col("then")).alias("urls")), "places")
+            paths = keep(_taken_by(places, needed), "paths")
+            found.append(paths)
+        return stored(reduce(DataFrame.unionAll, found), "frequent-paths")
+
+
+def _taken_by(places: DataFrame, needed: int) -> DataFrame:
+    """Paths found in at least ``needed`` visits, with the number of those visits."""
+    return (places.select("urls", "host", "visit").distinct().groupBy("urls").agg(F.count(F.lit(1)).alias("visits"))
+            .where(F.col("visits") >= needed))

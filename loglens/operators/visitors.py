@@ -36,6 +36,43 @@ def visits_per_day(requests: DataFrame) -> DataFrame:
     )
 
 
+def half_hours(requests: DataFrame) -> DataFrame:
+    """One row for each host and half hour with a request (needs ``utc_ts``)."""
+    slot = F.window("utc_ts", f"{VISIT_GAP} seconds").start.cast("timestamp_ntz")
+    return requests.groupBy("host", slot.alias("slot")).agg(
+        F.min("utc_ts").alias("first"), F.max("utc_ts").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("content_size").cast("bigint").alias("bytes"))
+
+
+def visits(slots: DataFrame) -> DataFrame:
+    """All visits, from the rows of `half_hours`, several of one half hour allowed."""
+    slots = slots.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    by_slot = Window.partitionBy("host").orderBy("slot")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(by_slot) >= F.make_dt_interval(secs=F.lit(VISIT_GAP)), F.lit(True))
+    return (slots.withColumn("begins", begins)
+            .withColumn("started_at", F.last(F.when(F.col("begins"), F.col("first")), ignorenulls=True).over(by_slot))
+            .groupBy("host", "started_at")
+            .agg(F.max("last").alias("ended_at"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
+
+
+def peak_visits_per_day(visits: DataFrame) -> DataFrame:
+    """The most visits under way at once on each date, and the first instant with so many (needs started_at and ended_at).
+
+    Both ends of a visit belong to it, and a visit that runs past midnight counts on each of its dates. Visits are counted
+    by the second they begin or end in, so a day is at most 86,401 rows to the task that adds them up.
+    """
+    day = F.explode(F.sequence(F.col("started_at").cast("date"), F.col("ended_at").cast("date"))).alias("date")
+    midnight = F.col("date").cast("timestamp_ntz")
+    begin = F.struct(F.greatest("started_at", midnight).alias("at"), F.lit(1).alias("change"))
+    end = F.struct((F.col("ended_at") + F.expr("interval 1 second")).alias("at"), F.lit(-1).alias("change"))
+    changes = (visits.select("started_at", "ended_at", day).select("date", F.inline(F.array(begin, end)))
+               .where(F.col("at").cast("date") == F.col("date"))
+               .groupBy("date", "at").agg(F.sum("change").alias("change")))
+    under_way = changes.select("date", "at", F.sum("change").over(Window.partitionBy("date").orderBy("at")).alias("visits"))
+    most = F.max("visits").over(Window.partitionBy("date"))
+    return (under_way.withColumn("most", most).where("visits = most")
+            .groupBy("date").agg(F.max("visits").alias("peak_visits"), F.min("at").alias("peak_at")))
+
+
 def visitor_retention(clean: DataFrame) -> DataFrame:
     """How many of the hosts first seen on a date have requests on each later date, and their share."""
     days = clean.where(F.col("date").isNotNull()).select("host", "date").distinct()

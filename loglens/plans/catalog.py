@@ -367,3 +367,28 @@ def url_templates(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER
 def size_quantiles_per_url(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
     """Quantiles of the response sizes per day and URL of the log folder."""
     return pipeline.size_quantiles_per_url(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def frequent_paths(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Sequences of URLs that many visits of the log folder take one directly after another."""
+    return pipeline.frequent_paths(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def peak_visits_per_day(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """The most visits under way at once on each day of the log folder, and when."""
+    return pipeline.peak_visits_per_day(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def log_gaps(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Periods of an hour or more in which a server of the log folder logged nothing."""
+    return pipeline.log_gaps(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def heavy_networks(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """Networks that send at least 1 % of all requests in the log folder."""
+    return pipeline.heavy_networks(_lines(spark, tables_dir), _files(spark, tables_dir), folder)
+
+
+def publishable_log(spark: SparkSession, tables_dir: str, folder: str = LOG_FOLDER) -> DataFrame:
+    """The clean requests of the log folder in a form that can be given away."""
+    return pipeline.publishable_log(_lines(spark, tables_dir), _files(spark, tables_dir), folder)

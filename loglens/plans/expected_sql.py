@@ -351,3 +351,25 @@ VISITS_SQL = _REQUESTS + """
 SELECT host, min(utc_ts) AS started_at, max(utc_ts) AS ended_at, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
 FROM visits GROUP BY host, visit
 """
+
+PEAK_VISITS_PER_DAY_SQL = _REQUESTS + """
+, gaps AS (SELECT *, utc_ts - lag(utc_ts) OVER (PARTITION BY host ORDER BY utc_ts, path, line_no) AS gap FROM requests)
+, visits AS (
+    SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap >= INTERVAL 30 MINUTE)
+              OVER (PARTITION BY host ORDER BY utc_ts, path, line_no ROWS UNBOUNDED PRECEDING) AS visit
+    FROM gaps)
+, spans AS (SELECT min(utc_ts) AS started_at, max(utc_ts) AS ended_at FROM visits GROUP BY host, visit)
+, instants AS (
+    SELECT DISTINCT started_at AS instant FROM spans
+    UNION SELECT unnest(generate_series(date_trunc('day', started_at) + INTERVAL 1 DAY, ended_at, INTERVAL 1 DAY)) FROM spans)
+, counted AS (SELECT instant, count(*) AS visits FROM instants JOIN spans ON instant BETWEEN started_at AND ended_at GROUP BY instant)
+SELECT CAST(instant AS DATE) AS date, max(visits) AS peak_visits, arg_max(instant, (visits, -epoch(instant))) AS peak_at FROM counted GROUP BY ALL
+"""
+
+LOG_GAPS_SQL = "WITH " + _PARSED_LINES + "," + _SELECTED_LINES + f"""
+, instants AS (
+    SELECT DISTINCT server, {_log_ts('time')} + to_minutes(60 * CAST(substr(time, 23, 2) AS INTEGER) + CAST(substr(time, 25, 2) AS INTEGER)) AS instant
+    FROM selected_lines JOIN log_files USING (path) WHERE {_log_ts('time')} IS NOT NULL)
+, gaps AS (SELECT server, instant AS last_before, lead(instant) OVER (PARTITION BY server ORDER BY instant) AS first_after FROM instants)
+SELECT *, date_diff('second', last_before, first_after) AS seconds FROM gaps WHERE first_after >= last_before + INTERVAL 1 HOUR
+"""

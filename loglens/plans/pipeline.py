@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loglens.functions import fields
-from loglens.operators import approx, cleaning, crawlers, journeys, outages, parsing, quality, ranking, traffic, urls, visitors
+from loglens.operators import approx, cleaning, crawlers, journeys, networks, outages, parsing, publishing, quality, ranking, traffic, urls, visitors
 from loglens.sources import logfiles
 from loglens.plans.workspace import stored
 from loglens.sources.report_csv import write_report_csv
@@ -305,3 +305,30 @@ def url_templates(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
 def size_quantiles_per_url(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Quantiles of the response sizes per day and URL of the logs in ``folder``."""
     return urls.size_quantiles_per_url(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def frequent_paths(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Sequences of URLs that many visits in the logs of ``folder`` take."""
+    return journeys.frequent_paths(timed_requests(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def peak_visits_per_day(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The most visits under way at once on each day, in the logs of ``folder``."""
+    requests = timed_requests(logfiles.lines_in_folder(lines, files, folder))
+    return visitors.peak_visits_per_day(visitors.visits(visitors.half_hours(requests)))
+
+
+def log_gaps(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Periods of an hour or more without a line of a server, in the logs of ``folder``."""
+    selected = logfiles.lines_in_folder(lines, files, folder)
+    return outages.log_gaps(selected.select("path", fields.utc_timestamp(fields.time("value")).alias("utc_ts")), files)
+
+
+def heavy_networks(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Networks that send at least 1 % of all requests in the logs of ``folder``."""
+    return networks.heavy_networks(clean_lines(logfiles.lines_in_folder(lines, files, folder)))
+
+
+def publishable_log(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The clean requests in the logs of ``folder``, with pseudonyms and without rare URLs."""
+    return publishing.publishable_log(clean_lines(logfiles.lines_in_folder(lines, files, folder)))

@@ -8,11 +8,11 @@ anew; of each host, the latest ones count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.operators.visitors import VISIT_GAP
+from loglens.operators.visitors import half_hours, visits
 from loglens.plans import pipeline
 from loglens.streaming.ledger import committed_folders
 from loglens.streaming.streams import publish_version, start_stream
@@ -21,24 +21,6 @@ SLOTS = "host string, slot timestamp_ntz, first timestamp_ntz, last timestamp_nt
 VISITS = "host string, started_at timestamp_ntz, ended_at timestamp_ntz, requests bigint, bytes bigint"
 
 
-def half_hours(requests: DataFrame) -> DataFrame:
-    """One row for each host and half hour with a request (needs ``utc_ts``)."""
-    slot = F.window("utc_ts", f"{VISIT_GAP} seconds").start.cast("timestamp_ntz")
-    return requests.groupBy("host", slot.alias("slot")).agg(
-        F.min("utc_ts").alias("first"), F.max("utc_ts").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("content_size").cast("bigint").alias("bytes"))
-
-
-def visits(slots: DataFrame) -> DataFrame:
-    """All visits, from the rows of `half_hours`, several of one half hour allowed."""
-    slots = slots.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
-    by_slot = Window.partitionBy("host").orderBy("slot")
-    begins = F.coalesce(F.col("first") - F.lag("last").over(by_slot) >= F.make_dt_interval(secs=F.lit(VISIT_GAP)), F.lit(True))
-    return (slots.withColumn("begins", begins)
-            .withColumn("started_at", F.last(F.when(F.col("begins"), F.col("first")), ignorenulls=True).over(by_slot))
-            .groupBy("host", "started_at")
-            .agg(F.max("last").alias("ended_at"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
-
-
 def _table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     folders = committed_folders(spark, root)
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -53,6 +53,8 @@ CASES = {
     "error_bursts": (catalog.error_bursts, expected_sql.ERROR_BURSTS_SQL),
     "recovery_times": (catalog.recovery_times, expected_sql.RECOVERY_TIMES_SQL),
     "hourly_anomalies": (catalog.hourly_anomalies, expected_sql.HOURLY_ANOMALIES_SQL),
+    "peak_visits_per_day": (catalog.peak_visits_per_day, expected_sql.PEAK_VISITS_PER_DAY_SQL),
+    "log_gaps": (catalog.log_gaps, expected_sql.LOG_GAPS_SQL),
     "late_lines_per_file": (catalog.late_lines_per_file, expected_sql.LATE_LINES_PER_FILE_SQL),
 }
 
