@@ -1,21 +1,8 @@
-"""A stored table of hits per (date, key), merged in place as log lines arrive.
+"""A stored table of hits per (date, key) that grows as log lines arrive.
 
-Layout under the table root:
-
-* ``hits/date=D/b=N/v=V``: the rows of day D whose key hashes to bucket N,
-  in version V (key, hits);
-* ``report/date=D/v=V``: optionally, the top-K report of day D in version V;
-* ``_ledger``: completed merges, each listing the files it took and the
-  version it made current for every part it touched.
-
-A merge counts the new lines per (date, key), reads the current version of
-just the (day, bucket) parts they fall in, adds the counts and writes those
-parts as a new version (copy on write); other parts are not read or
-written. Late lines thus merge into older days, and a few of them rewrite a
-few buckets of that day. The merge's ledger entry is its last write, so
-until it exists readers keep the previous versions and a stopped merge is
-simply redone. A part's current version is the one named by the latest
-completed merge that touched it. NULL dates form a day of their own.
+Every run appends its own counts as Parquet, partitioned by date, and reading adds them up. Late lines thus count toward
+older days without rewriting them. With a report, each run also publishes the top K of the days
+it touched; of each day, the latest report counts. NULL dates form a day of their own.
 """
 
 from __future__ import annotations
@@ -28,154 +15,57 @@ from loglens.plans import pipeline
 from loglens.sources import logfiles
 from loglens.streaming.ledger import Run, RunLedger
 
-ENTRY_SCHEMA = "kind string, path string, date date, bucket int, version string"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Buckets a day's keys are split into; fixed for the life of a table.
-DEFAULT_BUCKETS = 8
-
 
 class DailyKeyHits:
-    """Hits per (date, ``key``) kept current by repeated merges.
+    """Hits per (date, ``key``) kept current by repeated runs, with a daily top-K report if ``report_k`` is given."""
 
-    Each day's rows are split into ``buckets`` by a hash of the key, and a
-    merge rewrites only the (day, bucket) parts its new counts fall in, so a
-    handful of late lines for a heavy day rewrites a handful of buckets,
-    not the whole day. The number of buckets is stored with the table;
-    opening it with another is an error.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str = "host", report_k: int | None = None,
-                 buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, key: str = "host", report_k: int | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.key = key
+        self.schema = f"`{key}` string, hits bigint, date date"
         self.report_k = ranking.check_k(report_k) if report_k is not None else None
-        self.buckets = buckets
-        self.ledger = RunLedger(spark, self.root)
-
-    # Reading ---------------------------------------------------------------------------------
-
-    def _entries(self) -> DataFrame:
-        return self.ledger.read(ENTRY_SCHEMA)
-
-    def taken_paths(self) -> DataFrame:
-        """Paths of the files counted by completed merges."""
-        return self._entries().where(F.col("kind") == "file").select("path")
-
-    def merged_runs(self) -> set[int]:
-        """Numbers of the completed merges."""
-        return set(self.ledger.run_ids())
-
-    def _current(self, kind: str) -> dict[tuple, str]:
-        # One row per (day, bucket) ever touched: as small as the calendar times the buckets.
-        parts = self._entries().where(F.col("kind").isin(kind, "buckets"))
-        latest = parts.groupBy("kind", "date", "bucket").agg(F.max_by("version", "run_id").alias("version")).collect()
-        stored = {r["bucket"] for r in latest if r["kind"] == "buckets"}
-        if stored - {self.buckets}:
-            raise ValueError(f"the table at {self.root} has {stored.pop()} buckets a day, not {self.buckets}")
-        return {(r["date"], r["bucket"]): r["version"] for r in latest if r["kind"] == kind}
-
-    @staticmethod
-    def _label(day) -> str:
-        return NULL_PARTITION if day is None else day.isoformat()
-
-    def _read_hits(self, parts: dict[tuple, str]) -> DataFrame:
-        schema = f"`{self.key}` string, hits bigint, date date, b int, v string"
-        paths = [f"{self.root}/hits/date={self._label(d)}/b={b}/v={v}" for (d, b), v in parts.items()]
-        if not paths:
-            return self.spark.createDataFrame([], schema).select("date", self.key, "hits")
-        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/hits").parquet(*paths)
-        return df.select("date", self.key, "hits")
+        self.ledger = RunLedger(spark, root)
 
     def read(self) -> DataFrame:
         """The stored table: date, key, hits."""
-        return self._read_hits(self._current("hits"))
-
-    def read_report(self) -> DataFrame:
-        """The published top-K report of every day: date, key, hits."""
-        schema = f"`{self.key}` string, hits bigint, date date, v string"
-        parts = self._current("report")
-        paths = [f"{self.root}/report/date={self._label(d)}/v={v}" for (d, _), v in parts.items()]
-        if not paths:
-            return self.spark.createDataFrame([], schema).select("date", self.key, "hits")
-        df = self.spark.read.schema(schema).option("basePath", f"{self.root}/report").parquet(*paths)
-        return df.select("date", self.key, "hits")
-
-    # Merging ---------------------------------------------------------------------------------
+        return self._added_up(self.ledger.read("hits", self.schema))
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _added_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy("date", self.key).agg(F.sum("hits").alias("hits"))
 
-    def merge(self, delta: DataFrame, run: Run, taken: DataFrame | None = None) -> int:
-        """Add ``delta`` (date, key, hits) to the table as merge ``run``; returns the days touched.
-
-        ``taken`` lists the files the delta was counted from; it is recorded
-        with the merge so the next run can skip them.
-        """
-        version = run.name.split("=", 1)[1]
-        delta = delta.select("date", self.key, F.col("hits").cast("bigint").alias("hits"))
-        delta_dir = f"{self.root}/delta/{run.name}"
-        delta.withColumn("b", self._bucket()).write.mode("errorifexists").parquet(delta_dir)
-        delta = self.spark.read.parquet(delta_dir)
-        touched = [(r["date"], r["b"]) for r in delta.select("date", "b").distinct().collect()]
-        current = self._current("hits")
-        old = self._read_hits({part: current[part] for part in touched if part in current})
-        merged = (
-            old.withColumn("b", self._bucket())
-            .unionByName(delta)
-            .groupBy("date", "b", self.key)
-            .agg(F.sum("hits").alias("hits"))
-            .withColumn("v", F.lit(version))
-        )
-        # Rebalancing by part gives about one file per (day, bucket) and lets adaptive execution
-        # split a heavy part over several tasks, instead of one file per task and part.
-        merged.hint("rebalance", "date", "b").write.mode("append").partitionBy("date", "b", "v").parquet(
-            f"{self.root}/hits"
-        )
-        new_hits = {part: version for part in touched}
-        days = sorted({d for d, _ in touched}, key=lambda d: (d is not None, d))
-        new_reports = {}
-        if self.report_k is not None and days:
-            state = {**current, **new_hits}
-            day_parts = {part: v for part, v in state.items() if part[0] in set(days)}
-            report = ranking.top_ranked(self._read_hits(day_parts), self.report_k)
-            report.withColumn("v", F.lit(version)).hint("rebalance", "date").write.mode("append").partitionBy(
-                "date", "v"
-            ).parquet(f"{self.root}/report")
-            new_reports = {(d, None): version for d in days}
-        self._commit(run, new_hits, new_reports, taken)
-        return len(days)
-
-    def _commit(self, run: Run, hits: dict[tuple, str], reports: dict[tuple, str],
-                taken: DataFrame | None) -> None:
-        rows = [("buckets", None, None, self.buckets, None)]
-        rows += [("hits", None, d, b, v) for (d, b), v in hits.items()]
-        rows += [("report", None, d, None, v) for (d, _), v in reports.items()]
-        entry = self.spark.createDataFrame(rows, ENTRY_SCHEMA)
-        if taken is not None:
-            files = taken.select(
-                F.lit("file").alias("kind"), "path", F.lit(None).cast("date").alias("date"),
-                F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("string").alias("version"),
-            )
-            entry = entry.unionByName(files)
-        self.ledger.commit(run, entry)
+    def read_report(self) -> DataFrame:
+        """The latest top-K report of every day: date, key, hits."""
+        reports = self.ledger.read("report", self.schema)
+        latest = reports.groupBy(F.col("date").alias("day")).agg(F.max("run").alias("latest"))
+        same_day = F.col("date").eqNullSafe(F.col("day")) & (F.col("run") == F.col("latest"))
+        return reports.join(latest, same_day, "left_semi").select("date", self.key, "hits")
+
+    def merge(self, counts: DataFrame, run: Run, taken: DataFrame | None = None) -> None:
+        """Add ``counts`` (date, key, hits) to the table as run ``run``; ``taken`` lists the files they come from."""
+        self._append("hits", counts, run)
+        if self.report_k is not None:
+            known = self.ledger.read("hits", self.schema, run)
+            days = known.where(F.col("run") == run.name.split("=")[1]).select(F.col("date").alias("day")).distinct()
+            touched = known.join(days, F.col("date").eqNullSafe(F.col("day")), "left_semi")
+            self._append("report", ranking.top_ranked(self._added_up(touched), self.report_k), run)
+        self._commit(run, taken)
+
+    def _append(self, part: str, rows: DataFrame, run: Run) -> None:
+        # Rebalancing gives about one file per day, and lets adaptive execution split a heavy day over several tasks.
+        rows = rows.select("date", self.key, F.col("hits").cast("bigint").alias("hits")).hint("rebalance", "date")
+        rows.write.partitionBy("date").parquet(f"{self.ledger.root}/{part}/{run.name}")
+
+    def _commit(self, run: Run, taken: DataFrame | None) -> None:
+        self.ledger.commit(run, taken)
 
 
 def merge_new_files(table: DailyKeyHits, lines: DataFrame, files: DataFrame, folder: str) -> dict:
-    """One run: count the clean lines of the files no merge took yet and merge them in.
-
-    The new file list is written and read back first, so the counts and the
-    recorded files are the same set even while the folder keeps growing.
-    """
+    """One run: count the clean lines of the files that no run took yet, and add them."""
     run = table.ledger.start()
-    files_dir = f"{table.root}/files/{run.name}"
-    new_files = logfiles.selected_files(files, folder).select("path").join(table.taken_paths(), "path", "left_anti")
-    new_files.write.mode("errorifexists").parquet(files_dir)
-    batch = table.spark.read.schema("path string").parquet(files_dir)
+    batch = table.ledger.new_files(files, folder, run)
     n_files = batch.count()
     if n_files == 0:
-        return {"run_id": None, "files": 0, "days": 0}
+        return {"run_id": None, "files": 0}
     batch_lines = lines.join(logfiles.bounded_broadcast(batch, logfiles.BROADCAST_FILE_LIMIT), "path", "left_semi")
-    delta = ranking.daily_hits(pipeline.clean_lines(batch_lines), table.key)
-    days = table.merge(delta, run, taken=batch)
-    return {"run_id": run.run_id, "files": n_files, "days": days}
+    table.merge(ranking.daily_hits(pipeline.clean_lines(batch_lines), table.key), run, taken=batch)
+    return {"run_id": run.run_id, "files": n_files}

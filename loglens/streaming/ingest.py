@@ -1,11 +1,9 @@
 """Append the clean rows of newly arrived log files to a stored table.
 
-Each run takes every selected file whose path no completed run took, parses
-and cleans its lines, and appends them as the run's own folder of the
-table; the run's ledger entry (the files it took) is written last. The
-stored table is the union of the row folders of completed runs, so it is
-appended to, never rewritten, and a stopped run leaves nothing that a
-reader or the next run would count.
+Each run takes every selected file whose path no completed run took, parses and cleans its lines, and
+appends them as the run's own folder of the table. The list of files it took is written last. The
+stored table is the union of the row folders of completed runs, so it is appended to, never
+rewritten, and a stopped run leaves nothing that a reader or the next run would count.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ CLEAN_TABLE_SCHEMA = (
     "path string, line_no bigint, host string, method string, endpoint string, protocol string, "
     "status int, content_size int, date date"
 )
-TAKEN_SCHEMA = "path string"
 
 
 @dataclass
@@ -34,6 +31,7 @@ class PendingRun:
     """A run whose rows are written but not yet recorded as complete."""
 
     run: Run
+    taken: DataFrame
     files: int
     rows_in: int
     rows_kept: int
@@ -47,44 +45,27 @@ class CleanLogTable:
         self.root = root.rstrip("/")
         self.ledger = RunLedger(spark, self.root)
 
-    def _rows_dir(self, run: Run) -> str:
-        return f"{self.root}/rows/{run.name}"
-
-    def _files_dir(self, run: Run) -> str:
-        return f"{self.root}/files/{run.name}"
-
-    def taken_paths(self) -> DataFrame:
-        """Paths of the files that completed runs took."""
-        return self.ledger.read(TAKEN_SCHEMA).select("path")
-
     def stage(self, lines: DataFrame, files: DataFrame, folder: str) -> PendingRun | None:
-        """Write the clean rows of the files not taken yet; None when there is none.
-
-        The new file list is written first and read back, so the rows and
-        the ledger entry describe the very same files even while the folder
-        keeps growing.
-        """
+        """Write the clean rows of the files not taken yet; None when there is none."""
         run = self.ledger.start()
-        new_files = logfiles.selected_files(files, folder).select("path").join(
-            self.taken_paths(), "path", "left_anti"
-        )
-        new_files.write.mode("errorifexists").parquet(self._files_dir(run))
-        batch = self.spark.read.schema(TAKEN_SCHEMA).parquet(self._files_dir(run))
+        batch = self.ledger.new_files(files, folder, run)
         n_files = batch.count()
         if n_files == 0:
             return None
         batch_lines = lines.join(logfiles.bounded_broadcast(batch, logfiles.BROADCAST_FILE_LIMIT), "path",
                                  "left_semi")
-        parsed, obs = pipeline.quality_observation(pipeline.parse_lines(batch_lines), f"ingest-{run.name}")
+        return self._append(batch_lines, run, batch, n_files)
+
+    def _append(self, lines: DataFrame, run: Run, taken: DataFrame, n_files: int) -> PendingRun:
+        parsed, obs = pipeline.quality_observation(pipeline.parse_lines(lines), f"ingest-{run.name}")
         clean = cleaning.clean_access_log(parsed).select(*pipeline.CLEAN_TABLE_COLUMNS)
-        clean.write.mode("errorifexists").parquet(self._rows_dir(run))
+        clean.write.mode("errorifexists").parquet(f"{self.root}/rows/{run.name}")
         figures = obs.get
-        return PendingRun(run, n_files, int(figures["rows_in"]), int(figures["rows_kept"]))
+        return PendingRun(run, taken, n_files, int(figures.get("rows_in", 0)), int(figures.get("rows_kept", 0)))
 
     def commit(self, pending: PendingRun) -> dict:
         """Record a staged run as complete and return its row counts."""
-        batch = self.spark.read.schema(TAKEN_SCHEMA).parquet(self._files_dir(pending.run))
-        self.ledger.commit(pending.run, batch)
+        self.ledger.commit(pending.run, pending.taken)
         counts = {
             "run_id": pending.run.run_id,
             "files": pending.files,
@@ -110,21 +91,9 @@ class CleanLogTable:
         """
         if run.run_id in self.ledger.run_ids():
             return {"run_id": run.run_id, "files": 0, "rows_in": 0, "rows_kept": 0, "rows_dropped": 0}
-        parsed, obs = pipeline.quality_observation(pipeline.parse_lines(lines), f"ingest-{run.name}")
-        clean = cleaning.clean_access_log(parsed).select(*pipeline.CLEAN_TABLE_COLUMNS)
-        clean.write.mode("errorifexists").parquet(self._rows_dir(run))
-        figures = obs.get
         files = lines.select("path").distinct()
-        files.write.mode("errorifexists").parquet(self._files_dir(run))
-        pending = PendingRun(run, self.spark.read.parquet(self._files_dir(run)).count(),
-                             int(figures.get("rows_in", 0)), int(figures.get("rows_kept", 0)))
-        return self.commit(pending)
+        return self.commit(self._append(lines, run, files, files.count()))
 
     def read(self) -> DataFrame:
         """The stored table: clean rows of every completed run."""
-        runs = self.ledger.read(TAKEN_SCHEMA).select("run_id", "attempt").distinct().collect()
-        paths = [self._rows_dir(Run(r["run_id"], r["attempt"])) for r in runs]
-        if not paths:
-            return self.spark.createDataFrame([], CLEAN_TABLE_SCHEMA)
-        return self.spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(*paths)
-
+        return self.ledger.read("rows", CLEAN_TABLE_SCHEMA).drop("run")

@@ -1,12 +1,9 @@
-"""A durable record of completed runs, kept next to the table it describes.
+"""Which files the completed runs of a table took.
 
-Every run writes its output into folders of its own (named by run number and
-a random attempt id) and only then writes one ledger entry, a small Parquet
-folder. Spark marks a finished write with ``_SUCCESS`` when its job commits,
-so an entry with that marker is a completed run and anything else is the
-leftover of an attempt that stopped: it is ignored, never read and never
-removed. A run stopped at any point and started again therefore neither
-loses nor repeats work.
+Every run appends folders of its own (named by run number and a random attempt id) and writes the
+list of its files last. Spark marks a finished write with ``_SUCCESS``, so a run with that mark on its list
+is complete. Anything else is the leftover of an attempt that stopped: it is never read and never
+removed. A run stopped at any point and started again therefore neither loses nor repeats work.
 
 One writer per table at a time is assumed.
 """
@@ -17,7 +14,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from loglens.sources import logfiles
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -28,17 +26,14 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_folders(spark: SparkSession, folder: str, wanted=lambda name: True) -> list[str]:
-    """Sub-folders of ``folder`` holding a completed Spark write, sorted by name.
-
-    Only those whose name is ``wanted`` are looked into.
-    """
+def committed_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` holding a completed Spark write, sorted by name."""
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
-        if status.isDirectory() and wanted(status.getPath().getName()):
+        if status.isDirectory():
             sub = status.getPath()
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sub, SUCCESS_MARKER)
             if fs.exists(marker):
@@ -70,78 +65,44 @@ class Run:
 
 
 class RunLedger:
-    """Completed runs of a job, stored as Parquet entries under ``{root}/_ledger``.
-
-    An entry is any DataFrame the job wants to remember about a run (for
-    example the files it took); the ledger adds ``run_id`` and ``attempt``.
-    """
+    """The completed runs of the table below ``root``, each with the files it took."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.folder = f"{self.root}/_ledger"
-
-    def _layout(self) -> tuple[str | None, int, list[str]]:
-        """The latest completed compaction (folder, highest run it covers) and the run folders above it."""
-        compacted = committed_folders(self.spark, self.folder, lambda name: name.startswith("upto="))
-        base, upto = None, -1
-        for path in compacted:
-            covered = run_id_of(path)
-            if covered > upto:
-                base, upto = path, covered
-        runs = committed_folders(self.spark, self.folder, lambda name: name.startswith("run=") and run_id_of(name) > upto)
-        return base, upto, runs
-
-    def _entries(self) -> list[str]:
-        base, _, runs = self._layout()
-        return ([base] if base else []) + runs
 
     def run_ids(self) -> list[int]:
-        """Numbers of the completed runs, ascending.
-
-        Runs complete in order, so a compaction covering run N stands for
-        every run up to N.
-        """
-        _, upto, runs = self._layout()
-        return list(range(0, upto + 1)) + sorted(run_id_of(p) for p in runs)
-
-    def compact(self, schema: str) -> str | None:
-        """Fold every completed entry into one folder, so later runs read one folder, not one per run.
-
-        The new folder, named for the highest run it covers, is complete only
-        when Spark's commit marks it; until then readers keep the old layout.
-        Nothing is removed. Returns the new folder, or None when nothing needs folding.
-        """
-        base, _, runs = self._layout()
-        if not runs:
-            return None
-        upto = max(run_id_of(p) for p in runs)
-        target = f"{self.folder}/upto={upto:010d}-{uuid.uuid4().hex[:12]}"
-        self.read(schema).write.mode("errorifexists").parquet(target)
-        return target
+        """Numbers of the completed runs, ascending."""
+        return committed_run_ids(self.spark, f"{self.root}/files")
 
     def start(self) -> Run:
         """A new attempt at the next run number."""
-        ids = self.run_ids()
-        return Run((ids[-1] + 1) if ids else 1, uuid.uuid4().hex[:12])
+        return self.start_at(max(self.run_ids(), default=0) + 1)
 
     def start_at(self, run_id: int) -> Run:
         """A new attempt at a given run number (for runs numbered by a stream's batch id)."""
         return Run(run_id, uuid.uuid4().hex[:12])
 
-    def read(self, schema: str) -> DataFrame:
-        """All entries of completed runs, with run_id and attempt (empty with ``schema`` when none)."""
-        paths = self._entries()
-        if not paths:
-            return self.spark.createDataFrame([], f"{schema}, run_id bigint, attempt string")
-        return self.spark.read.schema(f"{schema}, run_id bigint, attempt string").parquet(*paths)
-
-    def commit(self, run: Run, entry: DataFrame) -> None:
-        """Record ``run`` as complete, with ``entry`` as its rows. This is the run's last write."""
-        (
-            entry.withColumn("run_id", F.lit(run.run_id).cast("bigint"))
-            .withColumn("attempt", F.lit(run.attempt))
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .parquet(f"{self.folder}/{run.name}")
-        )
+    def read(self, part: str, schema: str, *others: Run) -> DataFrame:
+        """What completed runs, and the ``others``, wrote below ``part``, with the folder name of each run as ``run``."""
+        names = [path.rsplit("/", 1)[-1] for path in committed_folders(self.spark, f"{self.root}/files")] + [r.name for r in others]
+        schema = f"{schema}, run string"
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.root}/{part}"
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{name}" for name in names])
+
+    def new_files(self, files: DataFrame, folder: str, run: Run) -> DataFrame:
+        """Paths of the log files in ``folder`` that no completed run took.
+
+        They are written and read back, so all steps of the run see the same files while the folder grows.
+        """
+        listed = f"{self.root}/listed/{run.name}"
+        taken = self.read("files", "path string").select("path")
+        logfiles.selected_files(files, folder).select("path").join(taken, "path", "left_anti").write.parquet(listed)
+        return self.spark.read.schema("path string").parquet(listed)
+
+    def commit(self, run: Run, files: DataFrame | None = None) -> None:
+        """Record ``run`` as complete, with the paths it took. This is the run's last write."""
+        files = self.spark.createDataFrame([], "path string") if files is None else files.select("path")
+        files.coalesce(1).write.parquet(f"{self.root}/files/{run.name}")

@@ -145,7 +145,7 @@ def merge_line_batch(table: DailyKeyHits, batch: DataFrame, batch_id: int) -> bo
 
     A batch that a completed merge already holds is skipped; returns whether it merged.
     """
-    if batch_id in table.merged_runs():
+    if batch_id in table.ledger.run_ids():
         return False
     delta = ranking.daily_hits(pipeline.clean_lines(batch), table.key)
     table.merge(delta, table.ledger.start_at(batch_id))
@@ -156,8 +156,8 @@ def stream_top_per_day(lines: DataFrame, table: DailyKeyHits, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep a daily top-K report of ``table.key`` current while lines arrive.
 
-    Each micro-batch counts its clean lines per (date, key) and merges them
-    into ``table`` as merge number ``batch_id``; the table republishes the
+    Each micro-batch counts its clean lines per (date, key) and adds them
+    to ``table`` as run number ``batch_id``; the table republishes the
     report of the days the batch touched. Late lines count toward the date
     written in them.
     """

@@ -12,7 +12,6 @@ from loglens.plans import catalog, jobs, pipeline
 from loglens.sources import logfiles
 from loglens.sources.report_csv import read_report_csv
 from loglens.streaming import streams
-from loglens.streaming.daily_hits import DailyKeyHits
 from tests.helpers import LINE_SCHEMA, bag, lines_df
 
 # Log lines made up for these tests.
@@ -97,13 +96,6 @@ def test_gzip_streams_read_files_with_old_dates(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
-def test_daily_hits_refuse_another_number_of_buckets(spark, tmp_path):
-    table = DailyKeyHits(spark, str(tmp_path), buckets=8)
-    table.merge(spark.sql("select date'2026-03-01' date, 'a.b' host, 1L hits"), table.ledger.start())
-    with pytest.raises(ValueError, match="8 buckets"):
-        DailyKeyHits(spark, str(tmp_path), buckets=16).read()
-
-
 def test_heavy_hitters_refuse_a_share_beyond_the_candidates(spark):
     with pytest.raises(ValueError, match="candidates"):
         approx.approx_heavy_hitters_per_day(spark.sql("select date'2026-03-01' date, 'a' host"), "host", share=0.0001)

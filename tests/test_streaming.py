@@ -166,38 +166,31 @@ def test_replayed_micro_batches_change_nothing(spark):
     assert ingest.read().count() == 3
 
 
-def test_late_line_rewrites_one_bucket(spark):
-    root = workspace.fresh_dir(spark, "bucket-test")
-    table = DailyKeyHits(spark, root, report_k=2, buckets=8)
-    d1 = dt.date(2026, 3, 1)
-    first = spark.createDataFrame([(d1, f"h{i}.example.org", i + 1) for i in range(40)],
-                                  "date date, host string, hits bigint")
-    table.merge(first, table.ledger.start())
-    late = spark.createDataFrame([(d1, "h3.example.org", 100)], "date date, host string, hits bigint")
+def test_late_line_is_added_to_its_day(spark):
+    table = DailyKeyHits(spark, workspace.fresh_dir(spark, "late-test"), report_k=2)
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    schema = "date date, host string, hits bigint"
+    first = [(d1, f"h{i}.example.org", i + 1) for i in range(40)] + [(None, "h1.example.org", 7), (d2, "h2.example.org", 5)]
+    table.merge(spark.createDataFrame(first, schema), table.ledger.start())
+    late = [(d1, "h3.example.org", 100), (None, "h2.example.org", 9)]
     run = table.ledger.start()
-    table.merge(late, run)
-    entry = table._entries().where(F.col("run_id") == run.run_id)
-    assert entry.where("kind = 'hits'").count() == 1  # one bucket of the day rewritten
-    got = {r.host: r.hits for r in table.read().collect()}
+    table.merge(spark.createDataFrame(late, schema), run)
+    republished = table.ledger.read("report", table.schema).where(F.col("run") == run.name.split("=")[1])
+    assert {r.date for r in republished.collect()} == {d1, None}  # the day without new lines keeps its report
+    got = {r.host: r.hits for r in table.read().where(F.col("date") == d1).collect()}
     assert got["h3.example.org"] == 104 and len(got) == 40 and sum(got.values()) == sum(range(1, 41)) + 100
-    report = {(r.host, r.hits) for r in table.read_report().collect()}
-    assert report == {("h3.example.org", 104), ("h39.example.org", 40)}
+    report = {(r.date, r.host, r.hits) for r in table.read_report().collect()}
+    assert report == {(d1, "h3.example.org", 104), (d1, "h39.example.org", 40), (d2, "h2.example.org", 5),
+                      (None, "h2.example.org", 9), (None, "h1.example.org", 7)}
 
 
-def test_compacted_ledger_keeps_every_run(spark):
+def test_runs_continue_after_a_reopened_table(spark):
     lines, files = tables(spark)
-    table = CleanLogTable(spark, workspace.fresh_dir(spark, "compact-test"))
-    table.ingest(lines, files.where(F.col("path") == "logs/a.gz"), "logs")
-    table.ingest(lines, files.where(F.col("path") != "logs/c.gz"), "logs")
-    assert table.ledger.compact("path string") is not None
-    assert table.ledger.run_ids()[-1] == 2 and len(table.ledger._entries()) == 1
+    root = workspace.fresh_dir(spark, "reopen-test")
+    CleanLogTable(spark, root).ingest(lines, files.where(F.col("path") == "logs/a.gz"), "logs")
+    CleanLogTable(spark, root).ingest(lines, files.where(F.col("path") != "logs/c.gz"), "logs")
+    table = CleanLogTable(spark, root)
+    assert table.ledger.run_ids() == [1, 2]
     assert table.ingest(lines, files, "logs")["run_id"] == 3
     assert table.ingest(lines, files, "logs")["files"] == 0
     assert bag(table.read().collect()) == bag(expected_clean(spark).collect())
-    hits_root = workspace.fresh_dir(spark, "compact-hits")
-    hits = DailyKeyHits(spark, hits_root)
-    merge_new_files(hits, lines, files.where(F.col("path") == "logs/a.gz"), "logs")
-    before = {(r.date, r.host): r.hits for r in hits.read().collect()}
-    from loglens.streaming.daily_hits import ENTRY_SCHEMA
-    hits.ledger.compact(ENTRY_SCHEMA)
-    assert {(r.date, r.host): r.hits for r in hits.read().collect()} == before
