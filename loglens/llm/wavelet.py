@@ -33,7 +33,8 @@ class WaveletMatrix:
             bits = np.packbits(np.append(ones, np.zeros(-len(ids) % STRIDE, bool)), bitorder="little")
             counts = np.bitwise_count(bits.view(np.uint64)).reshape(-1, STRIDE // 64).sum(axis=1, dtype=np.uint64)
             planes.append((int(len(ids) - ones.sum()), np.concatenate([np.zeros(1, np.uint64), np.cumsum(counts, dtype=np.uint64)]), bits))
-            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
+            if bit:
+                ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])
         return cls(len(ids), planes, doc_ids, ends)
 
     def to_bytes(self) -> bytes:
@@ -64,11 +65,12 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in their order."""
-        ids = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.size, kind)
         for bit, (zeros, _, bits) in enumerate(reversed(self.planes)):
-            ones = np.unpackbits(bits, count=self.size, bitorder="little").astype(bool)
+            ones = np.unpackbits(bits, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(ids)
-            above[~ones], above[ones] = ids[:zeros], ids[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~ones)], above[np.flatnonzero(ones)] = ids[:zeros], ids[zeros:] | kind(1 << bit)
             ids = above
         return ids
 

@@ -218,6 +218,14 @@ def test_token_files(spark, tokenizer, tmp_path):
     assert sorted(map(tuple, token_files.read_token_files(files).collect())) == want
 
 
+def test_token_files_tell_missing_ids_from_others(spark, tokenizer, tmp_path):
+    docs = spark.createDataFrame([(0, "a"), (None, "b c"), (-1, "d"), (None, None), (-1, "e f g")], "doc_id long, text string")
+    files = token_files.write_token_files(docs, tokenizer, f"file://{tmp_path}/t", file_tokens=2)
+    rows = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None, None, -1, -1, 0]
+    assert sum(r.n_tokens for r in rows) == 12 and rows[0].start == 0
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 3000])
 def test_wavelet_matrix(size):
     ids = np.random.default_rng(size).integers(0, 40, size).astype(np.uint32)
