@@ -25,11 +25,12 @@ def visit_steps(requests: DataFrame) -> DataFrame:
 
     Requests in one slot of 30 minutes share a visit, so visits are put together from one short row per
     host and slot. The requests of a slot are ordered among themselves, and its last one leads to the first of
-    the next slot. No task needs all requests of a host, nor a visit that never ends.
+    the next slot. No task needs all requests of a host, nor a visit that never ends. Requests are shuffled once, for both uses.
     """
     seconds = (F.col("utc_ts") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second").cast("bigint")
     timed = (requests.select("host", "endpoint", "path", "line_no", seconds.alias("at"))
-             .withColumn("slot", F.floor(F.col("at") / VISIT_GAP)))
+             .withColumn("slot", F.floor(F.col("at") / VISIT_GAP))
+             .where("host is not null and slot is not null").repartition("host", "slot"))
     by_slot = Window.partitionBy("host").orderBy("slot")
     gap = F.col("first.at") - F.lag("last").over(by_slot)
     slots = (
@@ -62,23 +63,28 @@ def url_rank(transitions: DataFrame, precision: float = 1e-6, rounds_at_once: in
     what goes where visits end, is spread evenly over all URLs. So ranks are in proportion to a sum over ever longer ways: one
     for the URL itself, plus what arrives there over one step, over two, and so on. Rounds add one step each, until
     the last one adds less than ``precision`` of its sum to every URL. Each table stored on the way holds several rounds.
+    Rounds move the number of a URL instead of its text.
     """
     with scratch(transitions.sparkSession) as keep:
         transitions = keep(transitions, "transitions")
-        total = transitions.where("from_endpoint is not null").groupBy("from_endpoint").agg(F.sum("times").alias("total"))
-        links = keep(transitions.where("to_endpoint is not null").join(total, "from_endpoint")
-                     .select(F.col("from_endpoint").alias("endpoint"), "to_endpoint", (PASSED_ON * F.col("times") / F.col("total")).alias("share")), "links")
         urls = transitions.select(F.explode(F.array("from_endpoint", "to_endpoint")).alias("endpoint")).where("endpoint is not null").distinct()
-        ranks = keep(urls.select("endpoint", F.lit(1.0).alias("weight"), F.lit(1.0).alias("added")), "ranks")
+        urls = keep(urls.withColumn("url", F.monotonically_increasing_id()), "urls")
+        source, target = (urls.select(F.col("endpoint").alias(f"{side}_endpoint"), F.col("url").alias(name)) for side, name in (("from", "url"), ("to", "to_url")))
+        steps = keep(transitions.join(source, "from_endpoint").select("url", "to_endpoint", "times")
+                     .join(target, "to_endpoint", "left").select("url", "to_url", "times"), "steps")
+        total = steps.groupBy("url").agg(F.sum("times").alias("total"))
+        links = keep(steps.where("to_url is not null").join(total, "url")
+                     .select("url", "to_url", (PASSED_ON * F.col("times") / F.col("total")).alias("share")), "links")
+        ranks = urls.select("url", F.lit(1.0).alias("weight"), F.lit(1.0).alias("added"))
         while not ranks.where(F.col("added") > precision * F.col("weight")).isEmpty():
             for _ in range(rounds_at_once):
-                arriving = (links.join(ranks, "endpoint").groupBy(F.col("to_endpoint").alias("endpoint"))
+                arriving = (links.join(ranks, "url").groupBy(F.col("to_url").alias("url"))
                             .agg(F.sum(F.col("share") * F.col("added")).alias("arriving")))
                 added = F.coalesce("arriving", F.lit(0.0))
-                ranks = ranks.join(arriving, "endpoint", "left").select("endpoint", (F.col("weight") + added).alias("weight"), added.alias("added"))
+                ranks = ranks.join(arriving, "url", "left").select("url", (F.col("weight") + added).alias("weight"), added.alias("added"))
             ranks = keep(ranks, "ranks")
         whole = ranks.agg(F.sum("weight")).first()[0]
-        return stored(ranks.select("endpoint", (F.col("weight") / F.lit(whole)).alias("rank")), "url-rank")
+        return stored(ranks.join(urls, "url").select("endpoint", (F.col("weight") / F.lit(whole)).alias("rank")), "url-rank")
 
 
 def url_steps(requests: DataFrame) -> DataFrame:

@@ -32,6 +32,13 @@ def test_a_host_without_pauses_has_one_visit_over_all_half_hours(spark):
     assert len({s.visit for s in steps}) == 1
 
 
+def test_requests_are_shuffled_once_for_their_visits(spark):
+    steps = journeys.visit_steps(requests(spark, [line("a.example", k, f"/{k}") for k in range(20)]))
+    steps.collect()
+    final = steps._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in final  # the second one names the first
+
+
 def test_transitions_add_up(spark, sf_dir):
     found = catalog.url_transitions(spark, sf_dir).collect()
     into, out = Counter(), Counter()
