@@ -91,12 +91,13 @@ def publish_version(batch: DataFrame, batch_id: int, out_root: str, files: int |
 
     A replayed batch (after a stop between the write and the checkpoint
     commit) finds its version already complete and writes nothing; returns
-    whether it wrote.
+    whether it wrote. Only the finished rows come together in these files; the tasks
+    that make them stay apart, each with the memory of its own part.
     """
     if batch_id in committed_run_ids(batch.sparkSession, out_root):
         return False
     run = Run(batch_id, uuid.uuid4().hex[:12])
-    batch = batch.coalesce(files) if files else batch
+    batch = batch.repartition(files) if files else batch
     batch.write.mode("errorifexists").parquet(f"{out_root}/{run.name}")
     return True
 

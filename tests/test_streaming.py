@@ -1,6 +1,8 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loglens.plans import pipeline, workspace
@@ -166,6 +168,18 @@ def test_replayed_micro_batches_change_nothing(spark):
     assert ingest.read().count() == 3
 
 
+def test_a_published_result_is_made_by_many_tasks(spark):
+    def task(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64())], ["task"])
+
+    root = workspace.fresh_dir(spark, "publish-test")
+    assert streams.publish_version(spark.range(0, 8, 1, 4).mapInArrow(task, "task bigint"), 0, root)
+    published = streams.read_latest_version(spark, root, "task bigint")
+    assert len(published.inputFiles()) == 1
+    assert sorted({r.task for r in published.collect()}) == [0, 1, 2, 3]
+
+
 def test_late_line_is_added_to_its_day(spark):
     table = DailyKeyHits(spark, workspace.fresh_dir(spark, "late-test"), report_k=2)
     d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
