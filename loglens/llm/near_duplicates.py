@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.shingle_sets import confirmed, mixed, named_components, near_pairs, parity, set_id, shingles, whole_sets, word_hashes
-from loglens.llm.tables import possible
+from loglens.llm.tables import possible, small_batches
 from loglens.plans.workspace import scratch, stored
 
 #: Tokens hashed at a time, which bounds the memory that a long text takes.
@@ -34,7 +34,7 @@ def half_keys(tokens: np.ndarray, keys: int, hashes: int) -> np.ndarray:
 
 def _signatures(size: int, keys: int, hashes: int, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingles(word_hashes(t), size)[0] for t in batch.column("text").to_pylist()]
             halves = [half_keys(s, keys, hashes).view(np.int64).tolist() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([

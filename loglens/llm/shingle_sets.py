@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.tables import possible
+from loglens.llm.tables import possible, small_batches
 
 #: Bits of the parity map that bounds how much two sets differ.
 PARITY = 1024
@@ -132,7 +132,7 @@ def near_pairs(rows: DataFrame, percent: int, one_each: bool) -> DataFrame:
 
 def _verified(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = []
             for x, y in zip(batch.column("content_a").to_pylist(), batch.column("content_b").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -147,7 +147,7 @@ def whole_sets(size: int):
     """For mapInArrow: the set_id and the content (all tokens, sorted) of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingles(word_hashes(t), size)[0] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["set_id", "content"])

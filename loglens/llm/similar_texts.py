@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.shingle_sets import confirmed, mixed, named_components, near_pairs, parity, set_id, shingles, word_hashes
-from loglens.llm.tables import possible
+from loglens.llm.tables import possible, small_batches
 from loglens.plans.workspace import scratch, stored
 
 #: Counters of the word frequency sketch (a power of two) and how many travel in one row.
@@ -27,7 +27,7 @@ def _set_ids(size: int, id_type: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [word_hashes(t) for t in batch.column("text").to_pylist()]
             if texts:
                 counters += np.bincount(np.concatenate(texts) & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
@@ -81,7 +81,7 @@ def _prefixes(classes, size: int, percent: int):
     """Every set with its first tokens under the first order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [word_hashes(t) for t in batch.column("text").to_pylist()]
             batch = batch.filter(pa.array([len(w) > 0 for w in texts], pa.bool_()))
             texts = [w for w in texts if len(w)]
@@ -99,7 +99,7 @@ def _whole_sets(classes, size: int, percent: int):
     """The content of a few sets, with their first tokens under the second and the third order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [w for w in map(word_hashes, batch.column("text").to_pylist()) if len(w)]
             sets = [shingles(words, size) for words in texts]
             firsts = [_first_tokens(words, *found, classes.value, size, percent, ORDERS[1:]) for words, found in zip(texts, sets, strict=True)]

@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 
 #: Bits of the map that `possible` broadcasts (8 MB), and how many of them travel in one row.
 MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
+#: Bytes of rows that `small_batches` gives at a time, on average.
+BATCH_BYTES = 1 << 21
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of one batch takes little memory, however long its texts are."""
+    for batch in batches:
+        rows = max(1, len(batch) * BATCH_BYTES // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
 
 def document_key() -> Column:

@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loglens.llm.near_duplicates import half_keys, near_duplicates
+from loglens.llm.shingle_sets import whole_sets
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id string, set_id string"
 
@@ -66,3 +69,15 @@ def test_half_keys_agree_as_often_as_sets_do():
         tokens = rng.integers(0, 1 << 63, 3000, np.uint64)
         equal += np.mean(half_keys(tokens[:2600], 50, 1) == half_keys(tokens[400:], 50, 1))
     assert abs(equal / 60 - 2200 / 3000) < 0.02
+
+
+def test_memory_does_not_grow_with_the_texts_of_a_batch():
+    words = [f"w{k}" for k in range(5000)]
+    rng = random.Random(5)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(rng.choices(words, k=1000)).encode() for _ in range(4000)])], ["text"])
+    tracemalloc.start()
+    rows = sum(len(sets) for sets in whole_sets(3)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4000
+    assert peak < batch.nbytes  # all sets together take more
