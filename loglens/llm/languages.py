@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from loglens.llm.hashed_text import character_ngrams, learning_sample, plain, shares
+from loglens.llm.tables import small_batches
 
 SIZES, BITS = (1, 2, 3), 16
 UNKNOWN = "und"
@@ -104,7 +105,7 @@ def languages(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFra
         return groups[family][member], min(sure, surely)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [predict(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
                                              [*batch.schema.names, "lang_pred", "score"])
