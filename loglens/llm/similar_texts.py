@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
-from loglens.llm.shingle_sets import confirmed, mixed, named_components, near_pairs, parity, set_id, shingles, word_hashes
+from loglens.llm.shingle_sets import (
+    PARITY, confirmed, full_parity, mixed, named_components, near_pairs, set_id, shingles, without_distant, word_hashes)
 from loglens.llm.tables import possible, small_batches
 from loglens.plans.workspace import scratch, stored
 
@@ -89,7 +90,7 @@ def _prefixes(classes, size: int, percent: int):
             firsts = [_first_tokens(words, *found, classes.value, size, percent, ORDERS[:1])[0] for words, found in zip(texts, sets, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([set_id(s) for s, _ in sets], pa.binary()), batch.column("text_hash"), pa.array([len(s) for s, _ in sets], pa.int64()),
-                _lists([x.view(np.int64) for x in firsts], pa.int64()), pa.array([parity(s) for s, _ in sets], pa.binary())],
+                _lists([x.view(np.int64) for x in firsts], pa.int64()), pa.array([full_parity(s) for s, _ in sets], pa.binary())],
                 ["set_id", "text_hash", "n_shingles", "first", "parity"])
 
     return run
@@ -120,8 +121,8 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     other than doc_id and text are ignored.
 
     Similar sets must share a token among the first few of each under any order of all tokens.
-    Candidates share such a token under the first order; those that share none under the second or
-    the third are dropped; the sets of the rest are compared in full. All orders put shingles with a
+    Candidates share such a token under the first order, and as many as their sizes demand; those that
+    differ too much by a map of their tokens, or share none under the second or the third order, are dropped; the sets of the rest are compared in full. All orders put shingles with a
     rare word first (by a frequency sketch of fixed size, which affects speed alone), so passages that
     many texts hold make no candidates. A first round links every text to few partners. The second looks
     at all candidates that are still in different components, so no link between components is lost.
@@ -148,10 +149,12 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
         sizes = keep(sizes.where(f"n > 1 or 100 * smaller >= {percent} * n_shingles or 100 * n_shingles >= {percent} * larger")
                      .select("token", "n_shingles", "sharing"), "sizes")
         postings = keep(postings.join(sizes, ["token", "n_shingles"]).select("token", "sharing", "set_id", "n_shingles"), "postings")
-        grouped = postings.join(firsts.select("set_id", "parity"), "set_id")
+        # Large sets have many postings, too many to give each a map that tells anything of such a set.
+        grouped = postings.join(firsts.select("set_id", F.expr(f"if(octet_length(parity) * 8 = {PARITY}, parity, null)").alias("parity")), "set_id")
 
         def links(rows: DataFrame, one_each: bool) -> DataFrame:
-            return confirmed(near_pairs(rows, percent, one_each), firsts, texts, _whole_sets(classes, shingle, percent),
+            pairs = without_distant(near_pairs(rows, percent, one_each), firsts, percent)
+            return confirmed(pairs, firsts, texts, _whole_sets(classes, shingle, percent),
                              "set_id binary, content binary, second array<int>, third array<int>", percent, keep, share=("second", "third"))
 
         first = links(grouped.withColumn("root", F.col("set_id")), one_each=True)

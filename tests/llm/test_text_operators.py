@@ -72,6 +72,31 @@ def test_similar_texts(spark, monkeypatch):
     assert got == groups_by_brute_force(texts)
 
 
+def test_long_texts_that_share_a_passage_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up texts: all hold one passage of rare words, and some are copies with changed words, near the limit on both sides."""
+    passage = " ".join(f"rare{k}" for k in range(80))
+    texts = [f"{prose(size)} {passage}" for size in (900, 1000, 1100, 3000, 6000, 6300, 6500, 7000)]
+    originals = len(texts)
+    for text in texts[:6]:
+        for changed in (.005, .016, .018, .03):
+            words = text.split()
+            for at in RNG.sample(range(len(words)), int(changed * len(words))):
+                words[at] = f"new{at}"
+            texts.append(" ".join(words[:-RNG.randrange(1, 9)]))
+    compared, confirmed = set(), similar_texts.confirmed
+
+    def counted(pairs, *rest, **named):
+        compared.update((bytes(r.a), bytes(r.b)) for r in pairs.collect())
+        return confirmed(pairs, *rest, **named)
+
+    monkeypatch.setattr(similar_texts, "confirmed", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.similar_texts(documents(spark, texts)).collect()}
+    assert got == groups_by_brute_force(texts)
+    ids = [similar_texts.set_id(shingle_sets.shingles(shingle_sets.word_hashes(t.encode()), 3)[0]) for t in texts]
+    family = {key: k if k < originals else (k - originals) // 4 for k, key in enumerate(ids)}
+    assert compared and all(family[a] == family[b] for a, b in compared)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 260)] + [(5, 5)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
