@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from loglens.llm.hashed_text import character_ngrams, learning_sample, plain, shares
-from loglens.llm.tables import small_batches
+from loglens.llm.tables import limit_batches, small_batches
 
 SIZES, BITS = (1, 2, 3), 16
 UNKNOWN = "und"
@@ -87,6 +87,7 @@ def languages(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFra
     null text, or one without a letter, is "und" with score 0, and so is every text if there are no
     labels. Existing columns lang_pred and score are replaced; no others are read than text.
     """
+    limit_batches(docs.sparkSession)
     found = learning_sample(docs, labels, sample, _profile)
     model = docs.sparkSession.sparkContext.broadcast(fit(found) if found else ([], np.zeros((1 << BITS, 0), np.float32)))
     docs = docs.drop("lang_pred", "score")

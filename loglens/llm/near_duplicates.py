@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.components import connected_components
 from loglens.llm.shingle_sets import confirmed, mixed, named_components, near_pairs, parity, set_id, shingles, whole_sets, word_hashes
-from loglens.llm.tables import possible, small_batches
+from loglens.llm.tables import limit_batches, possible, small_batches
 from loglens.plans.workspace import scratch, stored
 
 #: Tokens hashed at a time, which bounds the memory that a long text takes.
@@ -61,6 +61,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, keys:
     First, each set is compared with one other of each table on the diagonal. After that, only half keys that
     join different components can matter, which leaves few sets. Those are paired up in all tables, without a limit.
     """
+    limit_batches(docs.sparkSession)
     id_type = pa.string() if docs.schema["doc_id"].dataType.typeName() == "string" else pa.int64()
     docs = docs.select(F.col("doc_id").cast("string" if pa.types.is_string(id_type) else "long"), F.col("text").cast("binary").alias("text"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))

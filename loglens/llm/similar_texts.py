@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loglens.llm.components import connected_components
 from loglens.llm.shingle_sets import (
     PARITY, confirmed, full_parity, mixed, named_components, near_pairs, set_id, shingles, without_distant, word_hashes)
-from loglens.llm.tables import possible, small_batches
+from loglens.llm.tables import limit_batches, possible, small_batches
 from loglens.plans.workspace import scratch, stored
 
 #: Counters of the word frequency sketch (a power of two) and how many travel in one row.
@@ -127,6 +127,7 @@ def similar_texts(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataF
     many texts hold make no candidates. A first round links every text to few partners. The second looks
     at all candidates that are still in different components, so no link between components is lost.
     """
+    limit_batches(docs.sparkSession)
     id_type = "string" if docs.schema["doc_id"].dataType.typeName() == "string" else "long"
     docs = docs.select(F.col("doc_id").cast(id_type), F.col("text").cast("binary").alias("text"))
     with scratch(docs.sparkSession) as keep:

@@ -6,15 +6,26 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Bits of the map that `possible` broadcasts (8 MB), and how many of them travel in one row.
 MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
-#: Bytes of rows that `small_batches` gives at a time, on average.
+#: Bytes of rows that `small_batches` gives at a time, on average, and that Spark hands to Python at a time (see `limit_batches`).
 BATCH_BYTES = 1 << 21
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python `BATCH_BYTES` at a time from now on, unless the session sets a limit of its own.
+
+    Spark's default is 64 MB. Every task holds a batch outside the heap while it fills it, and Python
+    holds it again, so long texts would take hundreds of MB of an executor. Results don't depend on it.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what a task makes of one batch takes little memory, however long its texts are."""
     for batch in batches:

@@ -7,11 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from loglens.llm import components, grades, languages, packing, personal_data, phrase_index, quality_rules, queries
+from loglens.llm import components, grades, languages, near_duplicates, packing, personal_data, phrase_index, quality_rules, queries
 from loglens.llm import shingle_sets, similar_texts, token_files, toxicity, uniform_shards, wavelet
+from loglens.llm.tables import BATCH_BYTES
 from loglens.llm.tokens import TextEncoder
 
 SCHEMA = "doc_id long, text string, score string, shard string, spans string, label string"
@@ -97,6 +99,15 @@ def test_long_texts_that_share_a_passage_are_not_compared_in_full(spark, monkeyp
     assert compared and all(family[a] == family[b] for a, b in compared)
 
 
+@pytest.mark.parametrize("find", [
+    similar_texts.similar_texts, near_duplicates.near_duplicates, lambda docs: languages.languages(docs, docs.selectExpr("doc_id", "'en' label"))])
+def test_long_texts_reach_python_a_few_at_a_time(spark, find):
+    docs = spark.newSession().range(0, 2000, 1, 1).selectExpr("id doc_id", "repeat('word ', 1000) text")
+    assert find(docs).count() == 2000
+    read = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long").collect()
+    assert sum(r.bytes for r in read) > 4 * BATCH_BYTES and max(r.bytes for r in read) < 2 * BATCH_BYTES
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 260)] + [(5, 5)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
